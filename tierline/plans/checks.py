@@ -133,12 +133,14 @@ def orphan_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-# Billable-line rule: a positive quantity, a price and a product.
-BILLABLE_RULE = (F.col("OrderQty") > 0) & F.col("UnitPrice").isNotNull() & F.col("ProductId").isNotNull()
+def billable_rule():
+    """Billable-line rule: a positive quantity, a price and a product."""
+    return (F.col("OrderQty") > 0) & F.col("UnitPrice").isNotNull() & F.col("ProductId").isNotNull()
 
 
 def billable_line_filter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_dir, "order_lines").where(BILLABLE_RULE)
+    """Order lines passing the rule; false and unknown rows are dropped, repeats kept."""
+    return read_source(spark, source_dir, "order_lines").where(billable_rule())
 
 
 def order_line_exact_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
