@@ -64,3 +64,12 @@ def test_history_and_as_of(spark):
     assert rows[(1, 2)] == (10, "None", True)
     at = {r.CustomerId: r.Name for r in state_as_of(hist, "2024-01-04 12:00:00").collect()}
     assert at == {1: "a2"}
+
+
+def test_history_bucket_stitching(spark, sf001):
+    cdc = spark.read.parquet(f"{sf001}/customer_cdc.parquet").dropDuplicates(["ChangeSeq"])
+    values = ["Title", "FirstName", "MiddleName", "LastName", "CompanyName", "Phone", "EmailAddress"]
+    wide = version_history(cdc, "CustomerId", values)
+    narrow = version_history(cdc, "CustomerId", values, seq_bucket_width=3)
+    assert wide.count() > 0
+    assert sorted(wide.collect()) == sorted(narrow.collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from hypothesis import given, settings
@@ -96,3 +97,40 @@ def test_contact_flags(spark):
     assert got[6][1] is False
     assert got[7][1] is True
     assert EMAIL_VALID.startswith("^")
+
+
+def _labelled_pairs(spark, source):
+    from pyspark.sql import functions as F
+
+    return spark.read.parquet(f"{source}/customer_pair_labels.parquet").select(
+        F.least("LeftCustomerId", "RightCustomerId").alias("left_id"),
+        F.greatest("LeftCustomerId", "RightCustomerId").alias("right_id"), "IsMatch").distinct()
+
+
+def test_fuzzy_matching_on_reviewed_pairs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tierline.plans.identity import fuzzy_customer_matching
+
+    found = fuzzy_customer_matching(spark, sf001).select("left_id", "right_id", F.lit(1).alias("hit"))
+    j = _labelled_pairs(spark, sf001).join(found, ["left_id", "right_id"], "left")
+    stats = {r.IsMatch: (r.n, r.hits) for r in
+             j.groupBy("IsMatch").agg(F.count(F.lit(1)).alias("n"), F.count("hit").alias("hits")).collect()}
+    assert stats[1][1] / stats[1][0] >= 0.85
+    assert stats[0][1] / stats[0][0] <= 0.05
+
+
+def test_match_model_held_out_quality(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tierline.operators.matching import train_pair_model
+    from tierline.plans.catalog import latest_customers
+
+    # sf0.1 has about 250 held-out pairs; the smaller samples have too few for stable metrics.
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    labels = spark.read.parquet(f"{source}/customer_pair_labels.parquet")
+    _, metrics = train_pair_model(labels, latest_customers(spark, source), f"{scratch}/m", f"{scratch}/metrics")
+    m = spark.read.parquet(f"{scratch}/metrics").first()
+    assert m.pairs > 0
+    assert m.auc >= 0.9 and m.precision >= 0.8 and m.recall >= 0.8
+    assert metrics.where(F.col("auc") >= 0.9).count() == 1

@@ -52,20 +52,44 @@ def apply_changes(start: DataFrame, changes: DataFrame, key: str, value_cols: Se
 
 
 def version_history(changes: DataFrame, key: str, value_cols: Sequence[str], seq_col: str = "ChangeSeq",
-                    op_col: str = "Operation", time_col: str = "CommitTime", delete_op: str = "D") -> DataFrame:
+                    op_col: str = "Operation", time_col: str = "CommitTime", delete_op: str = "D",
+                    seq_bucket_width: int = 1_000_000) -> DataFrame:
     """One row per insert/update: its values, valid_from/valid_to and a 1-based version number.
 
     ``valid_to`` is the commit time of the key's next change of any kind, so a
     delete closes the version before it; ``is_current`` marks open versions.
+
+    A key may own a large share of all changes, so no window spans a whole
+    key. Changes are cut into groups of (key, sequence bucket) holding at most
+    ``seq_bucket_width`` sequence numbers; the next change and the version
+    number are computed inside each group, and the group's missing link (the
+    first change of the key's next non-empty bucket, and the number of
+    versions in earlier buckets) comes from a small per-bucket summary.
     """
-    by_key = Window.partitionBy(quote(key)).orderBy(F.col(quote(seq_col)))
-    with_next = changes.withColumn("__next", F.lead(F.col(quote(time_col))).over(by_key))
-    versions = with_next.where(F.col(quote(op_col)) != F.lit(delete_op))
-    numbered = versions.withColumn("version", F.row_number().over(by_key).cast("int"))
-    return numbered.select(
-        quote(key), "version", quote(seq_col), quote(op_col), *[quote(c) for c in value_cols],
-        F.col(quote(time_col)).alias("valid_from"), F.col("__next").alias("valid_to"),
-        F.col("__next").isNull().alias("is_current"))
+    k, seq, op, t = quote(key), F.col(quote(seq_col)), F.col(quote(op_col)), F.col(quote(time_col))
+    is_version = (op != F.lit(delete_op)).cast("int")
+    bucketed = changes.withColumn("__b", F.floor(seq / F.lit(seq_bucket_width)))
+    in_bucket = Window.partitionBy(k, "__b").orderBy(seq)
+    local = (bucketed
+             .withColumn("__next", F.lead(t).over(in_bucket))
+             .withColumn("__local_version", F.sum(is_version).over(
+                 in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    summary = bucketed.groupBy(k, "__b").agg(
+        F.min(F.struct(seq.alias("s"), t.alias("t"))).getField("t").alias("__first_time"),
+        F.sum(is_version).alias("__versions"))
+    across = Window.partitionBy(k).orderBy("__b")
+    links = summary.select(
+        k, "__b",
+        F.lead("__first_time").over(across).alias("__next_bucket_time"),
+        F.coalesce(F.sum("__versions").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__before"))
+    joined = local.join(links, [key, "__b"])
+    versions = joined.where(op != F.lit(delete_op))
+    valid_to = F.coalesce(F.col("__next"), F.col("__next_bucket_time"))
+    return versions.select(
+        k, (F.col("__before") + F.col("__local_version")).cast("int").alias("version"),
+        F.col(quote(seq_col)), F.col(quote(op_col)), *[F.col(quote(c)) for c in value_cols],
+        t.alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
 def state_as_of(history: DataFrame, instant, key: str = "CustomerId") -> DataFrame:
