@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,39 +102,70 @@ def cdc_capture_delay_report(spark: SparkSession, source_dir: str, late_after_se
                  F.max("delay").alias("max_delay_seconds")))
 
 
-def _gold_of_state(state: DataFrame, run_time: str, source_label: str) -> DataFrame:
+def _silver_of_state(state: DataFrame, run_time: str, source_label: str) -> DataFrame:
+    """Silver rows of one-row-per-key customer state (no survivor choice needed)."""
     prepared = state.select("CustomerId", "Title", "FirstName", "MiddleName", "LastName", "CompanyName", "Phone",
                             ingestion_date_text(run_time).alias("ingestion_date"),
                             F.lit(source_label).alias("source_system"))
-    return build_gold(cleanse_customers(prepared, run_time))
+    return cleanse_customers(prepared, run_time)
+
+
+@dataclass
+class CuratedCustomers:
+    """Snapshots of the current-state, silver and gold customer layers after a build or refresh."""
+
+    state: str
+    silver: str
+    gold: str
 
 
-def refresh_gold_incrementally(spark: SparkSession, gold_location: str, gold_table: str, current_gold: DataFrame,
-                               old_state: DataFrame, changes: DataFrame, run_time: str,
-                               source_label: str = "crm") -> DataFrame:
-    """Rebuild gold rows only for keys the changes touched; drop deleted keys; publish.
+def build_curated_customers(spark: SparkSession, state: DataFrame, folder: str, run_time: str,
+                            source_label: str = "crm", names: tuple[str, str, str] | None = None) -> CuratedCustomers:
+    """Publish the customer state and its silver and gold layers as the first snapshots."""
+    rid = "build-" + run_id_of(run_time)
+    state_w = publish_layer(spark, state, f"{folder}/state", names[0] if names else None, rid)
+    silver_w = publish_layer(spark, _silver_of_state(read_layer(spark, state_w.snapshot), run_time, source_label),
+                             f"{folder}/silver", names[1] if names else None, rid)
+    gold_w = publish_layer(spark, build_gold(read_layer(spark, silver_w.snapshot)), f"{folder}/gold",
+                           names[2] if names else None, rid)
+    return CuratedCustomers(state_w.snapshot, silver_w.snapshot, gold_w.snapshot)
 
-    Untouched keys are copied from the current gold with an anti join on the
-    changed keys; touched keys are re-derived from their merged state.
+
+def refresh_curated_customers(spark: SparkSession, current: CuratedCustomers, changes: DataFrame, folder: str,
+                              run_time: str, source_label: str = "crm",
+                              names: tuple[str, str, str] | None = None) -> CuratedCustomers:
+    """Apply ``changes`` to state, silver and gold, re-deriving only the keys they touch.
+
+    Rows of untouched keys are carried over with an anti join on the changed
+    keys; touched keys are merged, cleansed and re-published; deleted keys
+    disappear from all three layers. Each layer is written as a new snapshot
+    and its name is moved to it once complete, so readers switch atomically.
     """
-    changed_keys = feed_once(changes).select("CustomerId").distinct()
-    touched_state = apply_changes(old_state.join(changed_keys, "CustomerId", "left_semi"),
-                                  changes.join(changed_keys, "CustomerId", "left_semi"),
-                                  "CustomerId", CUSTOMER_VALUES)
-    rebuilt = _gold_of_state(touched_state, run_time, source_label)
-    kept = current_gold.join(changed_keys, "CustomerId", "left_anti")
-    new_gold = kept.unionByName(rebuilt)
-    w = publish_layer(spark, new_gold, gold_location, gold_table, "refresh-" + run_id_of(run_time))
-    return read_layer(spark, w.snapshot)
+    rid = "refresh-" + run_id_of(run_time)
+    changes = feed_once(changes)
+    touched = changes.select("CustomerId").distinct()
+    old_state = read_layer(spark, current.state)
+    merged = apply_changes(old_state.join(touched, "CustomerId", "left_semi"),
+                           changes, "CustomerId", CUSTOMER_VALUES)
+    new_state = old_state.join(touched, "CustomerId", "left_anti").unionByName(merged)
+    state_w = publish_layer(spark, new_state, f"{folder}/state", names[0] if names else None, rid)
+    touched_state = read_layer(spark, state_w.snapshot).join(touched, "CustomerId", "left_semi")
+    silver_touched = _silver_of_state(touched_state, run_time, source_label)
+    silver = read_layer(spark, current.silver).join(touched, "CustomerId", "left_anti").unionByName(silver_touched)
+    silver_w = publish_layer(spark, silver, f"{folder}/silver", names[1] if names else None, rid)
+    gold_touched = build_gold(read_layer(spark, silver_w.snapshot).join(touched, "CustomerId", "left_semi"))
+    gold = read_layer(spark, current.gold).join(touched, "CustomerId", "left_anti").unionByName(gold_touched)
+    gold_w = publish_layer(spark, gold, f"{folder}/gold", names[2] if names else None, rid)
+    return CuratedCustomers(state_w.snapshot, silver_w.snapshot, gold_w.snapshot)
 
 
 def customer_gold_incremental_refresh(spark: SparkSession, source_dir: str, source_label: str = "crm") -> DataFrame:
-    """Build gold from the start state, then refresh it from the change feed touching changed keys only."""
+    """Build state, silver and gold from the latest customer rows, then refresh them from the change feed."""
     run_time = resolve_run_time(spark)
     folder = new_run_folder(spark, "gold-refresh")
-    start = customer_start_state(spark, source_dir)
-    first = publish_layer(spark, _gold_of_state(start, run_time, source_label), f"{folder}/gold/customer",
-                          "gold.customer_refreshed", "start-" + run_id_of(run_time))
-    return refresh_gold_incrementally(spark, f"{folder}/gold/customer", "gold.customer_refreshed",
-                                      read_layer(spark, first.snapshot), start,
-                                      read_source(spark, source_dir, "customer_cdc"), run_time, source_label)
+    names = ("silver.customer_state", "silver.customer_refreshed", "gold.customer_refreshed")
+    first = build_curated_customers(spark, customer_start_state(spark, source_dir), folder, run_time,
+                                    source_label, names)
+    refreshed = refresh_curated_customers(spark, first, read_source(spark, source_dir, "customer_cdc"), folder,
+                                          run_time, source_label, names)
+    return read_table_by_name(spark, names[2]) if refreshed.gold else read_layer(spark, refreshed.gold)

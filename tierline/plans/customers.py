@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tierline.functions.audit import ingestion_date_text, resolve_run_time, run_timestamp
 from tierline.functions.text import digits_only, space_trim, title_case
 from tierline.operators.dedupe import keep_latest
-from tierline.operators.quality import count_rows_by, quality_report, reconcile_counts
+from tierline.operators.quality import quality_report
 from tierline.sources.extract import CUSTOMER_EXTRACT_COLUMNS, read_source
 from tierline.sources.layers import publish_layer, read_layer, read_table_by_name, write_layer
 from tierline.sources.workspace import new_run_folder
@@ -136,6 +136,28 @@ class CustomerLoad:
     gold: DataFrame
 
 
+def expected_layer_counts(extract: DataFrame) -> dict[str, int]:
+    """Rows expected per layer: all source rows in bronze, distinct keys (null once) in silver and gold.
+
+    One aggregate over the key column only.
+    """
+    key = F.col(CUSTOMER_KEY)
+    r = extract.select(key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count_distinct(key) + F.coalesce(F.max(key.isNull().cast("int")), F.lit(0))).alias("keys"),
+    ).first()
+    return {"bronze": int(r["rows"]), "silver": int(r["keys"]), "gold": int(r["keys"])}
+
+
+def reconcile_layer(stored: DataFrame, layer: str, expected: int) -> DataFrame:
+    """One row (layer, expected, actual, difference, ok) for a stored layer."""
+    return stored.agg(F.count(F.lit(1)).alias("actual")).select(
+        F.lit(layer).alias("layer"), F.lit(expected).cast("bigint").alias("expected"),
+        F.col("actual").cast("bigint").alias("actual"),
+        (F.col("actual") - F.lit(expected)).cast("bigint").alias("difference"),
+        (F.col("actual") == F.lit(expected)).alias("ok"))
+
+
 def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTargets,
                       run_time: str, source_label: str = DEFAULT_SOURCE_LABEL,
                       with_report: bool = True, upto: str = "gold") -> CustomerLoad:
@@ -143,63 +165,58 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
 
     ``extract`` is the eight-column source extract (from Parquet or JDBC).
     The quality report is written next to the layers before loading and never
-    stops the load. Each layer is published as the snapshot of this run; a
-    rerun with the same run time resumes after the last complete layer, so a
-    stopped run followed by a rerun ends in the same state as one clean run.
+    stops the load. Each layer is published as the snapshot of this run and,
+    right after its write, its stored row count is reconciled with the count
+    the source implies; the reconciliation rows are kept with the run. A rerun
+    with the same run time resumes after the last complete layer, so a stopped
+    run followed by a rerun ends in the same state as one clean run.
     ``upto`` stops after 'bronze' or 'silver'.
     """
     rid = run_id_of(run_time)
+    report_root = f"{targets.report_location}/run={rid}" if targets.report_location else None
     report = None
     if with_report:
         report = quality_report(extract, [CUSTOMER_KEY])
-        if targets.report_location:
-            write_layer(report.coalesce(1), f"{targets.report_location}/run={rid}/quality")
-            report = read_layer(spark, f"{targets.report_location}/run={rid}/quality")
+        if report_root:
+            write_layer(report.coalesce(1), f"{report_root}/quality")
+            report = read_layer(spark, f"{report_root}/quality")
+    expected = expected_layer_counts(extract) if upto == "gold" else None
+    checks: list[DataFrame] = []
+
+    def reconcile(layer: str, stored: DataFrame) -> None:
+        if expected is None:
+            return
+        row = reconcile_layer(stored, layer, expected[layer])
+        if report_root:
+            write_layer(row.coalesce(1), f"{report_root}/reconciliation/layer={layer}")
+            row = read_layer(spark, f"{report_root}/reconciliation/layer={layer}").select(
+                F.lit(layer).alias("layer"), "expected", "actual", "difference", "ok")
+        checks.append(row)
 
     bronze_w = publish_layer(spark, stamp_bronze(extract, run_time, source_label),
                              targets.bronze_location, targets.bronze_table, rid, targets.fmt)
     bronze = read_layer(spark, bronze_w.snapshot, targets.fmt)
     if upto == "bronze":
         return CustomerLoad(report, bronze_w.snapshot, "", "", None, bronze)
+    reconcile("bronze", bronze)
 
     silver_w = publish_layer(spark, build_silver(bronze, run_time), targets.silver_location,
                              targets.silver_table, rid, targets.fmt)
     silver = read_layer(spark, silver_w.snapshot, targets.fmt)
     if upto == "silver":
         return CustomerLoad(report, bronze_w.snapshot, silver_w.snapshot, "", None, silver)
+    reconcile("silver", silver)
 
     gold_w = publish_layer(spark, build_gold(silver), targets.gold_location,
                            targets.gold_table, rid, targets.fmt)
     gold_stored = read_layer(spark, gold_w.snapshot, targets.fmt)
-
-    recon = reconcile_customer_layers(extract, bronze, silver, gold_stored)
-    if targets.report_location:
-        write_layer(recon.coalesce(1), f"{targets.report_location}/run={rid}/reconciliation")
-        recon = read_layer(spark, f"{targets.report_location}/run={rid}/reconciliation")
+    reconcile("gold", gold_stored)
+    recon = checks[0].unionByName(checks[1]).unionByName(checks[2])
 
     gold = read_table_by_name(spark, targets.gold_table) if targets.gold_table else gold_stored
     return CustomerLoad(report, bronze_w.snapshot, silver_w.snapshot, gold_w.snapshot, recon, gold)
 
 
-def reconcile_customer_layers(extract: DataFrame, bronze: DataFrame, silver: DataFrame,
-                              gold: DataFrame) -> DataFrame:
-    """Expected against stored row counts per layer.
-
-    Bronze expects the source row count; silver and gold expect the number of
-    distinct keys, null counted once.
-    """
-    keys = extract.select(CUSTOMER_KEY).distinct()
-    counts = count_rows_by("layer", [
-        ("bronze", "expected", extract.select(CUSTOMER_KEY)),
-        ("bronze", "actual", bronze.select(CUSTOMER_KEY)),
-        ("silver", "expected", keys),
-        ("silver", "actual", silver.select(CUSTOMER_KEY)),
-        ("gold", "expected", keys),
-        ("gold", "actual", gold.select(CUSTOMER_KEY)),
-    ])
-    return reconcile_counts(counts, "layer").select("layer", "expected", "actual", "difference", "ok")
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a source folder: each call loads into a fresh folder of the
 # session's work area and registers the layers under bronze/silver/gold.
