@@ -73,3 +73,17 @@ def test_history_bucket_stitching(spark, sf001):
     narrow = version_history(cdc, "CustomerId", values, seq_bucket_width=3)
     assert wide.count() > 0
     assert sorted(wide.collect()) == sorted(narrow.collect())
+
+
+def test_history_extends_incrementally(spark, sf001):
+    from tierline.operators.cdc import extend_history
+
+    cdc = spark.read.parquet(f"{sf001}/customer_cdc.parquet").dropDuplicates(["ChangeSeq"])
+    values = ["Title", "FirstName", "MiddleName", "LastName", "CompanyName", "Phone", "EmailAddress"]
+    # Test arrivals: the feed split in two by commit time, the second part also repeating some changes.
+    cut = cdc.selectExpr("percentile_approx(CommitTime, 0.5)").first()[0]
+    early, late = cdc.where(F.col("CommitTime") <= F.lit(cut)), cdc.where(F.col("CommitTime") > F.lit(cut))
+    first = version_history(early, "CustomerId", values)
+    extended = extend_history(first, early, late.unionByName(early.orderBy("ChangeSeq").limit(5)), "CustomerId", values)
+    whole = version_history(cdc, "CustomerId", values)
+    assert sorted(extended.collect()) == sorted(whole.collect())

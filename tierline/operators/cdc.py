@@ -96,3 +96,18 @@ def state_as_of(history: DataFrame, instant, key: str = "CustomerId") -> DataFra
     """Versions valid at ``instant``: valid_from at or before it, valid_to null or after it."""
     at = F.lit(str(instant)).cast("timestamp_ntz")
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def extend_history(history: DataFrame, change_log: DataFrame, new_changes: DataFrame, key: str,
+                   value_cols: Sequence[str], seq_col: str = "ChangeSeq", **kwargs) -> DataFrame:
+    """The history after ``new_changes`` arrive, recomputing only the keys they touch.
+
+    ``change_log`` holds every change applied so far (once per sequence
+    number); a late change may fall between earlier versions of its key, so
+    a touched key's versions are rebuilt from its full log plus the new
+    changes. Versions of untouched keys are kept as they are.
+    """
+    touched = new_changes.select(quote(key)).distinct()
+    log = change_log.join(touched, key, "left_semi").unionByName(new_changes).dropDuplicates([seq_col])
+    rebuilt = version_history(log, key, value_cols, seq_col=seq_col, **kwargs)
+    return history.join(touched, key, "left_anti").unionByName(rebuilt)

@@ -199,9 +199,24 @@ def order_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
                           f"{folder}/silver/order_lines", None, rid)
     quarantine = publish_layer(spark, stored.where(F.size("failed_rules") > 0),
                                f"{folder}/quarantine/order_lines", None, rid)
+    check_split(lines, read_layer(spark, clean.snapshot), read_layer(spark, quarantine.snapshot))
     return read_layer(spark, quarantine.snapshot)
 
 
+class SplitMismatch(RuntimeError):
+    """Clean and quarantined rows do not add up to the input."""
+
+
+def check_split(source: DataFrame, clean: DataFrame, quarantine: DataFrame) -> None:
+    """Raise unless clean plus quarantine hold as many rows as the input (one small aggregate each)."""
+    counts = Q.count_rows_by("part", [("input", "n", source.select(F.lit(1))),
+                                      ("clean", "n", clean.select(F.lit(1))),
+                                      ("quarantine", "n", quarantine.select(F.lit(1)))]).collect()
+    n = {r["part"]: r["n"] for r in counts}
+    if n["clean"] + n["quarantine"] != n["input"]:
+        raise SplitMismatch(f"input {n['input']} rows, clean {n['clean']}, quarantine {n['quarantine']}")
+
+
 def approx_distinct_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_distinct_profile(read_source(spark, source_dir, "order_lines"))
 
