@@ -73,14 +73,16 @@ def test_cdc_stream_out_of_order(spark, scratch):
             "LastName": None, "CompanyName": None, "Phone": None, "EmailAddress": None,
             "ModifiedDate": "2024-01-01T00:00:00"}
     write_lines(inp, "a.json", [dict(base, ChangeSeq=5, Operation="U", CustomerId=1, FirstName="new")])
-    S.start_customer_cdc_upsert(spark, inp, f"{scratch}/chg", f"{scratch}/ckpt")
+    S.start_customer_cdc_upsert(spark, inp, f"{scratch}/chg", f"{scratch}/ckpt", compact_every=1)
     write_lines(inp, "b.json", [dict(base, ChangeSeq=3, Operation="U", CustomerId=1, FirstName="old"),
                                 dict(base, ChangeSeq=6, Operation="D", CustomerId=2),
                                 dict(base, ChangeSeq=5, Operation="U", CustomerId=1, FirstName="new")])
-    S.start_customer_cdc_upsert(spark, inp, f"{scratch}/chg", f"{scratch}/ckpt")
+    S.start_customer_cdc_upsert(spark, inp, f"{scratch}/chg", f"{scratch}/ckpt", compact_every=1)
+    write_lines(inp, "c.json", [dict(base, ChangeSeq=7, Operation="I", CustomerId=3, FirstName="late")])
+    S.start_customer_cdc_upsert(spark, inp, f"{scratch}/chg", f"{scratch}/ckpt", compact_every=5)
     start = spark.createDataFrame([(1, "x", None), (2, "y", None)], "CustomerId BIGINT, FirstName STRING, last_change_seq BIGINT")
     for c in S.CDC_VALUES:
         if c not in start.columns:
             start = start.withColumn(c, F.lit(None).cast("timestamp_ntz" if c == "ModifiedDate" else "string"))
     cur = S.read_current_customers(spark, start, f"{scratch}/chg").collect()
-    assert [(r.CustomerId, r.FirstName, r.last_change_seq) for r in cur] == [(1, "new", 5)]
+    assert sorted((r.CustomerId, r.FirstName, r.last_change_seq) for r in cur) == [(1, "new", 5), (3, "late", 7)]

@@ -182,28 +182,69 @@ CDC_VALUES = ["Title", "FirstName", "MiddleName", "LastName", "CompanyName", "Ph
 
 
 def start_customer_cdc_upsert(spark: SparkSession, input_dir: str, changes_dir: str, checkpoint_dir: str,
-                              max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None, wait: bool = True,
+                              compact_every: int = 20) -> StreamingQuery:
     """Merge each micro-batch of changes into the target's change log (merge on read).
 
     A batch is reduced to the winning change per key (highest ChangeSeq) and
     written under its batch id; a replayed batch overwrites its own folder.
-    ``read_current_customers`` folds the start state and all batches with the
-    same max-by-sequence merge, so redelivered or out-of-order changes never
-    override a later change.
+    Every ``compact_every`` batches the log up to that batch is folded into
+    one winning row per key, so readers scan at most one row per key plus
+    the batches since. ``read_current_customers`` folds the start state and
+    the log with the same max-by-sequence merge, so redelivered or
+    out-of-order changes never override a later change.
     """
     stream = read_json_stream(spark, input_dir, CDC_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        packed = F.struct("ChangeSeq", "Operation", *CDC_VALUES)
-        winners = batch.groupBy("CustomerId").agg(F.max(packed).alias("p")).select("CustomerId", "p.*")
-        winners.write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id:012d}")
+        _winners(batch).write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id:012d}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _compact(batch.sparkSession, changes_dir, batch_id)
 
     q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     return _run(q, wait)
 
 
+def _winners(changes: DataFrame) -> DataFrame:
+    packed = F.struct("ChangeSeq", "Operation", *CDC_VALUES)
+    return changes.groupBy("CustomerId").agg(F.max(packed).alias("p")).select("CustomerId", "p.*")
+
+
+def _compacted_upto(spark: SparkSession, changes_dir: str) -> int | None:
+    from tierline.sources import storage
+
+    text = storage.read_text_file(spark, f"{changes_dir}/_compacted_upto")
+    return int(text) if text else None
+
+
+def _log_since(spark: SparkSession, changes_dir: str, after: int | None, upto: int | None = None) -> DataFrame:
+    log = spark.read.parquet(changes_dir)
+    if after is not None:
+        log = log.where(F.col("batch") > F.lit(after))
+    if upto is not None:
+        log = log.where(F.col("batch") <= F.lit(upto))
+    return log.drop("batch")
+
+
+def _compact(spark: SparkSession, changes_dir: str, batch_id: int) -> None:
+    """Fold the log up to ``batch_id`` into one winning change per key; idempotent on replay."""
+    from tierline.sources import storage
+
+    done = _compacted_upto(spark, changes_dir)
+    if done is not None and done >= batch_id:
+        return
+    parts = _log_since(spark, changes_dir, done, batch_id)
+    if done is not None:
+        parts = parts.unionByName(spark.read.parquet(f"{changes_dir}/_compacted/upto={done:012d}"))
+    _winners(parts).write.mode("overwrite").parquet(f"{changes_dir}/_compacted/upto={batch_id:012d}")
+    storage.write_text_file(spark, f"{changes_dir}/_compacted_upto", str(batch_id))
+
+
 def read_current_customers(spark: SparkSession, start: DataFrame, changes_dir: str) -> DataFrame:
-    """The current customer table: start state with every logged change merged in."""
-    changes = spark.read.parquet(changes_dir).drop("batch")
+    """The current customer table: start state with the compacted log and later batches merged in."""
+    done = _compacted_upto(spark, changes_dir)
+    changes = _log_since(spark, changes_dir, done)
+    if done is not None:
+        changes = changes.unionByName(spark.read.parquet(f"{changes_dir}/_compacted/upto={done:012d}"))
     return apply_changes(start, changes, "CustomerId", CDC_VALUES)
