@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff, duck_over, rows_of_duck, rows_of_spark
-from tierline.plans import catalog, changes, checks, customers, identity, layers_jobs, orders, reports
+from tierline.plans import catalog, changes, checks, customers, dimensions, identity, layers_jobs, orders, reports
 from tierline.plans.oracles import ORACLE_SQL
 
 JOBS = {
@@ -62,6 +62,8 @@ JOBS = {
     "customers_without_orders": orders.customers_without_orders,
     "sales_person_performance": orders.sales_person_performance,
     "order_sales_fact": orders.order_sales_fact,
+    "customer_dimension_history": dimensions.customer_dimension_history,
+    "order_customer_as_of": dimensions.order_customer_as_of,
 }
 
 CASES = [(name, folder) for folder in ("sf0.01", "odd") for name in sorted(JOBS) if name in ORACLE_SQL]
