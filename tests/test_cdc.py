@@ -87,3 +87,15 @@ def test_history_extends_incrementally(spark, sf001):
     extended = extend_history(first, early, late.unionByName(early.orderBy("ChangeSeq").limit(5)), "CustomerId", values)
     whole = version_history(cdc, "CustomerId", values)
     assert sorted(extended.collect()) == sorted(whole.collect())
+
+
+def test_merge_into_target_skips_applied_changes(spark, sf0001, scratch):
+    from tierline.plans.changes import customer_start_state, init_target, merge_into_target
+
+    cdc = spark.read.parquet(f"{sf0001}/customer_cdc.parquet")
+    target = f"{scratch}/target"
+    init_target(spark, customer_start_state(spark, sf0001), target, "cdc_t.current")
+    first = sorted(merge_into_target(spark, target, "cdc_t.current", cdc, "a").collect())
+    again = sorted(merge_into_target(spark, target, "cdc_t.current", cdc, "b").collect())
+    assert first == again
+    assert sorted(spark.table("cdc_t.current").collect()) == first

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tierline.plans.customers import LayerTargets, build_silver, run_customer_load, run_id_of, stamp_bronze
-from tierline.plans.layers_jobs import incremental_customer_extract, read_month, write_lines_by_month
+from tierline.plans.layers_jobs import (
+    incremental_customer_extract,
+    read_incremental_bronze,
+    read_month,
+    write_lines_by_month,
+)
 from tierline.sources.layers import (
+    complete_snapshot,
     layer_is_complete,
     publish_layer,
     read_table_by_name,
@@ -59,7 +65,9 @@ def test_restart_after_partial_silver(spark, sf0001, scratch):
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(silver_snap))
     assert not layer_is_complete(spark, silver_snap)
     rerun = run_customer_load(spark, extract, targets, RUN)
-    assert layer_is_complete(spark, silver_snap)
+    finished = complete_snapshot(spark, targets.silver_location, run_id_of(RUN))
+    assert finished is not None and finished.rstrip("/").endswith(silver_snap.rsplit("/", 1)[1]) is False
+    assert layer_is_complete(spark, finished) and not layer_is_complete(spark, silver_snap)
     assert sorted(rerun.gold.collect()) == sorted(clean.gold.collect())
     assert read_table_by_name(spark, targets.silver_table).count() == clean.gold.count()
 
@@ -80,7 +88,7 @@ def test_watermark_extract_runs(spark, sf0001, scratch):
     assert incremental_customer_extract(spark, src, loc, RUN).count() == 0
     newer = src.limit(2).withColumn("ModifiedDate", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"))
     assert incremental_customer_extract(spark, src.unionByName(newer), loc, RUN).count() == 2
-    assert spark.read.parquet(loc).count() == first.count() + 2
+    assert read_incremental_bronze(spark, loc).count() == first.count() + 2
 
 
 def test_bronze_stamps(spark):

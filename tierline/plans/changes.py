@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tierline.operators.relational import month_text, whole_seconds_between
 from tierline.plans.customers import build_gold, cleanse_customers, run_id_of
 from tierline.sources import storage
 from tierline.sources.extract import read_source
-from tierline.sources.layers import publish_layer, read_layer, read_table_by_name
+from tierline.sources.layers import publish_layer, read_layer, read_table_by_name, register_external_table
 from tierline.sources.workspace import new_run_folder
 
 CUSTOMER_VALUES = ["Title", "FirstName", "MiddleName", "LastName", "CompanyName", "Phone",
@@ -41,35 +42,46 @@ def merge_customer_changes(state: DataFrame, cdc: DataFrame) -> DataFrame:
     return apply_changes(state, feed_once(cdc), "CustomerId", CUSTOMER_VALUES)
 
 
+def _target_state(spark: SparkSession, target_location: str) -> dict:
+    text = storage.read_text_file(spark, f"{target_location}/_state.json")
+    return json.loads(text) if text else {}
+
+
 def merge_into_target(spark: SparkSession, target_location: str, table_name: str | None,
                       cdc: DataFrame, batch_id: str) -> DataFrame:
     """Merge ``cdc`` into the current snapshot of the target and publish the result.
 
-    Only changes above the target's stored high-water mark are read, so a
-    rerun with the same changes skips them and changes nothing. The new
-    snapshot becomes visible through ``table_name`` only once complete.
+    The target's state file names its current snapshot and the highest
+    ChangeSeq applied. Only changes above that mark are read, so a rerun with
+    the same changes skips them and changes nothing. The new snapshot becomes
+    current (state file, then table name) only once it is complete; the merge
+    is idempotent, so a stop between those two steps is repaired by a rerun.
     """
-    mark_file = f"{target_location}/_applied_through"
-    current_file = f"{target_location}/_current"
-    current = storage.read_text_file(spark, current_file)
-    mark = storage.read_text_file(spark, mark_file)
-    state = read_layer(spark, current.strip())
+    state = _target_state(spark, target_location)
+    current = read_layer(spark, state["current"])
+    mark = state.get("applied_through")
     changes = feed_once(cdc)
     if mark is not None:
         changes = changes.where(F.col("ChangeSeq") > F.lit(int(mark)))
     top = changes.agg(F.max("ChangeSeq").alias("m")).collect()[0]["m"]
     if top is None:
-        return read_table_by_name(spark, table_name) if table_name else state
-    merged = apply_changes(state, changes, "CustomerId", CUSTOMER_VALUES)
-    w = publish_layer(spark, merged, target_location, table_name, f"{batch_id}-{top}")
-    storage.write_text_file(spark, current_file, w.snapshot)
-    storage.write_text_file(spark, mark_file, str(top))
+        if table_name:
+            register_external_table(spark, table_name, state["current"])
+            return read_table_by_name(spark, table_name)
+        return current
+    merged = apply_changes(current, changes, "CustomerId", CUSTOMER_VALUES)
+    w = publish_layer(spark, merged, target_location, None, f"{batch_id}-{top}")
+    storage.write_text_file(spark, f"{target_location}/_state.json",
+                            json.dumps({"current": w.snapshot, "applied_through": int(top)}))
+    if table_name:
+        register_external_table(spark, table_name, w.snapshot)
     return read_layer(spark, w.snapshot)
 
 
 def init_target(spark: SparkSession, start: DataFrame, target_location: str, table_name: str | None) -> str:
+    """Publish the start state of a merge target and record it as current."""
     w = publish_layer(spark, start, target_location, table_name, "start")
-    storage.write_text_file(spark, f"{target_location}/_current", w.snapshot)
+    storage.write_text_file(spark, f"{target_location}/_state.json", json.dumps({"current": w.snapshot}))
     return w.snapshot
 
 

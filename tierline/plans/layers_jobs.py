@@ -3,6 +3,9 @@ the order header layered load and watermark-based incremental extracts."""
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,28 +118,42 @@ def order_headers_layered_load(spark: SparkSession, source_dir: str) -> DataFram
                                   resolve_run_time(spark))
 
 
+def _load_state(spark: SparkSession, bronze_location: str) -> dict:
+    text = storage.read_text_file(spark, f"{bronze_location}/_watermark.json")
+    return json.loads(text) if text else {"watermark": None, "committed": []}
+
+
+def read_incremental_bronze(spark: SparkSession, bronze_location: str) -> DataFrame | None:
+    """All rows appended by committed incremental runs (None before the first run)."""
+    committed = _load_state(spark, bronze_location)["committed"]
+    if not committed:
+        return None
+    return spark.read.parquet(*[f"{bronze_location}/{name}" for name in committed])
+
+
 def incremental_customer_extract(spark: SparkSession, source: DataFrame, bronze_location: str, run_time: str,
                                  source_label: str = "crm") -> DataFrame:
     """Append customer rows changed since the stored watermark to bronze; advance the watermark.
 
-    Rows go to the bronze folder of the extract window that starts at the
-    stored watermark, written with overwrite: a run that stopped before the
-    watermark moved rewrites the same folder on rerun, so each row lands once.
-    The watermark moves only after that write commits. Rows with a null
+    The state file ``_watermark.json`` holds the watermark and the folders of
+    committed appends. Each run writes its rows to a folder of its own and then
+    rewrites the state file in one write; a run that stops before that leaves
+    the watermark and the committed set unchanged, so its folder is never read
+    and the rerun appends each row exactly once. Rows with a null
     ModifiedDate are never extracted.
     """
-    mark_file = f"{bronze_location}/_watermark"
-    mark = storage.read_text_file(spark, mark_file)
+    state = _load_state(spark, bronze_location)
+    mark = state["watermark"]
     rows = source.select(*CUSTOMER_EXTRACT_COLUMNS).where(F.col("ModifiedDate").isNotNull())
     if mark is not None:
-        rows = rows.where(F.col("ModifiedDate") > F.lit(mark.strip()).cast("timestamp_ntz"))
-    window_id = "start" if mark is None else run_id_of(mark.strip())
-    batch = f"{bronze_location}/window={window_id}"
-    write_layer(stamp_bronze(rows, run_time, source_label), batch)
-    appended = read_layer(spark, batch)
+        rows = rows.where(F.col("ModifiedDate") > F.lit(mark).cast("timestamp_ntz"))
+    name = f"append={run_id_of(run_time)}.{uuid.uuid4().hex[:12]}"
+    write_layer(stamp_bronze(rows, run_time, source_label), f"{bronze_location}/{name}", mode="errorifexists")
+    appended = read_layer(spark, f"{bronze_location}/{name}")
     top = appended.agg(F.max("ModifiedDate").alias("m")).collect()[0]["m"]
-    if top is not None:
-        storage.write_text_file(spark, mark_file, top.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    new_state = {"watermark": top.strftime("%Y-%m-%d %H:%M:%S.%f") if top is not None else mark,
+                 "committed": state["committed"] + [name]}
+    storage.write_text_file(spark, f"{bronze_location}/_watermark.json", json.dumps(new_state))
     return appended
 
 

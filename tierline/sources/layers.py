@@ -5,11 +5,11 @@ Two ways to write a layer:
 * ``write_layer`` replaces the rows at a location in one Spark write, like a
   plain ``df.write.save(path, mode="overwrite")``. It also serves partitioned
   layers, where a single-partition overwrite replaces only that partition.
-* ``publish_layer`` writes a complete snapshot folder ``<location>/run=<id>``
+* ``publish_layer`` writes a complete snapshot folder ``<location>/run=<id>.<attempt>``
   and only then points the registered table name at it. Readers of the name
   never see a half-written layer; a stopped run leaves the name on the last
   complete snapshot, and a rerun with the same run id reuses a snapshot that
-  was completed (Spark's ``_SUCCESS`` marker) and rewrites one that was not.
+  an attempt completed (Spark's ``_SUCCESS`` marker) or writes a new one.
 
 Registration binds a qualified name to a location without copying data.
 Parquet tables do not notice new files or a new schema by themselves, so the
@@ -21,6 +21,7 @@ files.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -66,9 +67,19 @@ def read_layer(spark: SparkSession, location: str, fmt: str = DEFAULT_FORMAT) ->
     return spark.read.format(fmt).load(location)
 
 
+def _safe(run_id: str) -> str:
+    return re.sub(r"[^0-9A-Za-z_-]", "", run_id)
+
+
 def snapshot_location(location: str, run_id: str) -> str:
-    safe = re.sub(r"[^0-9A-Za-z_.-]", "", run_id)
-    return f"{location.rstrip('/')}/run={safe}"
+    """A fresh snapshot folder for one attempt of run ``run_id``: ``<location>/run=<id>.<attempt>``."""
+    return f"{location.rstrip('/')}/run={_safe(run_id)}.{uuid.uuid4().hex[:12]}"
+
+
+def complete_snapshot(spark: SparkSession, location: str, run_id: str) -> str | None:
+    """The snapshot folder of run ``run_id`` that an attempt completed, if any."""
+    markers = storage.glob(spark, f"{location.rstrip('/')}/run={_safe(run_id)}.*/_SUCCESS")
+    return markers[0].rsplit("/", 1)[0] if markers else None
 
 
 def layer_is_complete(spark: SparkSession, snapshot: str) -> bool:
@@ -81,14 +92,16 @@ def publish_layer(spark: SparkSession, df: DataFrame, location: str, table_name:
                   partition_by: Sequence[str] | None = None) -> LayerWriteResult:
     """Write ``df`` as the snapshot of run ``run_id`` and point ``table_name`` at it.
 
-    A snapshot that a previous attempt of the same run completed is kept as it
-    is (the job is deterministic for a run id); an incomplete one is rewritten.
-    The name moves only after the snapshot is complete.
+    A snapshot that an earlier attempt of the same run completed is kept as it
+    is (the job is deterministic for a run id). Otherwise this attempt writes
+    a folder of its own, so files of a stopped attempt are never overwritten
+    or mixed in. The name moves only after the snapshot is complete.
     """
-    snapshot = snapshot_location(location, run_id)
-    reused = layer_is_complete(spark, snapshot)
-    if not reused:
-        write_layer(df, snapshot, fmt=fmt, partition_by=partition_by)
+    snapshot = complete_snapshot(spark, location, run_id)
+    reused = snapshot is not None
+    if snapshot is None:
+        snapshot = snapshot_location(location, run_id)
+        write_layer(df, snapshot, fmt=fmt, mode="errorifexists", partition_by=partition_by)
     if table_name:
         register_external_table(spark, table_name, snapshot, fmt=fmt)
     return LayerWriteResult(location=location, snapshot=snapshot, reused=reused)

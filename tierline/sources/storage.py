@@ -49,3 +49,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path, as the catalog stores locations."""
     fs, hpath = _fs_and_path(spark, path)
     return str(fs.makeQualified(hpath).toString())
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, sorted; empty when nothing matches."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    return sorted(str(st.getPath().toString()) for st in found)
