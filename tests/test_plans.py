@@ -55,3 +55,22 @@ def test_no_python_rows_and_no_pairing_joins(spark, sf0001, job):
     plan = plan_text(job(spark, sf0001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def test_current_orders_scan_only_needed_columns(spark, sf0001):
+    plan = plan_text(orders.top_orders_by_subtotal(spark, sf0001))
+    assert "ReadSchema: struct<SalesOrderId:bigint,RevisionNumber:int,OrderDate:timestamp_ntz,CustomerId:bigint," \
+           "SubTotal:decimal(19,4)>" in plan
+
+
+def test_lines_shuffled_once_for_per_order_totals(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(orders.order_total_consistency(spark, sf0001))
+        # One exchange for the headers and one for the lines; dedupe, totals and join reuse them.
+        assert plan.count("Exchange") == 2
+        assert plan.count("Exchange hashpartitioning(SalesOrderId") == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

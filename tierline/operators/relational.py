@@ -19,14 +19,28 @@ _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_SECOND = 1_000_000
 
 
-def current_orders(headers: DataFrame) -> DataFrame:
-    """Per SalesOrderId the header with the highest RevisionNumber."""
+def current_orders(headers: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per SalesOrderId the header with the highest RevisionNumber.
+
+    (SalesOrderId, RevisionNumber) fixes a whole header row, so naming the
+    ``columns`` a job needs lets the scan and the shuffle carry only those.
+    """
+    if columns is not None:
+        keep = ["SalesOrderId", "RevisionNumber"] + [c for c in columns if c not in ("SalesOrderId", "RevisionNumber")]
+        headers = headers.select(*keep)
     return keep_latest(headers, ["SalesOrderId"], ["RevisionNumber"])
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines once per SalesOrderDetailId (copies sharing an id are identical)."""
-    return dedupe_by_key(lines, ["SalesOrderDetailId"])
+    """Order lines once per SalesOrderDetailId (copies sharing an id are identical).
+
+    Copies of a line share their SalesOrderId, so the lines are hash-partitioned
+    by SalesOrderId and deduplicated on (SalesOrderId, SalesOrderDetailId)
+    within those partitions. The result stays partitioned by SalesOrderId:
+    per-order aggregates and joins with headers on SalesOrderId reuse that one
+    shuffle instead of adding a second one.
+    """
+    return lines.repartition("SalesOrderId").dropDuplicates(["SalesOrderId", "SalesOrderDetailId"])
 
 
 def _floor_div(x: Column, d: int) -> Column:

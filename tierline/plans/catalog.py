@@ -112,7 +112,7 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each current order owes against captured or refunded USD payments."""
     from tierline.operators.relational import current_orders
 
-    cur = current_orders(read_source(spark, source_dir, "order_headers")).select(
+    cur = current_orders(read_source(spark, source_dir, "order_headers"), ["SubTotal", "TaxAmt", "Freight"]).select(
         "SalesOrderId", (F.col("SubTotal") + F.col("TaxAmt") + F.col("Freight")).cast("decimal(38,4)").alias("owed"))
     p = build_payments_silver(read_source(spark, source_dir, "payments",
                                           ["PaymentId", "SalesOrderId", "Method", "Status", "Currency", "Amount"]))

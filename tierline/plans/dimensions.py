@@ -51,6 +51,6 @@ def orders_with_customer_as_of(orders: DataFrame, versions: DataFrame) -> DataFr
 
 def order_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders with the customer's details as they stood when the order was placed."""
-    orders = current_orders(read_source(spark, source_dir, "order_headers")).select(
+    orders = current_orders(read_source(spark, source_dir, "order_headers"), ["OrderDate", "CustomerId"]).select(
         "SalesOrderId", "OrderDate", "CustomerId")
     return orders_with_customer_as_of(orders, customer_dimension_history(spark, source_dir))

@@ -40,14 +40,15 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_orders_by_subtotal(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` current orders with the greatest SubTotal, ties by smaller SalesOrderId."""
-    cur = current_orders(_headers(spark, source_dir))
+    cur = current_orders(_headers(spark, source_dir), ["CustomerId", "OrderDate", "SubTotal"])
     ranked = top_k(cur, k, [F.col("SubTotal").desc(), F.col("SalesOrderId").asc()])
     return ranked.select("rank", "SalesOrderId", "CustomerId", "OrderDate", "SubTotal")
 
 
 def yearly_order_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (order_year, Status) of current orders: orders, customers and exact money sums."""
-    cur = current_orders(_headers(spark, source_dir))
+    cur = current_orders(_headers(spark, source_dir), ["OrderDate", "Status", "CustomerId", "SubTotal", "TaxAmt",
+                                                      "Freight"])
     return (cur.groupBy(F.year("OrderDate").cast("int").alias("order_year"), "Status")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count_distinct("CustomerId").alias("customers"),
@@ -63,7 +64,7 @@ def approx_subtotal_quantiles(spark: SparkSession, source_dir: str, accuracy: in
     whose rank error is at most 1/accuracy of the group size, and returns
     values that occur in the data.
     """
-    cur = current_orders(_headers(spark, source_dir))
+    cur = current_orders(_headers(spark, source_dir), ["OrderDate", "SubTotal"])
     q = F.percentile_approx(F.col("SubTotal").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (cur.groupBy(F.year("OrderDate").cast("int").alias("order_year"))
             .agg(q.alias("q"))
@@ -90,7 +91,7 @@ def order_revision_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lines_with_current_header(spark: SparkSession, source_dir: str, header_cols: list[str]) -> DataFrame:
     """Distinct lines joined (inner) to their current header's ``header_cols``."""
-    cur = current_orders(_headers(spark, source_dir)).select("SalesOrderId", *header_cols)
+    cur = current_orders(_headers(spark, source_dir), header_cols).select("SalesOrderId", *header_cols)
     return distinct_lines(_lines(spark, source_dir)).join(cur, "SalesOrderId", "inner")
 
 
@@ -130,7 +131,7 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer with kept orders: order count, first and last order date, net revenue."""
-    cur = (current_orders(_headers(spark, source_dir))
+    cur = (current_orders(_headers(spark, source_dir), ["Status", "CustomerId", "OrderDate"])
            .where(~F.col("Status").isin(4, 6) & F.col("CustomerId").isNotNull())
            .select("SalesOrderId", "CustomerId", "OrderDate"))
     totals = order_line_totals(_lines(spark, source_dir)).select("SalesOrderId", "line_subtotal")
@@ -144,7 +145,7 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_total_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders whose SubTotal differs from the sum of their distinct lines (or have none)."""
-    cur = current_orders(_headers(spark, source_dir)).select("SalesOrderId", "SubTotal")
+    cur = current_orders(_headers(spark, source_dir), ["SubTotal"]).select("SalesOrderId", "SubTotal")
     totals = order_line_totals(_lines(spark, source_dir))
     joined = cur.join(totals, "SalesOrderId", "left")
     return (joined.where(F.col("line_subtotal").isNull() | (F.col("line_subtotal") != F.col("SubTotal")))
@@ -157,8 +158,8 @@ def order_total_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_order_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each current order with its customer's gold record; unknown customers keep null columns."""
-    cur = current_orders(_headers(spark, source_dir)).select("SalesOrderId", "OrderDate", "Status",
-                                                             "SubTotal", "CustomerId")
+    cur = current_orders(_headers(spark, source_dir), ["OrderDate", "Status", "SubTotal", "CustomerId"]).select(
+        "SalesOrderId", "OrderDate", "Status", "SubTotal", "CustomerId")
     gold = (customer_gold_frame(spark, source_dir).where(F.col("CustomerId").isNotNull())
             .select("CustomerId", "Master_full_name", "CompanyName", "phone"))
     return cur.join(gold, "CustomerId", "left").select(
@@ -178,7 +179,8 @@ def sales_person_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipped revenue per (sales person of the customer's latest row, order year)."""
     from tierline.operators.dedupe import keep_latest
 
-    shipped = current_orders(_headers(spark, source_dir)).where(F.col("Status") == 5)
+    shipped = current_orders(_headers(spark, source_dir), ["Status", "CustomerId", "OrderDate", "SubTotal"]) \
+        .where(F.col("Status") == 5)
     customers = keep_latest(read_source(spark, source_dir, "crm_customers").where(F.col("CustomerId").isNotNull()),
                             ["CustomerId"], ["ModifiedDate"]).select("CustomerId", "SalesPerson")
     joined = shipped.join(customers, "CustomerId", "left")
@@ -190,12 +192,19 @@ def sales_person_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_sales_fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct lines with their current order, gold customer name and product attributes."""
-    joined = lines_with_current_header(spark, source_dir, ["OrderDate", "CustomerId"])
+    """Distinct lines with their current order, gold customer name and product attributes.
+
+    Headers are enriched with the customer first, so the order lines, the
+    largest input, are shuffled only once (by SalesOrderId) for the whole fact.
+    """
     gold = (customer_gold_frame(spark, source_dir).where(F.col("CustomerId").isNotNull())
             .select("CustomerId", "Master_full_name"))
+    headers = (current_orders(_headers(spark, source_dir), ["OrderDate", "CustomerId"])
+               .select("SalesOrderId", "OrderDate", "CustomerId")
+               .join(gold, "CustomerId", "left"))
     products = read_source(spark, source_dir, "catalog_products", ["ProductId", "Name", "CategoryName"])
-    out = joined.join(gold, "CustomerId", "left").join(products, "ProductId", "left")
+    out = distinct_lines(_lines(spark, source_dir)).join(headers, "SalesOrderId", "inner") \
+        .join(products, "ProductId", "left")
     return out.select(
         "SalesOrderDetailId", "SalesOrderId", "OrderDate", "CustomerId", "Master_full_name", "ProductId",
         strip_ws("Name").alias("product_name"), strip_ws("CategoryName").alias("category"),
