@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tierline.operators.quality import quality_report
 from tierline.plans.customers import (
+    GOLD_COLUMNS,
+    SILVER_COLUMNS,
     LayerTargets,
     build_gold,
     build_silver,
@@ -56,6 +58,7 @@ def test_edge_rows_silver_and_gold(spark):
     bronze = stamp_bronze(edge_frame(spark), RUN, "crm")
     silver = build_silver(bronze, RUN)
     gold = build_gold(silver)
+    assert silver.columns == SILVER_COLUMNS and gold.columns == GOLD_COLUMNS
     got = {r.CustomerId: (r.Title, r.FullName, r.Master_full_name, r.CompanyName, r.phone)
            for r in silver.join(gold.select("CustomerId", "Master_full_name"), "CustomerId", "left").collect()
            if r.CustomerId is not None}

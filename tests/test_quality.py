@@ -74,3 +74,24 @@ def test_row_count_diff_one_copy_removed(spark):
     diff = [tuple(r) for r in Q.row_count_diff(src, tgt).collect()]
     assert diff == [(1, None, 2, 1)]
     assert Q.row_count_diff(src, src).count() == 0
+
+
+def test_quarantine_rules_and_split_law(spark):
+    from tierline.plans.checks import tag_line_rules
+
+    # Made-up order lines: repeats, unknown parents, null and bad values.
+    schema = ("SalesOrderDetailId BIGINT, SalesOrderId BIGINT, ProductId BIGINT, OrderQty INT, "
+              "UnitPrice DECIMAL(19,4), UnitPriceDiscount DECIMAL(19,4), ModifiedDate TIMESTAMP_NTZ")
+    from decimal import Decimal
+    from datetime import datetime
+    t = datetime(2024, 1, 1)
+    d = Decimal("0.0000")
+    rows = [(1, 10, 7, 1, Decimal("1.0000"), d, t)] * 3 + [
+        (2, 10, None, 0, None, d, t), (3, 99, 8, 2, Decimal("2.0000"), d, t), (4, 10, 7, -1, Decimal("1.0000"), d, t)]
+    lines = spark.createDataFrame(rows, schema)
+    products = spark.createDataFrame([(7,)], "ProductId BIGINT")
+    headers = spark.createDataFrame([(10,), (10,)], "SalesOrderId BIGINT")
+    got = sorted((r.SalesOrderDetailId, tuple(r.failed_rules)) for r in tag_line_rules(lines, products, headers).collect())
+    assert got == [(1, ()), (1, ("repeat",)), (1, ("repeat",)),
+                   (2, ("null_product", "null_price", "bad_quantity")),
+                   (3, ("unknown_product", "unknown_order")), (4, ("bad_quantity",))]

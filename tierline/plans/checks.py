@@ -154,35 +154,31 @@ QUARANTINE_RULES = ["null_product", "unknown_product", "null_price", "bad_quanti
 def tag_line_rules(lines: DataFrame, products: DataFrame, headers: DataFrame) -> DataFrame:
     """Order lines with ``failed_rules``: the names of every rule each row breaks, in rule order.
 
-    Parent existence comes from left joins against the distinct parent ids.
-    For 'repeat', every input row gets a row id; the first copy of each
-    SalesOrderDetailId is the one with the smallest id (a grouped ``min``
-    with map-side combining), and a row is a repeat unless its (id, row id)
-    pair is such a first copy. Joining on that unique pair keeps a key with
-    very many copies from becoming one oversized group.
+    Exact copies are first collapsed into one row with their count (a grouped
+    count with map-side combining, so a line re-sent very often never forms a
+    large group), and the parent checks run on the collapsed rows, joined
+    against the distinct parent ids. Each collapsed row is then expanded back
+    to its count: the first copy carries the rules it breaks, every further
+    copy also carries 'repeat'. The result is deterministic, whatever the
+    input's partitioning or order.
     """
     cols = lines.columns
-    key = "SalesOrderDetailId"
-    with_id = lines.withColumn("__row", F.monotonically_increasing_id())
-    firsts = (with_id.groupBy(key).agg(F.min("__row").alias("__first_row"))
-              .select(F.col(key).alias("__first_key"), "__first_row", F.lit(True).alias("__first")))
+    copies = lines.groupBy(*[F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias("__copies"))
     known_products = products.select("ProductId").distinct().withColumn("__known_product", F.lit(True))
     known_orders = headers.select("SalesOrderId").distinct().withColumn("__known_order", F.lit(True))
-    tagged = (with_id
-              .join(firsts, F.col(key).eqNullSafe(F.col("__first_key")) & (F.col("__row") == F.col("__first_row")),
-                    "left")
-              .select(*cols, "__first")
-              .join(known_products, "ProductId", "left").join(known_orders, "SalesOrderId", "left"))
-    flags = [
-        ("null_product", F.col("ProductId").isNull()),
-        ("unknown_product", F.col("ProductId").isNotNull() & F.col("__known_product").isNull()),
-        ("null_price", F.col("UnitPrice").isNull()),
-        ("bad_quantity", F.col("OrderQty") <= 0),
-        ("unknown_order", F.col("__known_order").isNull()),
-        ("repeat", F.col("__first").isNull()),
-    ]
-    rules = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags]), lambda x: x.isNotNull())
-    return tagged.select(*cols, rules.alias("failed_rules"))
+    checked = copies.join(known_products, "ProductId", "left").join(known_orders, "SalesOrderId", "left")
+    expanded = checked.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    conditions = {
+        "null_product": F.col("ProductId").isNull(),
+        "unknown_product": F.col("ProductId").isNotNull() & F.col("__known_product").isNull(),
+        "null_price": F.col("UnitPrice").isNull(),
+        "bad_quantity": F.col("OrderQty") <= 0,
+        "unknown_order": F.col("__known_order").isNull(),
+        "repeat": F.col("__copy") > 1,
+    }
+    rules = F.filter(F.array(*[F.when(conditions[name], F.lit(name)) for name in QUARANTINE_RULES]),
+                     lambda x: x.isNotNull())
+    return expanded.select(*cols, rules.alias("failed_rules"))
 
 
 def order_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
