@@ -7,7 +7,18 @@ import os
 import pytest
 
 from compare import diff, duck_over, rows_of_duck, rows_of_spark
-from tierline.plans import catalog, changes, checks, customers, dimensions, identity, layers_jobs, orders, reports
+from tierline.plans import (
+    catalog,
+    changes,
+    checks,
+    customer_steps,
+    customers,
+    dimensions,
+    identity,
+    layers_jobs,
+    orders,
+    reports,
+)
 from tierline.plans.oracles import ORACLE_SQL
 
 JOBS = {
@@ -64,6 +75,23 @@ JOBS = {
     "order_sales_fact": orders.order_sales_fact,
     "customer_dimension_history": dimensions.customer_dimension_history,
     "order_customer_as_of": dimensions.order_customer_as_of,
+    "source_column_pruning": customers.read_customer_extract,
+    "select_reorder": customer_steps.reordered,
+    "derive_columns": customer_steps.with_derived_columns,
+    "null_flags": customer_steps.null_flags,
+    "row_count": customer_steps.extract_row_count,
+    "null_counts": customer_steps.extract_null_counts,
+    "distinct_row_count": customer_steps.extract_distinct_rows,
+    "dedupe_by_key": customer_steps.deduplicated,
+    "sort_by_key": customer_steps.sorted_by_key,
+    "preview_rows": customer_steps.gold_preview,
+    "trim_columns": customer_steps.trimmed,
+    "title_case_columns": customer_steps.title_cased,
+    "null_to_empty": customer_steps.name_parts_filled,
+    "full_name": customer_steps.with_full_name,
+    "titled_name": customer_steps.titled_names,
+    "digits_only": customer_steps.with_digits_only_phone,
+    "processing_timestamp": customer_steps.with_processing_time,
 }
 
 CASES = [(name, folder) for folder in ("sf0.01", "odd") for name in sorted(JOBS) if name in ORACLE_SQL]
