@@ -102,7 +102,10 @@ def test_job_matches_sql(spark, name, folder):
     source = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     if not os.path.isdir(source):
         pytest.skip(f"no {folder} tables")
-    got = rows_of_spark(JOBS[name](spark, source))
-    want = rows_of_duck(duck_over(source).sql(ORACLE_SQL[name]))
+    df = JOBS[name](spark, source)
+    rel = duck_over(source).sql(ORACLE_SQL[name])
+    assert df.columns == rel.columns
+    got = rows_of_spark(df)
+    want = rows_of_duck(rel)
     problem = diff(got, want)
     assert not problem, problem
