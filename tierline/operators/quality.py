@@ -72,11 +72,14 @@ def _check_row(check: str, column: str | None, value: Column) -> Column:
                     F.coalesce(value, F.lit(0)).cast("bigint").alias("value"))
 
 
-def quality_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def quality_report(df: DataFrame, keys: Sequence[str], with_key_count: bool = False) -> DataFrame:
     """Rows of (check, column, value): 'rows', 'nulls' per column, 'duplicate_keys',
     'duplicate_rows' and 'distinct_rows'.
 
-    An empty table gives zeros. The report never stops a load by itself.
+    With ``with_key_count`` a 'distinct_keys' row (null keys counted once) is
+    added from the same pass, so a load can reconcile its deduplicated layers
+    without reading the source again. An empty table gives zeros. The report
+    never stops a load by itself.
     """
     cols = df.columns
     grouped = df.groupBy(*[_col(c) for c in cols]).agg(F.count(F.lit(1)).alias(_N))
@@ -93,9 +96,12 @@ def quality_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         _check_row("distinct_rows", None, F.col("distinct_rows")),
     )))
     key_label = ",".join(keys)
+    key_rows = [_check_row("duplicate_keys", key_label, F.col("n"))]
+    if with_key_count:
+        key_rows.append(_check_row("distinct_keys", key_label, F.col("k")))
     key_check = (grouped.groupBy(*[_col(k) for k in keys]).agg(F.sum(_N).alias(_N))
-                 .agg(F.count_if(F.col(_N) > 1).alias("n"))
-                 .select(F.inline(F.array(_check_row("duplicate_keys", key_label, F.col("n"))))))
+                 .agg(F.count_if(F.col(_N) > 1).alias("n"), F.count(F.lit(1)).alias("k"))
+                 .select(F.inline(F.array(*key_rows))))
     return per_row_checks.unionByName(key_check)
 
 

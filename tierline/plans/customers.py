@@ -175,12 +175,20 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
     rid = run_id_of(run_time)
     report_root = f"{targets.report_location}/run={rid}" if targets.report_location else None
     report = None
+    expected = None
     if with_report:
-        report = quality_report(extract, [CUSTOMER_KEY])
+        stats = quality_report(extract, [CUSTOMER_KEY], with_key_count=True)
         if report_root:
-            write_layer(report.coalesce(1), f"{report_root}/quality")
-            report = read_layer(spark, f"{report_root}/quality")
-    expected = expected_layer_counts(extract) if upto == "gold" else None
+            write_layer(stats.coalesce(1), f"{report_root}/quality")
+            stats = read_layer(spark, f"{report_root}/quality")
+        report = stats.where(F.col("check") != "distinct_keys")
+        if upto == "gold":
+            # The report pass already counted rows and keys; reuse them instead of rescanning the source.
+            found = {r["check"]: int(r["value"]) for r in
+                     stats.where(F.col("check").isin("rows", "distinct_keys")).collect()}
+            expected = {"bronze": found["rows"], "silver": found["distinct_keys"], "gold": found["distinct_keys"]}
+    elif upto == "gold":
+        expected = expected_layer_counts(extract)
     checks: list[DataFrame] = []
 
     def reconcile(layer: str, stored: DataFrame) -> None:
