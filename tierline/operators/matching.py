@@ -26,6 +26,7 @@ def held_out(df: DataFrame) -> DataFrame:
 
 
 def trainable(df: DataFrame) -> DataFrame:
+    """Pairs the model may train on: all but the held-out split."""
     return df.where(F.pmod(F.col(L) + F.col(R), F.lit(5)) != 0)
 
 

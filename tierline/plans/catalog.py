@@ -59,6 +59,7 @@ def standardize_addresses(addresses: DataFrame) -> DataFrame:
 
 
 def address_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Addresses once per AddressId, trimmed and re-cased, with one spelling per country."""
     return standardize_addresses(read_source(spark, source_dir, "crm_addresses"))
 
 

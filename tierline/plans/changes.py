@@ -39,6 +39,7 @@ def customer_start_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_customer_changes(state: DataFrame, cdc: DataFrame) -> DataFrame:
+    """The customer state after applying every change of the feed once."""
     return apply_changes(state, feed_once(cdc), "CustomerId", CUSTOMER_VALUES)
 
 
@@ -95,10 +96,12 @@ def customer_cdc_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every insert or update of the change feed as a version with its validity interval."""
     return version_history(feed_once(read_source(spark, source_dir, "customer_cdc")), "CustomerId", HISTORY_VALUES)
 
 
 def customer_state_as_of(spark: SparkSession, source_dir: str, instant: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customer values as they stood at ``instant``, from the version history."""
     hist = customer_version_history(spark, source_dir)
     return state_as_of(hist, instant).select("CustomerId", "ChangeSeq", *HISTORY_VALUES)
 

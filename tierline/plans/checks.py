@@ -49,18 +49,22 @@ REFERENCES = [
 
 
 def duplicate_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys found on more than one extract row, with their row counts."""
     return Q.duplicate_keys(read_source(spark, source_dir, "crm_customers", [CUSTOMER_KEY]), [CUSTOMER_KEY])
 
 
 def duplicate_customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole rows of the eight-column extract that occur more than once, with their counts."""
     return Q.duplicate_rows(read_customer_extract(spark, source_dir))
 
 
 def customer_schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Position, name, type, declared nullability and null count of every customer column."""
     return Q.schema_profile(read_source(spark, source_dir, "crm_customers"))
 
 
 def customer_type_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer values that do not convert to the types downstream consumers expect."""
     return Q.type_conformance(read_source(spark, source_dir, "crm_customers"), EXPECTED_CUSTOMER_TYPES)
 
 
@@ -77,12 +81,14 @@ def enforced_customer_bronze(spark: SparkSession, source: DataFrame, bronze_loca
 
 
 def schema_enforced_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate the customer extract against its contract, then land it as bronze, converted and ordered."""
     folder = new_run_folder(spark, "enforced-load")
     return enforced_customer_bronze(spark, read_source(spark, source_dir, "crm_customers"),
                                     f"{folder}/bronze/customer", resolve_run_time(spark))
 
 
 def fill_mandatory_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with nulls in mandatory columns replaced by their declared defaults."""
     return Q.fill_defaults(read_source(spark, source_dir, "crm_customers"), CUSTOMER_DEFAULTS)
 
 
@@ -99,6 +105,7 @@ def source_quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_cardinality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct, null and row counts for every order header column."""
     return Q.cardinality_profile(read_source(spark, source_dir, "order_headers"))
 
 
@@ -144,6 +151,7 @@ def billable_line_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_line_exact_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with re-sent copies removed: one row per SalesOrderDetailId."""
     return dedupe_by_key(read_source(spark, source_dir, "order_lines"), ["SalesOrderDetailId"])
 
 
@@ -214,10 +222,12 @@ def check_split(source: DataFrame, clean: DataFrame, quarantine: DataFrame) -> N
 
 
 def approx_distinct_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct values of every order line column, in one pass with bounded memory."""
     return approx_distinct_profile(read_source(spark, source_dir, "order_lines"))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The most frequent products on order lines, from a bounded-memory frequent-items sketch."""
     lines = read_source(spark, source_dir, "order_lines", ["ProductId"]).where(F.col("ProductId").isNotNull())
     return (frequent_items(lines, "ProductId", k)
             .select(F.col("rank"), F.col("item").cast("bigint").alias("ProductId"),

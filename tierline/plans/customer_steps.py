@@ -101,14 +101,17 @@ def titled_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the customer extract."""
     return Q.row_count(read_customer_extract(spark, source_dir))
 
 
 def extract_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null count of every extract column, in one row."""
     return Q.null_counts(read_customer_extract(spark, source_dir))
 
 
 def extract_distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of distinct whole extract rows."""
     return Q.distinct_row_count(read_customer_extract(spark, source_dir))
 
 

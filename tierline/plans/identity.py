@@ -21,6 +21,7 @@ EMAIL_VALID = rf"^{_NO_WS}+@{_NO_WS}*{_NO_WS}\.{_NO_WS}{_NO_WS}*$"
 
 
 def normalized_email(col: str = "EmailAddress") -> Column:
+    """E-mail without outer white space, lower-cased."""
     return F.lower(strip_ws(col))
 
 
@@ -38,6 +39,7 @@ def contacts(latest: DataFrame) -> DataFrame:
 
 
 def customer_contact_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized e-mail and phone digits of each customer, with usability flags."""
     return contacts(latest_customers(spark, source_dir))
 
 
@@ -81,6 +83,7 @@ def duplicate_candidates(profiles: DataFrame) -> DataFrame:
 
 
 def customer_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customer ids with equal normalized names and an equal phone or e-mail."""
     return duplicate_candidates(_profiles(spark, source_dir))
 
 
@@ -103,6 +106,7 @@ def identity_clusters(profiles: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids grouped into identities through shared phones or e-mails, transitively."""
     return identity_clusters(_profiles(spark, source_dir))
 
 

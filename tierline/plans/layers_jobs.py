@@ -51,6 +51,7 @@ def read_month(spark: SparkSession, location: str, month: str) -> DataFrame:
 
 
 def partitioned_layer_write(spark: SparkSession, source_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Write order lines partitioned by month and read one month back, pruning the others."""
     location = f"{new_run_folder(spark, 'lines-by-month')}/bronze/order_lines"
     write_lines_by_month(read_source(spark, source_dir, "order_lines"), location)
     return read_month(spark, location, month)
@@ -113,6 +114,7 @@ def run_order_headers_load(spark: SparkSession, headers: DataFrame, targets: Lay
 
 
 def order_headers_layered_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze, silver (current revision) and gold order header layers; returns gold."""
     targets = LayerTargets.under(new_run_folder(spark, "order-load"), "order_headers")
     return run_order_headers_load(spark, read_source(spark, source_dir, "order_headers"), targets,
                                   resolve_run_time(spark))
@@ -158,6 +160,7 @@ def incremental_customer_extract(spark: SparkSession, source: DataFrame, bronze_
 
 
 def watermark_incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First incremental extract of changed customers into a fresh bronze location."""
     location = f"{new_run_folder(spark, 'incremental')}/bronze/customer"
     return incremental_customer_extract(spark, read_source(spark, source_dir, "crm_customers"), location,
                                         resolve_run_time(spark))

@@ -16,6 +16,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def sql_text(name: str) -> str:
+    """The text of a packaged SQL report."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

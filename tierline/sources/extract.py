@@ -25,6 +25,7 @@ ORDER_DATABASE_TABLES = [
 
 
 def source_path(source_dir: str, table: str) -> str:
+    """Location of one source table in a source folder."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
@@ -38,6 +39,7 @@ def read_source(spark: SparkSession, source_dir: str, table: str,
 
 
 def source_columns(df: DataFrame) -> list[str]:
+    """Column names of a source table, in source order."""
     return list(df.columns)
 
 
