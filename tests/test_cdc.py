@@ -99,3 +99,23 @@ def test_merge_into_target_skips_applied_changes(spark, sf0001, scratch):
     again = sorted(merge_into_target(spark, target, "cdc_t.current", cdc, "b").collect())
     assert first == again
     assert sorted(spark.table("cdc_t.current").collect()) == first
+
+
+def test_sequence_within_key_matches_plain_window(spark):
+    from pyspark.sql import Window
+
+    from tierline.operators.cdc import sequence_within_key
+
+    # Made-up ordered rows: one key spread over many buckets, nulls in the ordering value.
+    rows = [(1, i, i * 10) for i in range(40)] + [(2, None, 5), (2, 3, 7), (2, 3, 8), (3, 100, 1)] + \
+        [(4, None, 1), (4, None, 2), (4, 9, 3)]
+    df = spark.createDataFrame(rows, "k BIGINT, o BIGINT, v BIGINT")
+    w = Window.partitionBy("k").orderBy(F.col("o").asc_nulls_first(), F.col("v").asc_nulls_first())
+    for value in ("v", "o"):
+        got = sequence_within_key(df, "k", F.floor(F.col("o") / 7), ["o", "v"], F.col(value),
+                                  has_next_col="__more")
+        want = (df.withColumn("__next", F.lead(value).over(w)).withColumn("__number", F.row_number().over(w))
+                .withColumn("__more", F.lead(F.lit(True), 1, False).over(w)))
+        cols = ["k", "o", "v", "__next", "__number", "__more"]
+        assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
+            sorted(map(tuple, want.select(*cols).collect()), key=repr)

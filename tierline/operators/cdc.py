@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.sources.extract import quote
@@ -51,6 +51,51 @@ def apply_changes(start: DataFrame, changes: DataFrame, key: str, value_cols: Se
                     F.col("__p.seq").alias(out_seq_col)))
 
 
+# Bucket id for rows whose ordering value is null; they sort first.
+_NULL_BUCKET = -(2 ** 62)
+
+
+def sequence_within_key(df: DataFrame, key: str, bucket: Column, order_cols: Sequence[str], next_value: Column,
+                        counted: Column | None = None, next_col: str = "__next",
+                        number_col: str = "__number", has_next_col: str | None = None) -> DataFrame:
+    """Per key, in ascending order of ``order_cols`` (nulls first): the ``next_value`` of the
+    following row (``next_col``) and a running 1-based count of ``counted`` rows (``number_col``).
+    With ``has_next_col`` a boolean column tells whether a following row exists.
+
+    A key may own a large share of all rows, so no window spans a whole key.
+    ``bucket`` must be non-decreasing in the row order (for example a
+    sequence number or a day divided into ranges). Windows run per (key,
+    bucket); the link across buckets (the first value of the key's next
+    non-empty bucket and the count in earlier buckets) comes from a small
+    per-bucket summary joined back on (key, bucket).
+    """
+    counted = counted if counted is not None else F.lit(True)
+    b = (df.withColumn("__b", F.coalesce(bucket.cast("bigint"), F.lit(_NULL_BUCKET)))
+         .withColumn("__c", counted.cast("int")).withColumn("__v", next_value))
+    in_bucket = Window.partitionBy(quote(key), "__b").orderBy(*[F.col(quote(c)).asc_nulls_first() for c in order_cols])
+    local = (b.withColumn(next_col, F.lead("__v").over(in_bucket))
+             .withColumn("__has_next", F.lead(F.lit(True), 1, False).over(in_bucket))
+             .withColumn("__local", F.sum("__c").over(in_bucket.rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow))))
+    first = F.min(F.struct(*[F.col(quote(c)) for c in order_cols], F.col("__v").alias("__fv")))
+    summary = b.groupBy(quote(key), "__b").agg(first.getField("__fv").alias("__first"),
+                                               F.sum("__c").alias("__count"))
+    across = Window.partitionBy(quote(key)).orderBy("__b")
+    links = summary.select(
+        quote(key), "__b",
+        F.lead("__first").over(across).alias("__next_first"),
+        F.coalesce(F.sum("__count").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("__before"))
+    links = links.withColumn("__later_bucket", F.lead(F.lit(True), 1, False).over(across))
+    joined = local.join(links, [key, "__b"])
+    if has_next_col:
+        joined = joined.withColumn(has_next_col, F.col("__has_next") | F.col("__later_bucket"))
+    return (joined.withColumn(next_col, F.when(F.col("__has_next"), F.col(next_col))
+                              .otherwise(F.col("__next_first")))
+            .withColumn(number_col, F.col("__before") + F.col("__local"))
+            .drop("__b", "__c", "__v", "__local", "__has_next", "__next_first", "__before", "__later_bucket"))
+
+
 def version_history(changes: DataFrame, key: str, value_cols: Sequence[str], seq_col: str = "ChangeSeq",
                     op_col: str = "Operation", time_col: str = "CommitTime", delete_op: str = "D",
                     seq_bucket_width: int = 1_000_000) -> DataFrame:
@@ -58,38 +103,17 @@ def version_history(changes: DataFrame, key: str, value_cols: Sequence[str], seq
 
     ``valid_to`` is the commit time of the key's next change of any kind, so a
     delete closes the version before it; ``is_current`` marks open versions.
-
-    A key may own a large share of all changes, so no window spans a whole
-    key. Changes are cut into groups of (key, sequence bucket) holding at most
-    ``seq_bucket_width`` sequence numbers; the next change and the version
-    number are computed inside each group, and the group's missing link (the
-    first change of the key's next non-empty bucket, and the number of
-    versions in earlier buckets) comes from a small per-bucket summary.
+    Changes are ordered within a key through buckets of ``seq_bucket_width``
+    sequence numbers (see ``sequence_within_key``), so a key that changes very
+    often is never sorted in one task.
     """
-    k, seq, op, t = quote(key), F.col(quote(seq_col)), F.col(quote(op_col)), F.col(quote(time_col))
-    is_version = (op != F.lit(delete_op)).cast("int")
-    bucketed = changes.withColumn("__b", F.floor(seq / F.lit(seq_bucket_width)))
-    in_bucket = Window.partitionBy(k, "__b").orderBy(seq)
-    local = (bucketed
-             .withColumn("__next", F.lead(t).over(in_bucket))
-             .withColumn("__local_version", F.sum(is_version).over(
-                 in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    summary = bucketed.groupBy(k, "__b").agg(
-        F.min(F.struct(seq.alias("s"), t.alias("t"))).getField("t").alias("__first_time"),
-        F.sum(is_version).alias("__versions"))
-    across = Window.partitionBy(k).orderBy("__b")
-    links = summary.select(
-        k, "__b",
-        F.lead("__first_time").over(across).alias("__next_bucket_time"),
-        F.coalesce(F.sum("__versions").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("__before"))
-    joined = local.join(links, [key, "__b"])
-    versions = joined.where(op != F.lit(delete_op))
-    valid_to = F.coalesce(F.col("__next"), F.col("__next_bucket_time"))
+    seq, op, t = F.col(quote(seq_col)), F.col(quote(op_col)), F.col(quote(time_col))
+    ordered = sequence_within_key(changes, key, F.floor(seq / F.lit(seq_bucket_width)), [seq_col], t,
+                                  counted=op != F.lit(delete_op))
+    versions = ordered.where(op != F.lit(delete_op))
     return versions.select(
-        k, (F.col("__before") + F.col("__local_version")).cast("int").alias("version"),
-        F.col(quote(seq_col)), F.col(quote(op_col)), *[F.col(quote(c)) for c in value_cols],
-        t.alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+        quote(key), F.col("__number").cast("int").alias("version"), seq, op, *[F.col(quote(c)) for c in value_cols],
+        t.alias("valid_from"), F.col("__next").alias("valid_to"), F.col("__next").isNull().alias("is_current"))
 
 
 def state_as_of(history: DataFrame, instant, key: str = "CustomerId") -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.operators.cdc import sequence_within_key
 from tierline.operators.relational import current_orders
 from tierline.sources.extract import read_source
 
@@ -18,23 +19,26 @@ def customer_versions(customers: DataFrame) -> DataFrame:
     Exact copies collapse into one version. Versions are ordered by
     ModifiedDate (null first), then by the remaining columns; a version is
     valid from its ModifiedDate until the next version's ModifiedDate, and
-    the last one is current. A null valid_from means "since the beginning".
+    the last one is current. A null valid_from means "since the beginning";
+    a version followed by one without a date has no known end.
+    Versions are ordered within day buckets of ModifiedDate, so a customer
+    with very many versions is never sorted in one task.
     """
     versions = customers.where(F.col("CustomerId").isNotNull()).distinct()
-    order = [F.col("ModifiedDate").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in versions.columns
-                                                        if c not in ("CustomerId", "ModifiedDate")]
-    w = Window.partitionBy("CustomerId").orderBy(*order)
-    return versions.select(
-        "CustomerId", F.row_number().over(w).cast("int").alias("version"), *DIMENSION_COLUMNS,
-        F.col("ModifiedDate").alias("valid_from"),
-        F.lead("ModifiedDate").over(w).alias("valid_to"),
+    order = ["ModifiedDate"] + [c for c in versions.columns if c not in ("CustomerId", "ModifiedDate")]
+    day = F.timestamp_diff("DAY", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ModifiedDate"))
+    ordered = sequence_within_key(versions, "CustomerId", day, order, F.col("ModifiedDate"),
+                                  has_next_col="__has_later")
+    return ordered.select(
+        "CustomerId", F.col("__number").cast("int").alias("version"), *DIMENSION_COLUMNS,
+        F.col("ModifiedDate").alias("valid_from"), F.col("__next").alias("valid_to"),
+        (~F.col("__has_later")).alias("is_current"),
     )
 
 
 def customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension with every extracted version, for point-in-time joins."""
-    versions = customer_versions(read_source(spark, source_dir, "crm_customers"))
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
+    return customer_versions(read_source(spark, source_dir, "crm_customers"))
 
 
 def orders_with_customer_as_of(orders: DataFrame, versions: DataFrame) -> DataFrame:

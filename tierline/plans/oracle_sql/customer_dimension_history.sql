@@ -8,5 +8,5 @@ n AS (
                Suffix ASC NULLS FIRST, CompanyName ASC NULLS FIRST, SalesPerson ASC NULLS FIRST,
                EmailAddress ASC NULLS FIRST, Phone ASC NULLS FIRST, PasswordHash ASC NULLS FIRST))
 SELECT CustomerId, CAST(version AS INT) AS version, Title, FirstName, MiddleName, LastName, Suffix, CompanyName,
-       SalesPerson, EmailAddress, Phone, ModifiedDate AS valid_from, valid_to, valid_to IS NULL AS is_current
+       SalesPerson, EmailAddress, Phone, ModifiedDate AS valid_from, valid_to, version = max(version) OVER (PARTITION BY CustomerId) AS is_current
 FROM n
