@@ -2,7 +2,7 @@
 
 Features come from ``tierline.plans.identity.pair_features`` (edit-distance
 similarities of names, company, phone and e-mail, plus exact-equality flags).
-A gradient-boosted tree classifier is trained on labelled pairs outside the
+A regularized logistic regression is trained on labelled pairs outside the
 held-out split; the fitted pipeline is saved so new pairs can be scored, and
 held-out metrics are written next to it.
 """
@@ -10,7 +10,7 @@ held-out metrics are written next to it.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -46,8 +46,9 @@ def train_pair_model(labels: DataFrame, latest: DataFrame, model_path: str, metr
 
     data = _labelled_features(labels, latest)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7)
-    model = Pipeline(stages=[assembler, gbt]).fit(trainable(data))
+    # A regularized logistic regression: stable on a few hundred reviewed pairs with some wrong labels.
+    classifier = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.1, maxIter=100)
+    model = Pipeline(stages=[assembler, classifier]).fit(trainable(data))
     model.write().overwrite().save(model_path)
     scored = model.transform(held_out(data)).withColumn("p", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
