@@ -95,3 +95,14 @@ def test_bronze_stamps(spark):
     df = spark.createDataFrame([(1,)], "CustomerId INT")
     r = stamp_bronze(df, "2024-01-09 23:59:59", "erp").first()
     assert (r.ingestion_date, r.source_system) == ("09-01-2024", "erp")
+
+
+def test_register_refuses_to_repoint_managed_table(spark, scratch):
+    import pytest
+
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS managed_ns")
+    spark.createDataFrame([(1,)], "x INT").write.mode("overwrite").saveAsTable("managed_ns.kept")
+    write_layer(spark.createDataFrame([(2,)], "x INT"), f"{scratch}/other")
+    with pytest.raises(ValueError):
+        register_external_table(spark, "managed_ns.kept", f"{scratch}/other")
+    assert [r.x for r in spark.table("managed_ns.kept").collect()] == [1]
