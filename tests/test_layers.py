@@ -106,3 +106,13 @@ def test_register_refuses_to_repoint_managed_table(spark, scratch):
     with pytest.raises(ValueError):
         register_external_table(spark, "managed_ns.kept", f"{scratch}/other")
     assert [r.x for r in spark.table("managed_ns.kept").collect()] == [1]
+
+
+def test_repointing_partitioned_table_leaves_no_stale_partitions(spark, scratch):
+    write_layer(spark.createDataFrame([(1, "a"), (2, "b")], "x INT, p STRING"), f"{scratch}/A", partition_by=["p"])
+    register_external_table(spark, "part_ns.t", f"{scratch}/A")
+    write_layer(spark.createDataFrame([(10, "a"), (30, "c")], "x INT, p STRING"), f"{scratch}/B", partition_by=["p"])
+    register_external_table(spark, "part_ns.t", f"{scratch}/B")
+    assert sorted(tuple(r) for r in read_table_by_name(spark, "part_ns.t").collect()) == [(10, "a"), (30, "c")]
+    register_external_table(spark, "part_ns.t", f"{scratch}/B")
+    assert read_table_by_name(spark, "part_ns.t").count() == 2

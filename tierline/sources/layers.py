@@ -136,8 +136,10 @@ def register_external_table(spark: SparkSession, name: str, location: str,
 
     Missing namespaces are created. Registering the same name and location
     again changes nothing visible; the entry is refreshed so that it sees the
-    current files. If the files' columns changed, or the name pointed at
-    another location, the external entry is recreated over ``location``.
+    current files. A name moved to files with the same columns is re-pointed in
+    one catalog update. If the columns changed, or the table is partitioned
+    (the catalog keeps a location per partition), the external entry is
+    recreated over ``location`` and its partitions are recovered.
     """
     parts = _split_name(name)
     if len(parts) >= 2:
@@ -152,13 +154,20 @@ def register_external_table(spark: SparkSession, name: str, location: str,
         return
     if info.get("Type", "").upper() != "EXTERNAL":
         raise ValueError(f"table {name} exists and is not external; refusing to re-point it")
+    if any(c.isPartition for c in spark.catalog.listColumns(".".join(parts))):
+        # The catalog keeps one location per partition; re-pointing the table would leave
+        # partitions of the old files behind, so the entry is rebuilt from the new files.
+        spark.sql(f"DROP TABLE {qname}")
+        spark.sql(create)
+        _recover_partitions(spark, name)
+        return
     current = info.get("Location", "")
     same_place = current.rstrip("/") == target.rstrip("/")
     if same_place:
         spark.sql(f"REFRESH TABLE {qname}")
     stored = spark.table(".".join(parts)).schema
     on_disk = spark.read.format(fmt).load(target).schema
-    if sorted((f.name, f.dataType) for f in stored) == sorted((f.name, f.dataType) for f in on_disk):
+    if [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in on_disk]:
         if not same_place:
             # Same columns at a new place: one catalog update, so readers switch at once.
             spark.sql(f"ALTER TABLE {qname} SET LOCATION {_sql_string(target)}")
