@@ -134,3 +134,14 @@ def test_dirty_customer_counts_and_load_laws(spark, sf0001, scratch):
         "bronze": (171, 171, True), "silver": (150, 150, True), "gold": (150, 150, True)}
     again = run_customer_load(spark, dirty, targets, RUN)
     assert sorted(again.gold.collect()) == sorted(load.gold.collect())
+
+
+def test_checking_stored_bronze_gives_same_layers(spark, sf0001, scratch):
+    extract = spark.read.parquet(f"{sf0001}/crm_customers.parquet").select(
+        "CustomerId", "Title", "FirstName", "MiddleName", "LastName", "CompanyName", "Phone", "ModifiedDate")
+    a = run_customer_load(spark, extract, LayerTargets.under(f"{scratch}/a", "c", "sa_"), RUN)
+    b = run_customer_load(spark, extract, LayerTargets.under(f"{scratch}/b", "c", "sb_"), RUN,
+                          check_stored_bronze=True)
+    assert sorted(a.gold.collect()) == sorted(b.gold.collect())
+    assert sorted(a.report.collect()) == sorted(b.report.collect())
+    assert sorted(a.reconciliation.collect()) == sorted(b.reconciliation.collect())

@@ -160,24 +160,41 @@ def reconcile_layer(stored: DataFrame, layer: str, expected: int) -> DataFrame:
 
 def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTargets,
                       run_time: str, source_label: str = DEFAULT_SOURCE_LABEL,
-                      with_report: bool = True, upto: str = "gold") -> CustomerLoad:
+                      with_report: bool = True, upto: str = "gold",
+                      check_stored_bronze: bool = False) -> CustomerLoad:
     """Run the layered customer load for one run time.
 
     ``extract`` is the eight-column source extract (from Parquet or JDBC).
-    The quality report is written next to the layers before loading and never
-    stops the load. Each layer is published as the snapshot of this run and,
-    right after its write, its stored row count is reconciled with the count
-    the source implies; the reconciliation rows are kept with the run. A rerun
-    with the same run time resumes after the last complete layer, so a stopped
-    run followed by a rerun ends in the same state as one clean run.
-    ``upto`` stops after 'bronze' or 'silver'.
+    The quality report is written next to the layers before the curated
+    layers are built and never stops the load. Each layer is published as the
+    snapshot of this run and, right after its write, its stored row count is
+    reconciled with the count the source implies; the reconciliation rows are
+    kept with the run. A rerun with the same run time resumes after the last
+    complete layer, so a stopped run followed by a rerun ends in the same
+    state as one clean run. ``upto`` stops after 'bronze' or 'silver'.
+
+    With ``check_stored_bronze`` the source is read once: bronze is landed
+    first and the report and expected counts are taken from the stored bronze
+    rows. Use it for live databases, where two reads of a changing table would
+    see different rows.
     """
     rid = run_id_of(run_time)
     report_root = f"{targets.report_location}/run={rid}" if targets.report_location else None
     report = None
     expected = None
+
+    def land_bronze():
+        w = publish_layer(spark, stamp_bronze(extract, run_time, source_label),
+                          targets.bronze_location, targets.bronze_table, rid, targets.fmt)
+        return w, read_layer(spark, w.snapshot, targets.fmt)
+
+    bronze_w = bronze = None
+    checked = extract
+    if check_stored_bronze:
+        bronze_w, bronze = land_bronze()
+        checked = bronze.select(*extract.columns)
     if with_report:
-        stats = quality_report(extract, [CUSTOMER_KEY], with_key_count=True)
+        stats = quality_report(checked, [CUSTOMER_KEY], with_key_count=True)
         if report_root:
             write_layer(stats.coalesce(1), f"{report_root}/quality")
             stats = read_layer(spark, f"{report_root}/quality")
@@ -188,7 +205,7 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
                      stats.where(F.col("check").isin("rows", "distinct_keys")).collect()}
             expected = {"bronze": found["rows"], "silver": found["distinct_keys"], "gold": found["distinct_keys"]}
     elif upto == "gold":
-        expected = expected_layer_counts(extract)
+        expected = expected_layer_counts(checked)
     checks: list[DataFrame] = []
 
     def reconcile(layer: str, stored: DataFrame) -> None:
@@ -201,9 +218,8 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
                 F.lit(layer).alias("layer"), "expected", "actual", "difference", "ok")
         checks.append(row)
 
-    bronze_w = publish_layer(spark, stamp_bronze(extract, run_time, source_label),
-                             targets.bronze_location, targets.bronze_table, rid, targets.fmt)
-    bronze = read_layer(spark, bronze_w.snapshot, targets.fmt)
+    if bronze_w is None:
+        bronze_w, bronze = land_bronze()
     if upto == "bronze":
         return CustomerLoad(report, bronze_w.snapshot, "", "", None, bronze)
     reconcile("bronze", bronze)
