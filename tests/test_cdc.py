@@ -29,6 +29,7 @@ def brute_force(start_rows, changes):
     return sorted((k, v, s) for k, (v, s) in state.items())
 
 
+# A made-up change feed: an update, deletes, a re-insert, a redelivered and an out-of-order change.
 CHANGES = [
     (10, "U", "2024-01-02 00:00:00", 1, "a2"),
     (12, "D", "2024-01-03 00:00:00", 2, None),

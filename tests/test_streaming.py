@@ -21,6 +21,7 @@ def write_lines(folder, name, rows):
 
 
 def line(i, day="2024-03-01T10:00:00.000001", qty=1, price="10.0000"):
+    """A made-up order line for the tests."""
     return {"SalesOrderDetailId": i, "SalesOrderId": 1, "ProductId": 7, "OrderQty": qty, "UnitPrice": price,
             "UnitPriceDiscount": "0.1000", "ModifiedDate": day}
 
@@ -44,6 +45,7 @@ def test_bronze_exactly_once_with_rejects(spark, scratch):
 
 def test_payments_dedupe_across_restarts(spark, scratch):
     inp = f"{scratch}/in"
+    # A made-up payment notification, delivered twice.
     pay = {"PaymentId": 1, "SalesOrderId": 1, "CustomerId": 1, "Method": " Bank Transfer ", "Amount": "5.0000",
            "Currency": "usd ", "Status": "CAPTURED ", "PaidAt": "2024-01-01T00:00:00",
            "Reference": None, "ModifiedDate": "2024-01-01T00:00:00"}
@@ -69,6 +71,7 @@ def test_daily_totals_late_rows_and_copies(spark, scratch):
 
 def test_cdc_stream_out_of_order(spark, scratch):
     inp = f"{scratch}/in"
+    # Made-up changes for two customers, one arriving out of order.
     base = {"CommitTime": "2024-01-01T00:00:00", "Title": None, "FirstName": None, "MiddleName": None,
             "LastName": None, "CompanyName": None, "Phone": None, "EmailAddress": None,
             "ModifiedDate": "2024-01-01T00:00:00"}
