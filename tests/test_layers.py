@@ -116,3 +116,26 @@ def test_repointing_partitioned_table_leaves_no_stale_partitions(spark, scratch)
     assert sorted(tuple(r) for r in read_table_by_name(spark, "part_ns.t").collect()) == [(10, "a"), (30, "c")]
     register_external_table(spark, "part_ns.t", f"{scratch}/B")
     assert read_table_by_name(spark, "part_ns.t").count() == 2
+
+
+def test_bucketed_layers_join_without_shuffle(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from tierline.sources.layers import publish_bucketed_layer
+
+    heads = spark.read.parquet(f"{sf0001}/order_headers.parquet").select("SalesOrderId", "Status")
+    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet").select("SalesOrderId", "OrderQty")
+    publish_bucketed_layer(spark, heads, f"{scratch}/h", "bk_ns.heads", "r1", 8, ["SalesOrderId"])
+    publish_bucketed_layer(spark, lines, f"{scratch}/l", "bk_ns.lines", "r1", 8, ["SalesOrderId"])
+    again = publish_bucketed_layer(spark, lines, f"{scratch}/l", "bk_ns.lines", "r1", 8, ["SalesOrderId"])
+    assert again.reused
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = read_table_by_name(spark, "bk_ns.lines").join(read_table_by_name(spark, "bk_ns.heads"), "SalesOrderId")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+        assert joined.count() == lines.join(heads, "SalesOrderId").count()
+        per_order = read_table_by_name(spark, "bk_ns.lines").groupBy("SalesOrderId").agg(F.sum("OrderQty"))
+        assert "Exchange" not in per_order._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -189,3 +189,29 @@ def _recover_partitions(spark: SparkSession, name: str) -> None:
 def read_table_by_name(spark: SparkSession, name: str) -> DataFrame:
     """Read a registered table by its qualified name."""
     return spark.table(".".join(_split_name(name)))
+
+
+def publish_bucketed_layer(spark: SparkSession, df: DataFrame, location: str, table_name: str, run_id: str,
+                           buckets: int, by: Sequence[str], fmt: str = DEFAULT_FORMAT) -> LayerWriteResult:
+    """Publish a layer hash-bucketed (and sorted) on ``by`` so joins and aggregations on ``by``
+    between layers bucketed the same way need no shuffle.
+
+    The snapshot is written as an external table of its own,
+    ``<table_name>__run_<id>``, which carries the bucket layout in the catalog;
+    ``table_name`` is then an atomically replaced view over it. A rerun with
+    the same run id reuses the complete snapshot table.
+    """
+    parts = _split_name(table_name)
+    if len(parts) >= 2:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote_name('.'.join(parts[:-1]))}")
+    snapshot_table = ".".join(parts[:-1] + [f"{parts[-1]}__run_{_safe(run_id)}"])
+    snapshot = complete_snapshot(spark, location, run_id)
+    reused = snapshot is not None and spark.catalog.tableExists(snapshot_table)
+    if not reused:
+        snapshot = snapshot_location(location, run_id)
+        if spark.catalog.tableExists(snapshot_table):
+            spark.sql(f"DROP TABLE {_quote_name(snapshot_table)}")
+        (df.write.format(fmt).mode("errorifexists").bucketBy(buckets, *by).sortBy(*by)
+         .option("path", snapshot).saveAsTable(snapshot_table))
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote_name(table_name)} AS SELECT * FROM {_quote_name(snapshot_table)}")
+    return LayerWriteResult(location=location, snapshot=snapshot, reused=reused)
