@@ -78,8 +78,9 @@ def sequence_within_key(df: DataFrame, key: str, bucket: Column, order_cols: Seq
              .withColumn("__local", F.sum("__c").over(in_bucket.rowsBetween(Window.unboundedPreceding,
                                                                             Window.currentRow))))
     first = F.min(F.struct(*[F.col(quote(c)) for c in order_cols], F.col("__v").alias("__fv")))
-    summary = b.groupBy(quote(key), "__b").agg(first.getField("__fv").alias("__first"),
-                                               F.sum("__c").alias("__count"))
+    # Summarize the windowed rows: they are already partitioned by (key, bucket), so no new shuffle.
+    summary = local.groupBy(quote(key), "__b").agg(first.getField("__fv").alias("__first"),
+                                                   F.max("__local").alias("__count"))
     across = Window.partitionBy(quote(key)).orderBy("__b")
     links = summary.select(
         quote(key), "__b",
