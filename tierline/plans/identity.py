@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tierline.functions.text import digits_only, strip_ws
 from tierline.operators.graph import connected_components, star_edges
+from tierline.operators.matching import feature_frame, pair_features, score_pairs, train_pair_model
 from tierline.plans.catalog import latest_customers
+from tierline.sources.workspace import new_run_folder
 
 # An address is usable when it has one '@', no white space, a non-empty local
 # part and a '.' with characters on both sides after the '@'.
@@ -110,58 +112,6 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity_clusters(_profiles(spark, source_dir))
 
 
-# ---------------------------------------------------------------------------
-# Pair features shared by fuzzy matching and the learned model.
-
-def _feature_frame(latest: DataFrame) -> DataFrame:
-    return latest.select(
-        "CustomerId",
-        F.lower(strip_ws("FirstName")).alias("first"),
-        F.lower(strip_ws("LastName")).alias("last"),
-        F.lower(F.regexp_replace(strip_ws("CompanyName"), r"[^0-9A-Za-z]", "")).alias("company"),
-        digits_only("Phone").alias("phone"),
-        normalized_email().alias("email"),
-    )
-
-
-def _similarity(a: Column, b: Column) -> Column:
-    """1 - edit distance / longer length, in [0, 1]; null when either side is null or empty."""
-    longer = F.greatest(F.length(a), F.length(b))
-    return F.when(a.isNotNull() & b.isNotNull() & (longer > 0),
-                  F.lit(1.0) - F.levenshtein(a, b) / longer)
-
-
-def pair_features(pairs: DataFrame, latest: DataFrame, left: str, right: str) -> DataFrame:
-    """Similarity features of (left, right) id pairs from their latest rows."""
-    f = _feature_frame(latest)
-    lf = f.select(*[F.col(c).alias(f"l_{c}") for c in f.columns])
-    rf = f.select(*[F.col(c).alias(f"r_{c}") for c in f.columns])
-    j = (pairs.join(lf, pairs[left] == lf["l_CustomerId"], "left")
-         .join(rf, pairs[right] == rf["r_CustomerId"], "left"))
-    phone_tail_l = F.substring(F.col("l_phone"), -7, 7)
-    phone_tail_r = F.substring(F.col("r_phone"), -7, 7)
-    feats = {
-        "first_sim": _similarity(F.col("l_first"), F.col("r_first")),
-        "last_sim": _similarity(F.col("l_last"), F.col("r_last")),
-        "company_sim": _similarity(F.col("l_company"), F.col("r_company")),
-        "email_sim": _similarity(F.col("l_email"), F.col("r_email")),
-        "phone_sim": _similarity(F.col("l_phone"), F.col("r_phone")),
-        "phone_tail_eq": (phone_tail_l == phone_tail_r) & (F.length(phone_tail_l) == 7),
-        "email_eq": F.col("l_email") == F.col("r_email"),
-        "last_sound_eq": F.soundex(F.col("l_last")) == F.soundex(F.col("r_last")),
-        "first_initial_eq": F.substring(F.col("l_first"), 1, 1) == F.substring(F.col("r_first"), 1, 1),
-        "email_user_eq": F.substring_index(F.col("l_email"), "@", 1) == F.substring_index(F.col("r_email"), "@", 1),
-        "company_eq": (F.col("l_company") == F.col("r_company")) & (F.length(F.col("l_company")) > 0),
-        "phone_eq": (F.col("l_phone") == F.col("r_phone")) & (F.length(F.col("l_phone")) >= 7),
-    }
-    out = j.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in feats.items()})
-    return out.select(left, right, *feats.keys())
-
-
-FEATURES = ["first_sim", "last_sim", "company_sim", "email_sim", "phone_sim", "phone_tail_eq", "email_eq",
-            "last_sound_eq", "first_initial_eq", "email_user_eq", "company_eq", "phone_eq"]
-
-
 def fuzzy_candidates(latest: DataFrame) -> DataFrame:
     """Candidate pairs sharing at least one blocking key.
 
@@ -177,7 +127,7 @@ def fuzzy_candidates(latest: DataFrame) -> DataFrame:
 
     Blocks are joined with an equi-join on the key; no pair is formed across blocks.
     """
-    f = _feature_frame(latest)
+    f = feature_frame(latest)
     sound = F.concat_ws("/", F.soundex("first"), F.soundex("last"))
     user = F.substring_index("email", "@", 1)
     named = (F.col("first") != "") & (F.col("last") != "")
@@ -229,9 +179,6 @@ def fuzzy_customer_matching(spark: SparkSession, source_dir: str, threshold: flo
 
 def customer_match_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on labelled pairs outside the held-out split, save the model, score every labelled pair."""
-    from tierline.operators.matching import score_pairs, train_pair_model
-    from tierline.sources.workspace import new_run_folder
-
     labels = spark.read.parquet(f"{source_dir.rstrip('/')}/customer_pair_labels.parquet")
     latest = latest_customers(spark, source_dir)
     folder = new_run_folder(spark, "match-model")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.audit import resolve_run_time
 from tierline.functions.money import line_amount
 from tierline.functions.text import strip_ws
 from tierline.operators.relational import (
@@ -26,8 +27,11 @@ from tierline.operators.relational import (
     top_k,
     whole_days_between,
 )
-from tierline.plans.customers import customer_gold_frame
+from tierline.operators.dedupe import keep_latest
+from tierline.plans.customers import customer_gold_frame, run_id_of
 from tierline.sources.extract import read_source
+from tierline.sources.layers import publish_layer, read_table_by_name
+from tierline.sources.workspace import new_run_folder
 
 
 def _headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,8 +181,6 @@ def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_person_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipped revenue per (sales person of the customer's latest row, order year)."""
-    from tierline.operators.dedupe import keep_latest
-
     shipped = current_orders(_headers(spark, source_dir), ["Status", "CustomerId", "OrderDate", "SubTotal"]) \
         .where(F.col("Status") == 5)
     customers = keep_latest(read_source(spark, source_dir, "crm_customers").where(F.col("CustomerId").isNotNull()),
@@ -213,11 +215,6 @@ def order_sales_fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the sales fact as a gold layer partitioned by order month, register it, read it back."""
-    from tierline.sources.layers import publish_layer, read_table_by_name
-    from tierline.sources.workspace import new_run_folder
-    from tierline.functions.audit import resolve_run_time
-    from tierline.plans.customers import run_id_of
-
     fact = order_sales_fact_frame(spark, source_dir).withColumn("order_month", month_text(F.col("OrderDate")))
     folder = new_run_folder(spark, "sales-fact")
     publish_layer(spark, fact, f"{folder}/gold/order_sales_fact", "gold.order_sales_fact",
