@@ -3,7 +3,9 @@
 from tierline.sources.extract import read_source, source_columns
 from tierline.sources.layers import (
     LayerWriteResult,
+    complete_snapshot,
     layer_is_complete,
+    publish_bucketed_layer,
     publish_layer,
     read_layer,
     read_table_by_name,
@@ -16,7 +18,9 @@ __all__ = [
     "read_source",
     "source_columns",
     "LayerWriteResult",
+    "complete_snapshot",
     "layer_is_complete",
+    "publish_bucketed_layer",
     "publish_layer",
     "read_layer",
     "read_table_by_name",
