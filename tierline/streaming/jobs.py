@@ -77,9 +77,8 @@ def read_json_stream(spark: SparkSession, input_dir: str, schema: T.StructType,
     """A stream of the JSON-lines files arriving in ``input_dir`` under a declared schema."""
     if keep_corrupt:
         schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    r = (spark.readStream.format("json").schema(schema)
-         .option("mode", "PERMISSIVE")
-         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
+    # Spark's default timestamp parsing accepts ISO text with or without a fraction of up to six digits.
+    r = spark.readStream.format("json").schema(schema).option("mode", "PERMISSIVE")
     if keep_corrupt:
         r = r.option("columnNameOfCorruptRecord", CORRUPT)
     if max_files_per_trigger:
