@@ -18,7 +18,7 @@ from tierline.plans.customers import (
     stamp_bronze,
 )
 from tierline.sources.extract import CUSTOMER_EXTRACT_COLUMNS, ORDER_DATABASE_TABLES, read_source
-from tierline.sources.layers import publish_layer, read_layer
+from tierline.sources.layers import publish_layer, read_layer, read_table_by_name, register_external_table
 from tierline.sources.workspace import new_run_folder
 
 # Contract of the customer extract: names and Spark SQL types, in load order.
@@ -234,22 +234,45 @@ def approx_top_products(spark: SparkSession, source_dir: str, k: int = 10) -> Da
                     F.col("estimate").cast("bigint").alias("approx_lines")))
 
 
+def land_tables(spark: SparkSession, sources: dict[str, DataFrame], folder: str, run_time: str,
+                source_label: str = "crm", namespace: str = "bronze", max_parallel: int = 4) -> dict[str, str]:
+    """Land several tables as bronze layers at once; returns each table's snapshot folder.
+
+    The writes are independent Spark jobs submitted from up to
+    ``max_parallel`` driver threads, so small tables do not wait behind the
+    largest one and the cluster stays busy. Catalog registration then runs
+    in order on the calling thread.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    rid = run_id_of(run_time)
+
+    def land(table: str) -> str:
+        return publish_layer(spark, stamp_bronze(sources[table], run_time, source_label),
+                             f"{folder}/{namespace}/{table}", None, rid).snapshot
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(sources)))) as pool:
+        snapshots = dict(zip(sources, pool.map(land, list(sources))))
+    for table, snapshot in snapshots.items():
+        register_external_table(spark, f"{namespace}.{table}", snapshot)
+    return snapshots
+
+
 def source_tables_bronze_landing(spark: SparkSession, source_dir: str, source_label: str = "crm") -> DataFrame:
     """Land each order database table as its own bronze layer and reconcile counts."""
     run_time = resolve_run_time(spark)
-    rid = run_id_of(run_time)
     folder = new_run_folder(spark, "bronze-landing")
+    sources = {table: read_source(spark, source_dir, table) for table in ORDER_DATABASE_TABLES}
+    land_tables(spark, sources, folder, run_time, source_label)
     parts = []
     for table in ORDER_DATABASE_TABLES:
-        src = read_source(spark, source_dir, table)
-        w = publish_layer(spark, stamp_bronze(src, run_time, source_label), f"{folder}/bronze/{table}",
-                          f"bronze.{table}", rid)
-        stored = read_layer(spark, w.snapshot)
+        src = sources[table]
+        stored = read_table_by_name(spark, f"bronze.{table}")
         counts = Q.reconcile_counts(Q.count_rows_by("table_name", [
             (table, "expected", src.select(src.columns[0])), (table, "actual", stored.select(stored.columns[0]))]),
             "table_name")
         parts.append(counts.select("table_name", F.col("actual").alias("rows"),
-                             F.lit(len(stored.columns)).cast("int").alias("columns")))
+                                   F.lit(len(stored.columns)).cast("int").alias("columns")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
