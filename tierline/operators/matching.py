@@ -97,7 +97,7 @@ def train_pair_model(labels: DataFrame, latest: DataFrame, model_path: str, metr
     # A regularized logistic regression: stable on a few hundred reviewed pairs with some wrong labels.
     classifier = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.1, maxIter=100)
     model = Pipeline(stages=[assembler, classifier]).fit(trainable(data))
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = model.transform(held_out(data)).withColumn("p", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(model.transform(held_out(data)))
@@ -111,7 +111,7 @@ def train_pair_model(labels: DataFrame, latest: DataFrame, model_path: str, metr
         (F.col("tp") / F.greatest(F.col("tp") + F.col("fp"), F.lit(1))).alias("precision"),
         (F.col("tp") / F.greatest(F.col("tp") + F.col("fn"), F.lit(1))).alias("recall"),
         "pairs")
-    metrics.coalesce(1).write.mode("overwrite").parquet(metrics_path)
+    metrics.coalesce(1).write.mode("errorifexists").parquet(metrics_path)
     return PipelineModel.load(model_path), metrics
 
 

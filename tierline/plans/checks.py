@@ -196,7 +196,7 @@ def order_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
                             read_source(spark, source_dir, "order_headers", ["SalesOrderId"]))
     folder = new_run_folder(spark, "line-quarantine")
     staged = f"{folder}/tagged"
-    tagged.write.mode("overwrite").parquet(staged)
+    tagged.write.mode("errorifexists").parquet(staged)
     stored = spark.read.parquet(staged)
     rid = run_id_of(resolve_run_time(spark))
     clean = publish_layer(spark, stored.where(F.size("failed_rules") == 0).drop("failed_rules"),

@@ -16,6 +16,7 @@ projections (no shuffle); silver needs exactly one shuffle, on the key.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,7 +180,9 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
     see different rows.
     """
     rid = run_id_of(run_time)
-    report_root = f"{targets.report_location}/run={rid}" if targets.report_location else None
+    # Each attempt keeps its own report folder; a rerun never rewrites an earlier attempt's files.
+    attempt = uuid.uuid4().hex[:12]
+    report_root = f"{targets.report_location}/run={rid}.{attempt}" if targets.report_location else None
     report = None
     expected = None
 
@@ -196,7 +199,7 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
     if with_report:
         stats = quality_report(checked, [CUSTOMER_KEY], with_key_count=True)
         if report_root:
-            write_layer(stats.coalesce(1), f"{report_root}/quality")
+            write_layer(stats.coalesce(1), f"{report_root}/quality", mode="errorifexists")
             stats = read_layer(spark, f"{report_root}/quality")
         report = stats.where(F.col("check") != "distinct_keys")
         if upto == "gold":
@@ -213,7 +216,7 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
             return
         row = reconcile_layer(stored, layer, expected[layer])
         if report_root:
-            write_layer(row.coalesce(1), f"{report_root}/reconciliation/layer={layer}")
+            write_layer(row.coalesce(1), f"{report_root}/reconciliation/layer={layer}", mode="errorifexists")
             row = read_layer(spark, f"{report_root}/reconciliation/layer={layer}").select(
                 F.lit(layer).alias("layer"), "expected", "actual", "difference", "ok")
         checks.append(row)

@@ -6,9 +6,10 @@ and never re-reads a committed file. Outputs are exactly-once:
 
 * file sinks (``format("parquet")``) commit each micro-batch in their own
   metadata log, which readers of the sink folder honour;
-* ``foreachBatch`` sinks write each micro-batch to a folder named by its
-  batch id with overwrite, so a batch replayed after a failure replaces its
-  own earlier partial output instead of adding to it.
+* ``foreachBatch`` sinks write each micro-batch attempt to a folder of its
+  own under the batch id; readers take one complete attempt per batch, so a
+  batch replayed after a failure is neither lost nor counted twice, and no
+  earlier output is ever overwritten.
 
 Deduplication state (ids already seen) lives in the state store and is
 checkpointed with the query. By default it has no watermark, because copies
@@ -19,7 +20,9 @@ bounds the state to copies arriving within that time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,13 +157,51 @@ def start_payments_silver(spark: SparkSession, input_dir: str, silver_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Order lines -> daily totals (stateful dedupe + running aggregate)
+# Batch outputs of foreachBatch sinks
+#
+# Each micro-batch is written to a folder of its own attempt,
+# ``<location>/batch=<id>/attempt=<uuid>``. A batch replayed after a failure
+# writes a new attempt instead of replacing files; readers take one complete
+# attempt (Spark's ``_SUCCESS`` marker) per batch, and complete attempts of the
+# same batch hold the same rows.
+
+
+def _write_attempt(df: DataFrame, location: str, batch_id: int) -> None:
+    df.write.mode("errorifexists").parquet(f"{location}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def _committed_batches(spark: SparkSession, location: str, after: int | None = None,
+                       upto: int | None = None) -> list[str]:
+    """Folders of one complete attempt per batch id in (after, upto], in batch order."""
+    chosen: dict[int, str] = {}
+    for marker in storage.glob(spark, f"{location}/batch=*/attempt=*/_SUCCESS"):
+        folder = marker.rsplit("/", 1)[0]
+        batch = int(re.search(r"batch=(\d+)", folder).group(1))
+        if (after is None or batch > after) and (upto is None or batch <= upto):
+            chosen.setdefault(batch, folder)
+    return [chosen[b] for b in sorted(chosen)]
+
+
+def _read_batches(spark: SparkSession, location: str, schema: T.StructType, after: int | None = None,
+                  upto: int | None = None) -> DataFrame:
+    """Rows of the committed batches with their ``batch`` id; empty with ``schema`` when there are none."""
+    folders = _committed_batches(spark, location, after, upto)
+    if not folders:
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
+    return (spark.read.schema(schema).option("basePath", location).parquet(*folders)
+            .withColumn("batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("bigint"))
+            .drop("attempt"))
 
 
-def _write_batch(location: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{location}/batch={batch_id:012d}")
-    return write
+# ---------------------------------------------------------------------------
+# Order lines -> daily totals (stateful dedupe + running aggregate)
+
+DAILY_TOTALS_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("amount", T.DecimalType(38, 4)),
+])
 
 
 def start_daily_line_totals(spark: SparkSession, input_dir: str, updates_dir: str, checkpoint_dir: str,
@@ -177,15 +218,16 @@ def start_daily_line_totals(spark: SparkSession, input_dir: str, updates_dir: st
     totals = (unique.groupBy(F.to_date("ModifiedDate").alias("day"))
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.sum("OrderQty").cast("bigint").alias("units"),
-                   F.sum(line_amount()).alias("amount")))
-    q = (totals.writeStream.outputMode("update").foreachBatch(_write_batch(updates_dir))
+                   F.sum(line_amount()).cast("decimal(38,4)").alias("amount")))
+    q = (totals.writeStream.outputMode("update")
+         .foreachBatch(lambda batch, batch_id: _write_attempt(batch, updates_dir, batch_id))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     return _run(q, wait)
 
 
 def read_daily_totals(spark: SparkSession, updates_dir: str) -> DataFrame:
     """Current totals per day: the latest batch's values for each day."""
-    updates = spark.read.parquet(updates_dir)
+    updates = _read_batches(spark, updates_dir, DAILY_TOTALS_SCHEMA)
     latest = (updates.groupBy("day")
               .agg(F.max(F.struct("batch", "lines", "units", "amount")).alias("p")))
     return latest.select("day", "p.lines", "p.units",
@@ -197,6 +239,8 @@ def read_daily_totals(spark: SparkSession, updates_dir: str) -> DataFrame:
 
 CDC_VALUES = ["Title", "FirstName", "MiddleName", "LastName", "CompanyName", "Phone", "EmailAddress",
               "ModifiedDate"]
+WINNER_SCHEMA = T.StructType([CDC_SCHEMA["CustomerId"], CDC_SCHEMA["ChangeSeq"], CDC_SCHEMA["Operation"]]
+                             + [CDC_SCHEMA[c] for c in CDC_VALUES])
 
 
 def start_customer_cdc_upsert(spark: SparkSession, input_dir: str, changes_dir: str, checkpoint_dir: str,
@@ -205,17 +249,17 @@ def start_customer_cdc_upsert(spark: SparkSession, input_dir: str, changes_dir:
     """Merge each micro-batch of changes into the target's change log (merge on read).
 
     A batch is reduced to the winning change per key (highest ChangeSeq) and
-    written under its batch id; a replayed batch overwrites its own folder.
-    Every ``compact_every`` batches the log up to that batch is folded into
-    one winning row per key, so readers scan at most one row per key plus
-    the batches since. ``read_current_customers`` folds the start state and
-    the log with the same max-by-sequence merge, so redelivered or
-    out-of-order changes never override a later change.
+    written as an attempt of its batch id. Every ``compact_every`` batches the
+    log up to that batch is folded into one winning row per key, so readers
+    scan at most one row per key plus the batches since.
+    ``read_current_customers`` folds the start state and the log with the
+    same max-by-sequence merge, so redelivered or out-of-order changes never
+    override a later change.
     """
     stream = read_json_stream(spark, input_dir, CDC_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _winners(batch).write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id:012d}")
+        _write_attempt(_winners(batch), changes_dir, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             _compact(batch.sparkSession, changes_dir, batch_id)
 
@@ -229,36 +273,31 @@ def _winners(changes: DataFrame) -> DataFrame:
     return changes.groupBy("CustomerId").agg(F.max(packed).alias("p")).select("CustomerId", "p.*")
 
 
-def _compacted_upto(spark: SparkSession, changes_dir: str) -> int | None:
-    text = storage.read_text_file(spark, f"{changes_dir}/_compacted_upto")
-    return int(text) if text else None
-
-
-def _log_since(spark: SparkSession, changes_dir: str, after: int | None, upto: int | None = None) -> DataFrame:
-    log = spark.read.parquet(changes_dir)
-    if after is not None:
-        log = log.where(F.col("batch") > F.lit(after))
-    if upto is not None:
-        log = log.where(F.col("batch") <= F.lit(upto))
-    return log.drop("batch")
+def _compaction(spark: SparkSession, changes_dir: str) -> tuple[int | None, str | None]:
+    text = storage.read_text_file(spark, f"{changes_dir}/_compacted.json")
+    if not text:
+        return None, None
+    state = json.loads(text)
+    return int(state["upto"]), state["folder"]
 
 
 def _compact(spark: SparkSession, changes_dir: str, batch_id: int) -> None:
-    """Fold the log up to ``batch_id`` into one winning change per key; idempotent on replay."""
-    done = _compacted_upto(spark, changes_dir)
+    """Fold the log up to ``batch_id`` into one winning change per key; a replay does nothing twice."""
+    done, folder = _compaction(spark, changes_dir)
     if done is not None and done >= batch_id:
         return
-    parts = _log_since(spark, changes_dir, done, batch_id)
-    if done is not None:
-        parts = parts.unionByName(spark.read.parquet(f"{changes_dir}/_compacted/upto={done:012d}"))
-    _winners(parts).write.mode("overwrite").parquet(f"{changes_dir}/_compacted/upto={batch_id:012d}")
-    storage.write_text_file(spark, f"{changes_dir}/_compacted_upto", str(batch_id))
+    parts = _read_batches(spark, changes_dir, WINNER_SCHEMA, done, batch_id).drop("batch")
+    if folder is not None:
+        parts = parts.unionByName(spark.read.schema(WINNER_SCHEMA).parquet(folder))
+    target = f"{changes_dir}/_compacted/upto={batch_id:012d}.{uuid.uuid4().hex[:12]}"
+    _winners(parts).write.mode("errorifexists").parquet(target)
+    storage.write_text_file(spark, f"{changes_dir}/_compacted.json", json.dumps({"upto": batch_id, "folder": target}))
 
 
 def read_current_customers(spark: SparkSession, start: DataFrame, changes_dir: str) -> DataFrame:
     """The current customer table: start state with the compacted log and later batches merged in."""
-    done = _compacted_upto(spark, changes_dir)
-    changes = _log_since(spark, changes_dir, done)
-    if done is not None:
-        changes = changes.unionByName(spark.read.parquet(f"{changes_dir}/_compacted/upto={done:012d}"))
+    done, folder = _compaction(spark, changes_dir)
+    changes = _read_batches(spark, changes_dir, WINNER_SCHEMA, done).drop("batch")
+    if folder is not None:
+        changes = changes.unionByName(spark.read.schema(WINNER_SCHEMA).parquet(folder))
     return apply_changes(start, changes, "CustomerId", CDC_VALUES)
