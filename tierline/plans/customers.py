@@ -127,7 +127,11 @@ class LayerTargets:
 
 @dataclass
 class CustomerLoad:
-    """What a customer load produced: the report, layer snapshots and reconciliation."""
+    """What a customer load produced: the report, layer snapshots and reconciliation.
+
+    ``gold`` is the last layer the load built, read back: gold through its
+    registered name, or bronze/silver when ``upto`` stopped the load earlier.
+    """
 
     report: DataFrame | None
     bronze_snapshot: str
