@@ -120,3 +120,27 @@ def test_sequence_within_key_matches_plain_window(spark):
         cols = ["k", "o", "v", "__next", "__number", "__more"]
         assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
             sorted(map(tuple, want.select(*cols).collect()), key=repr)
+
+
+def test_refresh_touches_only_changed_keys(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from tierline.plans.changes import (
+        build_curated_customers,
+        customer_start_state,
+        feed_once,
+        refresh_curated_customers,
+    )
+
+    start = customer_start_state(spark, sf0001)
+    first = build_curated_customers(spark, start, scratch, "2024-01-01 00:00:00")
+    cdc = spark.read.parquet(f"{sf0001}/customer_cdc.parquet")
+    refreshed = refresh_curated_customers(spark, first, cdc, scratch, "2024-07-03 12:00:00")
+    gold = spark.read.parquet(refreshed.gold)
+    touched = {r.CustomerId for r in feed_once(cdc).select("CustomerId").distinct().collect()}
+    stamps = {r.CustomerId: str(r.processed_timestamp) for r in gold.collect()}
+    assert stamps and all(("2024-07-03" in v) == (k in touched) for k, v in stamps.items())
+    deleted = {r.CustomerId for r in feed_once(cdc).groupBy("CustomerId")
+               .agg(F.max(F.struct("ChangeSeq", "Operation")).alias("last"))
+               .where(F.col("last.Operation") == "D").collect()}
+    assert not deleted & set(stamps)
