@@ -139,3 +139,15 @@ def test_bucketed_layers_join_without_shuffle(spark, sf0001, scratch):
         assert "Exchange" not in per_order._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_order_headers_load_reconciles_each_layer(spark, sf0001, scratch):
+    from tierline.plans.customers import LayerTargets as Targets
+    from tierline.plans.layers_jobs import run_order_headers_load
+
+    heads = spark.read.parquet(f"{sf0001}/order_headers.parquet")
+    targets = Targets.under(scratch, "order_headers", "oh_")
+    gold = run_order_headers_load(spark, heads, targets, RUN)
+    assert gold.count() == heads.select("SalesOrderId").distinct().count()
+    recon = spark.read.parquet(f"{targets.report_location}/*/reconciliation")
+    assert sorted((r.layer, r.ok) for r in recon.collect()) == [("bronze", True), ("gold", True), ("silver", True)]

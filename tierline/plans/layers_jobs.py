@@ -15,6 +15,7 @@ from tierline.operators.relational import current_orders, month_text
 from tierline.plans.customers import (
     LayerTargets,
     read_customer_extract,
+    reconcile_layer,
     run_customer_load,
     run_id_of,
     stamp_bronze,
@@ -99,18 +100,38 @@ def build_order_silver(bronze: DataFrame, run_time: str) -> DataFrame:
 
 def run_order_headers_load(spark: SparkSession, headers: DataFrame, targets: LayerTargets, run_time: str,
                            source_label: str = "crm") -> DataFrame:
-    """Bronze, silver and gold order header layers, each read back from storage; returns gold."""
+    """Bronze, silver and gold order header layers, each read back from storage; returns gold.
+
+    After each layer write its stored row count is reconciled with what the
+    source implies (all rows for bronze, distinct SalesOrderId for silver and
+    gold) and the row is kept under the report location of the run.
+    """
     rid = run_id_of(run_time)
+    counts = headers.agg(F.count(F.lit(1)).alias("rows"),
+                         F.count_distinct("SalesOrderId").alias("orders")).first()
+    expected = {"bronze": int(counts["rows"]), "silver": int(counts["orders"]), "gold": int(counts["orders"])}
+    report_root = (f"{targets.report_location}/run={rid}.{uuid.uuid4().hex[:12]}"
+                   if targets.report_location else None)
+
+    def reconcile(layer: str, stored: DataFrame) -> None:
+        if report_root:
+            write_layer(reconcile_layer(stored, layer, expected[layer]).coalesce(1),
+                        f"{report_root}/reconciliation/layer={layer}", mode="errorifexists")
+
     bronze_w = publish_layer(spark, stamp_bronze(headers, run_time, source_label), targets.bronze_location,
                              targets.bronze_table, rid)
     bronze = read_layer(spark, bronze_w.snapshot)
+    reconcile("bronze", bronze)
     silver_w = publish_layer(spark, build_order_silver(bronze, run_time), targets.silver_location,
                              targets.silver_table, rid)
     silver = read_layer(spark, silver_w.snapshot)
+    reconcile("silver", silver)
     gold = silver.select(*headers.columns, "ingestion_date", "processed_timestamp", "source_system",
                          F.lit("Active").alias("record_status"))
     gold_w = publish_layer(spark, gold, targets.gold_location, targets.gold_table, rid)
-    return read_layer(spark, gold_w.snapshot)
+    stored_gold = read_layer(spark, gold_w.snapshot)
+    reconcile("gold", stored_gold)
+    return stored_gold
 
 
 def order_headers_layered_load(spark: SparkSession, source_dir: str) -> DataFrame:
