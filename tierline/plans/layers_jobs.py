@@ -42,8 +42,7 @@ def write_lines_by_month(lines: DataFrame, location: str, only_listed_months: bo
     ``lines`` and leaves every other month's folder as it was.
     """
     by_month = lines.withColumn("modified_month", month_text(F.col("ModifiedDate")))
-    write_layer(by_month.repartition("modified_month"), location, partition_by=["modified_month"],
-                replace_partitions_only=only_listed_months)
+    write_layer(by_month, location, partition_by=["modified_month"], replace_partitions_only=only_listed_months)
 
 
 def read_month(spark: SparkSession, location: str, month: str) -> DataFrame:

@@ -26,10 +26,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.sources import storage
+from tierline.sources.extract import quote
 
 DEFAULT_FORMAT = "parquet"
+# Upper bound on rows per file in partitioned layers, so files stay a manageable size.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -52,9 +56,14 @@ def write_layer(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, mode: s
     A changed schema simply replaces the old one (Delta needs
     ``overwriteSchema``, which is set for it).
     """
+    if partition_by:
+        # Range-partition on the partition columns plus a row hash: each task writes few partition
+        # folders, and a partition value holding much of the data is still split over many tasks.
+        row_hash = F.xxhash64(*[F.col(quote(c)) for c in df.columns])
+        df = df.repartitionByRange(*[F.col(quote(c)) for c in partition_by], row_hash)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
     if replace_partitions_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if fmt == "delta" and mode == "overwrite":
