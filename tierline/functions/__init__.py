@@ -2,6 +2,7 @@
 
 from tierline.functions.text import (
     WHITESPACE,
+    blank_to_null,
     digits_only,
     normalize_code,
     space_trim,
@@ -13,6 +14,7 @@ from tierline.functions.money import line_amount
 
 __all__ = [
     "WHITESPACE",
+    "blank_to_null",
     "digits_only",
     "normalize_code",
     "space_trim",

@@ -19,7 +19,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.audit import ingestion_date_text, resolve_run_time, run_timestamp
@@ -56,7 +56,7 @@ def stamp_bronze(extract: DataFrame, run_time: str, source_label: str = DEFAULT_
     })
 
 
-def full_name(parts: list[str], skip_blank: bool = False):
+def full_name(parts: list[str], skip_blank: bool = False) -> Column:
     """Join name parts with single spaces, a null part counting as empty.
 
     The result is never null; a missing middle name leaves two spaces. With
