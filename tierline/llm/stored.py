@@ -1,0 +1,29 @@
+"""Intermediate tables of the corpus operators, written to the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tierline.sources.workspace import new_run_folder
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write the rows as Parquet under the session's shared work folder and read them back.
+
+    This cuts the lineage: a lost executor recomputes nothing before this point,
+    and every later use reads the same rows.
+    """
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A table of the source folder."""
+    return spark.read.parquet(f"{source_dir}/{table}.parquet")
+
+
+def with_row_ids(df: DataFrame, label: str, name: str = "__row") -> DataFrame:
+    """Store the rows with a unique id each; rows that repeat get ids of their own."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), label)
