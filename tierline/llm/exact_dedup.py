@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.stored import read_table, stored
-from tierline.sources.workspace import new_run_folder
+from tierline.llm.tables import read_table
+from tierline.sources.workspace import new_run_folder, stored
 
 BUCKET_ENTRIES = 1_000_000
 SPLIT_BITS = 4  # how far below an even spread the first histogram looks for overfull buckets

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.row_numbers import numbered
-from tierline.llm.stored import read_table, stored
+from tierline.llm.tables import read_table
+from tierline.sources.workspace import stored
 
 MOST_COPIES = 3  # of one document; also the most a source's target may exceed its size
 WORD = r"[^\x20\x09-\x0D]+"

@@ -12,7 +12,7 @@
 Members of a band are never paired with each other outright. In each round some members
 are pivots, and the others are compared with those. A pivot is then done. Members that are
 already in one component need no comparison, so a group of near copies is settled with one
-pivot, and only members that stay apart go on, with twice the pivots each round.
+pivot, and only members that stay apart go on, with more pivots each round.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.stored import read_table, stored
+from tierline.llm.tables import read_table
 from tierline.operators.graph import connected_components
+from tierline.sources.workspace import stored
 
 BANDS, ROWS = 32, 5  # a pair at similarity 0.8 shares no band with a chance of 3 in a million
 SHINGLE_WORDS = 5
 PERCENT = 80
-# Sketches of truly similar sets agree in fewer bins than this with a chance of about one in 10**12.
-LEAST_AGREEMENT = 0.5
+# Sketches of truly similar sets agree in fewer bins than this with a chance of about one in 10**9.
+LEAST_AGREEMENT = 0.6
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -102,10 +103,6 @@ def _sketched(texts: pa.Array, size: int) -> pa.Array:
         ["n_shingles", "name", "sketch"])
 
 
-def _udf(function: Callable, kind: str) -> Callable:
-    return F.arrow_udf(function, kind)
-
-
 def _band_keys(sketches: pa.Array) -> pa.Array:
     """The bands of each sketch, as one 64-bit key each that also holds the band's number."""
     rows = np.frombuffer(b"".join(sketches.to_pylist()), np.uint32).reshape(-1, BANDS, ROWS).astype(np.uint64)
@@ -122,7 +119,7 @@ def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(1) if len(a) else np.zeros(0))
 
 
-def _confirm(size: int, percent: int) -> Callable:
+def _similar(size: int, percent: int) -> Callable:
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out, last, kept = [], None, None
         for a, b in zip(left, right, strict=True):
@@ -133,7 +130,7 @@ def _confirm(size: int, percent: int) -> Callable:
             out.append(both > 0 and 100 * both >= percent * (len(own) + len(kept) - both))
         return pa.array(out, pa.bool_())
 
-    return _udf(similar, "boolean")
+    return F.arrow_udf(similar, "boolean")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -142,71 +139,70 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Two documents are linked when their shingle sets share ``percent`` of their union;
     component_id is the smallest id that links lead to, and that document is kept.
-    Null and empty texts link with nothing, so each is its own component. Rows that
-    repeat an id stand for one document. A null id never names a component of others;
-    documents without an id among themselves have a null component and are kept. An
-    empty table gives no rows.
+    Null and empty texts link with nothing, so each is its own component. A null id
+    never names a component: a text found under null ids only has a null component and
+    its rows are kept. An empty table gives no rows.
     """
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    marks = stored(source.select("doc_id", _udf(lambda t: _sketched(t, shingle_words),
-                                                "struct<n_shingles long, name binary, sketch binary>")("text").alias("m"))
-                   .select("doc_id", "m.*"), "shingle-marks")
-    sets = stored(marks.where("name IS NOT NULL AND doc_id IS NOT NULL").groupBy("name")
-                  .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "shingle-sets")
-    links = _links(source, sets, shingle_words, percent)
-    groups = connected_components(sets.select("id").distinct(), links, "id")
+    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                         F.xxhash64(F.col(text)).alias("text_hash"))
+    sketched = F.arrow_udf(lambda texts: _sketched(texts, shingle_words), "struct<n_shingles long, name binary, sketch binary>")
+    marks = stored(source.select("doc_id", "text_hash", sketched("text").alias("m")).select("doc_id", "text_hash", "m.*"), "shingle-marks")
+    sets = stored(marks.where("name IS NOT NULL").groupBy("name").agg(
+        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("first"),
+        F.first("sketch").alias("sketch")), "shingle-sets")
+    groups = connected_components(sets.select("name"), _links(source, sets, shingle_words, percent), "name")
+    lowest = groups.join(sets.select("name", "doc_id"), "name").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     # Stored, so that the join shuffles both sides and a hot set can be split.
-    named = stored(sets.select("name", "id").join(groups, "id").select("name", "component"), "shingle-groups")
-    joined = marks.select("doc_id", "n_shingles", "name").join(named, "name", "left")
-    component = F.coalesce("component", "doc_id")
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"),
-                         component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    named = stored(groups.join(lowest, "component").select("name", "component_id"), "shingle-groups")
+    component = F.coalesce("component_id", "doc_id")
+    return marks.select("doc_id", "n_shingles", "name").join(named, "name", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def _links(source: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between representatives that connect every component."""
-    spark = source.sparkSession
-    keys = sets.select("id", F.explode(_udf(_band_keys, "array<long>")("sketch")).alias("band"))
+    """Confirmed links (a, b) between the names of sets, enough to connect every component."""
+    band_keys = F.arrow_udf(_band_keys, "array<long>")
+    keys = sets.select("name", F.explode(band_keys("sketch")).alias("band"))
     shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     live = stored(keys.join(shared, "band"), "bands")
-    sketches = sets.select("id", "sketch")
-    links, pivots = None, 1
-    agreement = _udf(_agreement, "double")
+    # The only pass that moves texts: those of sets that share a band, one text for each set.
+    wanted = sets.join(live.select("name").distinct(), "name").select("name", "sketch", "first.*")
+    same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
+    members = stored(source.alias("d").join(wanted.alias("w"), same_row).groupBy("name").agg(
+        F.first("sketch").alias("sketch"), F.first("text").alias("text")), "band-members")
+
+    chosen = live.groupBy("band").agg(F.min("name").alias("pivot"))
+    candidates = live.join(chosen, "band").where("name != pivot")
+    links, pivots = _confirmed(members, candidates, size, percent), 4
     while True:
-        # Pivots are the members with the least hash. The threshold spreads as the rounds go on.
-        if links is None:
-            chosen = live.groupBy("band").agg(F.min("id").alias("pivot"))
-            candidates = live.join(chosen, "band").where("id != pivot")
-        else:
-            grouped = connected_components(live.select("id").distinct(), links, "id")
-            live = live.join(stored(grouped, "components"), "id")
-            apart = live.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            live = stored(live.join(apart.select("band"), "band"), "bands")
-            if live.isEmpty():
-                return links
-            # Members of small components go first: what stays apart from a large group is soon done.
-            weight = live.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"), F.min_by("id", F.xxhash64("id")).alias("first"))
-            rank = F.row_number().over(Window.partitionBy("band").orderBy("size", "component"))
-            chosen = weight.withColumn("rank", rank).where(F.col("rank") <= pivots).select(
-                "band", F.col("first").alias("pivot"), F.col("component").alias("own"))
-            candidates = live.join(chosen, "band").where("component != own")
-            live = live.join(chosen.select("band", F.col("pivot").alias("id")), ["band", "id"], "left_anti").select("id", "band")
-            pivots *= 2
-        pairs = (candidates.select("id", "pivot").distinct()
-                 .join(sketches, "id").join(sketches.toDF("pivot", "other"), "pivot")
-                 .where(agreement("sketch", "other") >= LEAST_AGREEMENT).select("id", "pivot"))
-        found = _confirmed(source, stored(pairs, "candidates"), size, percent)
-        if links is None:
-            live = live.join(chosen.select("band", F.col("pivot").alias("id")), ["band", "id"], "left_anti")
-        links = found if links is None else stored(links.unionByName(found), "links")
-
-
-def _confirmed(source: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    texts = source.groupBy("doc_id").agg(F.first("text", ignorenulls=True).alias("text"))
-    members = pairs.join(texts.toDF("id", "member_text"), "id").join(texts.toDF("pivot", "pivot_text"), "pivot")
-    similar = _confirm(size, percent)("member_text", "pivot_text")
-    return stored(members.where(similar).select(F.col("id").alias("a"), F.col("pivot").alias("b")), "links")
+        done = chosen.select("band", F.col("pivot").alias("name"))
+        live = live.select("band", "name").join(done, ["band", "name"], "left_anti")
+        live = live.join(connected_components(members.select("name"), links, "name"), "name")
+        apart = live.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        live = stored(live.join(apart.select("band"), "band"), "bands")
+        if live.isEmpty():
+            return links
+        # Small components go first: what stays apart from a large group is soon done.
+        parts = live.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("pivot"))
+        rank = F.row_number().over(Window.partitionBy("band").orderBy("n", "component"))
+        chosen = stored(parts.withColumn("rank", rank).where(F.col("rank") <= pivots)
+                        .select("band", "pivot", F.col("component").alias("own")), "pivots")
+        candidates = live.join(chosen, "band").where("component != own")
+        links = stored(links.unionByName(_confirmed(members, candidates, size, percent)), "links")
+        pivots *= 8
+
+
+def _confirmed(members: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those pairs (name, pivot) whose sketches and then full shingle sets are similar enough."""
+    agreement = F.arrow_udf(_agreement, "double")
+    sketches = members.select("name", "sketch")
+    near = stored(candidates.select("name", "pivot").distinct()
+                  .join(sketches, "name").join(sketches.toDF("pivot", "other"), "pivot")
+                  .where(agreement("sketch", "other") >= LEAST_AGREEMENT).select("name", "pivot"), "candidates")
+    texts = members.select("name", "text")
+    similar = _similar(size, percent)("text", "pivot_text")
+    return stored(near.join(texts, "name").join(texts.toDF("pivot", "pivot_text"), "pivot").where(similar)
+                  .select(F.col("name").alias("a"), F.col("pivot").alias("b")), "links")
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from pathlib import Path
 
@@ -14,6 +15,11 @@ PUNCTUATION = ".,;:!?#$%&*|"
 _SPACE_RUNS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 
+def default_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def read_model(path: str) -> bytes:
     """The bytes of a model file, small enough to travel with the tasks."""
     return Path(path).read_bytes()

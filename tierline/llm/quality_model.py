@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.labelled import SAMPLE_DOCUMENTS, held_out, training_sample
-from tierline.llm.stored import read_table
+from tierline.llm.tables import read_table
 
 SLOTS = 1 << 20  # n-grams are hashed into so many features
 ORDERS = (1, 2, 3, 4)

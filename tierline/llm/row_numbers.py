@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.stored import stored
+from tierline.sources.workspace import stored
 
 
 def numbered(df: DataFrame, order: list[str | Column], number: str = "row_number") -> DataFrame:

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.pieces import CACHE_ENTRIES, LONGEST_KNOWN, SPACE, PieceVocabulary, read_model
-from tierline.llm.stored import read_table
+from tierline.llm.pieces import CACHE_ENTRIES, LONGEST_KNOWN, SPACE, PieceVocabulary, default_model, read_model
+from tierline.llm.tables import read_table
 
 PAIRS_PER_PIECE = 10_000  # remembered pair tests of one piece before they are emptied
 
@@ -161,12 +161,13 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text", ids:
     return docs.withColumn(ids, encode_text(docs[text], read_model(model_path)))
 
 
-def token_digests(spark: SparkSession, source_dir: str, model_path: str) -> DataFrame:
+def token_digests(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded text.
 
     Two stores that were tokenized apart can be compared by these digests without
     moving their token ids.
     """
+    model_path = model_path or default_model()
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     encoded = encode_documents(docs, model_path).select("doc_id", "ids")
     decoded = encoded.withColumn("decoded", decode_ids(F.col("ids"), read_model(model_path)))

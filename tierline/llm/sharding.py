@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.row_numbers import numbered
-from tierline.llm.stored import read_table
+from tierline.llm.tables import read_table
 
 ROUNDS = 4
 MAX_WALK = 200  # a step stays outside with a chance under 3/4, so this many never all do

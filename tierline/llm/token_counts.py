@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.pieces import CACHE_ENTRIES, LONGEST_KNOWN, PieceVocabulary, read_model
-from tierline.llm.stored import read_table
+from tierline.llm.pieces import CACHE_ENTRIES, LONGEST_KNOWN, PieceVocabulary, default_model, read_model
+from tierline.llm.tables import read_table
 
 UNKNOWN_PENALTY = 10.0  # how far below the lowest piece an uncovered character scores
 
@@ -84,7 +84,8 @@ def count_tokens(text: Column, model: bytes) -> Column:
     return count(text)
 
 
-def document_token_counts(spark: SparkSession, source_dir: str, model_path: str) -> DataFrame:
+def document_token_counts(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """The number of tokens of every document, to size a training run before tokenizing."""
+    model_path = model_path or default_model()
     docs = read_table(spark, source_dir, "documents")
     return docs.select("doc_id", count_tokens(docs["text"], read_model(model_path)).alias("n_tokens"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.labelled import SAMPLE_DOCUMENTS, held_out, training_sample
-from tierline.llm.stored import read_table
+from tierline.llm.tables import read_table
 
 REJECT_FROM = 0.5  # score from which a document counts as toxic
 SYMBOLS = 64  # of the language model: 0 is no letter, then a-z, then the accented Latin-1 letters, then all others
