@@ -3,7 +3,7 @@
 The alternating large-star / small-star algorithm (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014) converges in O(log^2 n)
 rounds. Each round is a few grouped aggregates and joins on the node id, and
-the edge list is checkpointed every round so that lineage stays short and a
+the edge list is written to the shared work folder every round, so that lineage stays short and a
 lost executor recomputes at most one round.
 
 Grouped items are linked as a star to their smallest member, never as all
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.sources.workspace import scratch_root
+from tierline.sources.workspace import stored
 
 
 def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -53,13 +53,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", m
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b``.
     Nodes without edges are their own component.
     """
-    scratch_root(edges.sparkSession)
     e = (edges.where(F.col("a") != F.col("b"))
          .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    e = e.checkpoint()
+    e = stored(e, "graph-edges")
     previous = None
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = stored(_small_star(_large_star(e)), "graph-edges")
         signature = e.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")).collect()[0]
         current = (signature["n"], signature["h"])
         if current == previous:
