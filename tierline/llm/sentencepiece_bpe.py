@@ -138,7 +138,8 @@ def encode_text(text: Column, model: bytes) -> Column:
         values = pa.Array.from_buffers(pa.int32(), at, [None, pa.py_buffer(b"".join(parts))])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
-    return encode(text)
+    # Not marked as repeatable, so that the ids are made once however many columns use them.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, model: bytes) -> Column:
