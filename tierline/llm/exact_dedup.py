@@ -77,10 +77,13 @@ def build_index(docs: DataFrame, doc_id: str, text: str, bucket_entries: int = B
     sizes = {r["slot"]: r["n"] for r in chains.groupBy(_leading(F.col("key"), depth).alias("slot"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     depth, slots = grow_directory(sizes, depth, bucket_entries)
-    directory = spark.createDataFrame(sorted(slots.items()), "slot long, bucket long")
+    if depth:
+        directory = spark.createDataFrame(sorted(slots.items()), "slot long, bucket long")
+        chains = chains.withColumn("slot", _leading(F.col("key"), depth)).join(F.broadcast(directory), "slot").drop("slot")
+    else:
+        chains = chains.withColumn("bucket", F.lit(0).cast("long"))
     path = new_run_folder(spark, "text-index")
-    (chains.withColumn("slot", _leading(F.col("key"), depth)).join(F.broadcast(directory), "slot").drop("slot")
-     .repartition("bucket").sortWithinPartitions("bucket", "key").write.partitionBy("bucket").parquet(path))
+    chains.repartition("bucket").sortWithinPartitions("bucket", "key").write.partitionBy("bucket").parquet(path)
     return spark.read.schema("key long, text_sha256 string, keep_id long, group_size long, bucket long").parquet(path)
 
 

@@ -50,7 +50,7 @@ _words: dict[bytes, int] = {}  # word hashes known to this Python worker
 
 
 def _word_hash(word: bytes) -> int:
-    if len(_words) >= 500_000:
+    if len(_words) >= 300_000:
         _words.clear()
     value = _words[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
     return value
@@ -90,33 +90,30 @@ def sketch(items: np.ndarray, bins: int) -> np.ndarray:
     return out
 
 
-def _sketched(texts: pa.Array, size: int) -> pa.Array:
-    """For each text: the number of shingles, a 128-bit name of the set, and the sketch in 32-bit values."""
-    counts, names, sketches = [], [], []
+_MARKS = "struct<n_shingles long, name binary, sketch array<int>, bands array<long>>"
+
+
+def _bands(bins: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of a sketch, which also tells the band's number."""
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for row in bins.reshape(BANDS, ROWS).T:
+        keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
+    return keys.view(np.int64)
+
+
+def _marked(texts: pa.Array, size: int) -> pa.Array:
+    """For each text: the number of shingles, a 128-bit name of their set, its sketch and bands."""
+    counts, names, sketches, bands = [], [], [], []
     for value in texts:
         items = shingles(value.as_py() or "", size)
+        bins = _mix(sketch(items, BANDS * ROWS)) if len(items) else None
         counts.append(len(items))
         names.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest() if len(items) else None)
-        sketches.append(_mix(sketch(items, BANDS * ROWS)).astype(np.uint32).tobytes() if len(items) else None)
+        sketches.append(None if bins is None else bins.astype(np.uint32).view(np.int32))
+        bands.append(None if bins is None else _bands(bins))
     return pa.StructArray.from_arrays(
-        [pa.array(counts, pa.int64()), pa.array(names, pa.binary()), pa.array(sketches, pa.binary())],
-        ["n_shingles", "name", "sketch"])
-
-
-def _band_keys(sketches: pa.Array) -> pa.Array:
-    """The bands of each sketch, as one 64-bit key each that also holds the band's number."""
-    rows = np.frombuffer(b"".join(sketches.to_pylist()), np.uint32).reshape(-1, BANDS, ROWS).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
-    for i in range(ROWS):
-        keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * BANDS
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))
-
-
-def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The share of equal bins of two sketches."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(len(x), -1) for x in (left, right))
-    return pa.array((a == b).mean(1) if len(a) else np.zeros(0))
+        [pa.array(counts, pa.int64()), pa.array(names, pa.binary()), pa.array(sketches, pa.list_(pa.int32())),
+         pa.array(bands, pa.list_(pa.int64()))], ["n_shingles", "name", "sketch", "bands"])
 
 
 def _similar(size: int, percent: int) -> Callable:
@@ -145,45 +142,47 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                          F.xxhash64(F.col(text)).alias("text_hash"))
-    sketched = F.arrow_udf(lambda texts: _sketched(texts, shingle_words), "struct<n_shingles long, name binary, sketch binary>")
-    marks = stored(source.select("doc_id", "text_hash", sketched("text").alias("m")).select("doc_id", "text_hash", "m.*"), "shingle-marks")
+    marked = F.arrow_udf(lambda texts: _marked(texts, shingle_words), _MARKS)
+    marks = stored(source.select("doc_id", "text_hash", marked("text").alias("m"))
+                   .select("doc_id", "text_hash", "m.*"), "shingle-marks")
     sets = stored(marks.where("name IS NOT NULL").groupBy("name").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("first"),
-        F.first("sketch").alias("sketch")), "shingle-sets")
-    groups = connected_components(sets.select("name"), _links(source, sets, shingle_words, percent), "name")
-    lowest = groups.join(sets.select("name", "doc_id"), "name").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("doc_id"),
+        F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
+        .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
+    groups = connected_components(sets.select("id"), _links(source, sets, shingle_words, percent), "id")
+    members = stored(sets.select("id", "name", "doc_id").join(groups, "id"), "set-groups")
+    lowest = stored(members.groupBy("component").agg(F.min("doc_id").alias("component_id")), "group-names")
     # Stored, so that the join shuffles both sides and a hot set can be split.
-    named = stored(groups.join(lowest, "component").select("name", "component_id"), "shingle-groups")
+    named = stored(members.join(lowest, "component").select("name", "component_id"), "named-sets")
     component = F.coalesce("component_id", "doc_id")
     return marks.select("doc_id", "n_shingles", "name").join(named, "name", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def _links(source: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between the names of sets, enough to connect every component."""
-    band_keys = F.arrow_udf(_band_keys, "array<long>")
-    keys = sets.select("name", F.explode(band_keys("sketch")).alias("band"))
+    """Confirmed links (a, b) between the ids of sets, enough to connect every component."""
+    keys = sets.select("id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     live = stored(keys.join(shared, "band"), "bands")
     # The only pass that moves texts: those of sets that share a band, one text for each set.
-    wanted = sets.join(live.select("name").distinct(), "name").select("name", "sketch", "first.*")
+    wanted = sets.join(live.select("id").distinct(), "id").select("id", "sketch", "first.*")
     same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
-    members = stored(source.alias("d").join(wanted.alias("w"), same_row).groupBy("name").agg(
-        F.first("sketch").alias("sketch"), F.first("text").alias("text")), "band-members")
+    members = stored(source.alias("d").join(wanted.alias("w"), same_row).select("id", "sketch", "text")
+                     .dropDuplicates(["id"]), "band-members")
 
-    chosen = live.groupBy("band").agg(F.min("name").alias("pivot"))
-    candidates = live.join(chosen, "band").where("name != pivot")
+    chosen = live.groupBy("band").agg(F.min("id").alias("pivot"))
+    candidates = live.join(chosen, "band").where("id != pivot")
     links, pivots = _confirmed(members, candidates, size, percent), 4
     while True:
-        done = chosen.select("band", F.col("pivot").alias("name"))
-        live = live.select("band", "name").join(done, ["band", "name"], "left_anti")
-        live = live.join(connected_components(members.select("name"), links, "name"), "name")
+        done = chosen.select("band", F.col("pivot").alias("id"))
+        live = live.select("band", "id").join(done, ["band", "id"], "left_anti")
+        live = live.join(connected_components(members.select("id"), links, "id"), "id")
         apart = live.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         live = stored(live.join(apart.select("band"), "band"), "bands")
         if live.isEmpty():
             return links
         # Small components go first: what stays apart from a large group is soon done.
-        parts = live.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("pivot"))
+        parts = live.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("pivot"))
         rank = F.row_number().over(Window.partitionBy("band").orderBy("n", "component"))
         chosen = stored(parts.withColumn("rank", rank).where(F.col("rank") <= pivots)
                         .select("band", "pivot", F.col("component").alias("own")), "pivots")
@@ -193,16 +192,16 @@ def _links(source: DataFrame, sets: DataFrame, size: int, percent: int) -> DataF
 
 
 def _confirmed(members: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those pairs (name, pivot) whose sketches and then full shingle sets are similar enough."""
-    agreement = F.arrow_udf(_agreement, "double")
-    sketches = members.select("name", "sketch")
-    near = stored(candidates.select("name", "pivot").distinct()
-                  .join(sketches, "name").join(sketches.toDF("pivot", "other"), "pivot")
-                  .where(agreement("sketch", "other") >= LEAST_AGREEMENT).select("name", "pivot"), "candidates")
-    texts = members.select("name", "text")
+    """Those pairs (id, pivot) whose sketches and then full shingle sets are similar enough."""
+    equal = F.size(F.filter(F.zip_with("sketch", "other", lambda x, y: x == y), lambda same: same))
+    sketches = members.select("id", "sketch")
+    near = stored(candidates.select("id", "pivot").distinct()
+                  .join(sketches, "id").join(sketches.toDF("pivot", "other"), "pivot")
+                  .where(equal >= LEAST_AGREEMENT * BANDS * ROWS).select("id", "pivot"), "candidates")
+    texts = members.select("id", "text")
     similar = _similar(size, percent)("text", "pivot_text")
-    return stored(near.join(texts, "name").join(texts.toDF("pivot", "pivot_text"), "pivot").where(similar)
-                  .select(F.col("name").alias("a"), F.col("pivot").alias("b")), "links")
+    return stored(near.join(texts, "id").join(texts.toDF("pivot", "pivot_text"), "pivot").where(similar)
+                  .select(F.col("id").alias("a"), F.col("pivot").alias("b")), "links")
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

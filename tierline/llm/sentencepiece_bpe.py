@@ -15,7 +15,9 @@ import hashlib
 import heapq
 from array import array
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,8 +132,8 @@ def encode_text(text: Column, model: bytes) -> Column:
         encoder = _encoder(model)
         end = array("i", [encoder.processor.eos_id()]).tobytes()
         offsets, parts, at = array("i", [0]), [], 0
-        for value in texts:
-            ids = encoder.encode(value.as_py() or "")
+        for value in texts.to_pylist():
+            ids = encoder.encode(value or "")
             parts += (ids, end)
             at += len(ids) // 4 + 1
             offsets.append(at)
@@ -147,8 +149,9 @@ def decode_ids(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        processor = _encoder(model).processor
-        return pa.array([processor.decode(x.as_py() or []) for x in lists], pa.string())
+        processor, flat = _encoder(model).processor, lists.flatten().to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        return pa.array([processor.decode(ids.tolist()) for ids in np.split(flat, ends[:-1])][: len(lists)], pa.string())
 
     return decode(ids)
 
