@@ -26,6 +26,7 @@ def spark():
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
          .config("spark.sql.session.timeZone", "UTC")
+         .config("tierline.runTime", "2024-07-03 12:00:00")
          .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-warehouse-", dir="/tmp"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")

@@ -144,3 +144,24 @@ def test_refresh_touches_only_changed_keys(spark, sf0001, scratch):
                .agg(F.max(F.struct("ChangeSeq", "Operation")).alias("last"))
                .where(F.col("last.Operation") == "D").collect()}
     assert not deleted & set(stamps)
+
+
+def test_late_changes_count_and_deleted_keys_stay_deleted(spark, scratch):
+    from tierline.plans.changes import CUSTOMER_VALUES, init_target, merge_into_target
+
+    # Made-up customers and changes.
+    values = ", ".join(f"{c} {'timestamp_ntz' if c == 'ModifiedDate' else 'string'}" for c in CUSTOMER_VALUES)
+    start = spark.createDataFrame([(k, *["old"] * 7, None, None) for k in (1, 2, 3)],
+                                  f"CustomerId long, {values}, last_change_seq long")
+
+    def delivered(*changes):
+        return spark.createDataFrame([(seq, op, k, *[v] * 7, None) for seq, op, k, v in changes],
+                                     f"ChangeSeq long, Operation string, CustomerId long, {values}")
+
+    target = f"{scratch}/merge-target"
+    init_target(spark, start, target, None)
+    merge_into_target(spark, target, None, delivered((20, "U", 1, "new"), (30, "D", 3, None)), "a")
+    late = merge_into_target(spark, target, None, delivered((19, "U", 2, "late"), (18, "U", 1, "older"), (25, "U", 3, "gone")), "a")
+    assert {r.CustomerId: r.LastName for r in late.collect()} == {1: "new", 2: "late"}
+    back = merge_into_target(spark, target, None, delivered((31, "I", 3, "back")), "a")
+    assert {r.CustomerId: r.LastName for r in back.collect()} == {1: "new", 2: "late", 3: "back"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tierline.plans.customers import LayerTargets, build_silver, run_customer_load, run_id_of, stamp_bronze
@@ -15,6 +17,7 @@ from tierline.sources.layers import (
     complete_snapshot,
     layer_is_complete,
     publish_layer,
+    read_layer,
     read_table_by_name,
     register_external_table,
     snapshot_location,
@@ -72,12 +75,25 @@ def test_restart_after_partial_silver(spark, sf0001, scratch):
     assert read_table_by_name(spark, targets.silver_table).count() == clean.gold.count()
 
 
-def test_publish_reuses_complete_snapshot(spark, scratch):
+def test_a_repeated_run_time_writes_the_new_rows(spark, scratch):
     df = spark.createDataFrame([(1,)], "x INT")
-    a = publish_layer(spark, df, f"{scratch}/p", "pub_ns.p", "r1")
-    b = publish_layer(spark, df.union(df), f"{scratch}/p", "pub_ns.p", "r1")
-    assert not a.reused and b.reused
-    assert read_table_by_name(spark, "pub_ns.p").count() == 1
+    publish_layer(spark, df, f"{scratch}/p", "pub_ns.p", "r1")
+    publish_layer(spark, df.union(df), f"{scratch}/p", "pub_ns.p", "r1")
+    assert read_table_by_name(spark, "pub_ns.p").count() == 2
+    assert read_layer(spark, f"{scratch}/p").count() == 2
+
+
+def test_an_emptied_state_file_is_an_error(spark, sf0001, scratch):
+    import pytest
+
+    src = spark.read.parquet(f"{sf0001}/crm_customers.parquet")
+    incremental_customer_extract(spark, src, f"{scratch}/inc", RUN)
+    with open(f"{scratch}/inc/_watermark.json", "w"):
+        pass
+    checksum = Path(f"{scratch}/inc/._watermark.json.crc")
+    checksum.unlink(missing_ok=True)
+    with pytest.raises(ValueError, match="empty"):
+        read_incremental_bronze(spark, f"{scratch}/inc")
 
 
 def test_watermark_extract_runs(spark, sf0001, scratch):
@@ -127,8 +143,7 @@ def test_bucketed_layers_join_without_shuffle(spark, sf0001, scratch):
     lines = spark.read.parquet(f"{sf0001}/order_lines.parquet").select("SalesOrderId", "OrderQty")
     publish_bucketed_layer(spark, heads, f"{scratch}/h", "bk_ns.heads", "r1", 8, ["SalesOrderId"])
     publish_bucketed_layer(spark, lines, f"{scratch}/l", "bk_ns.lines", "r1", 8, ["SalesOrderId"])
-    again = publish_bucketed_layer(spark, lines, f"{scratch}/l", "bk_ns.lines", "r1", 8, ["SalesOrderId"])
-    assert again.reused
+    publish_bucketed_layer(spark, lines, f"{scratch}/l", "bk_ns.lines", "r1", 8, ["SalesOrderId"])
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = read_table_by_name(spark, "bk_ns.lines").join(read_table_by_name(spark, "bk_ns.heads"), "SalesOrderId")

@@ -95,3 +95,14 @@ def test_quarantine_rules_and_split_law(spark):
     assert got == [(1, ()), (1, ("repeat",)), (1, ("repeat",)),
                    (2, ("null_product", "null_price", "bad_quantity")),
                    (3, ("unknown_product", "unknown_order")), (4, ("bad_quantity",))]
+
+
+def test_a_lost_bronze_row_is_reported(spark, scratch):
+    import pytest
+
+    from tierline.plans.checks import landed_counts
+
+    counts = spark.createDataFrame([("a", 5, 5, 2), ("b", 5, 4, 2)], "table_name string, expected long, actual long, columns int")
+    assert landed_counts(counts.where("table_name = 'a'"), f"{scratch}/good").first()["rows"] == 5
+    with pytest.raises(ValueError, match="differ in b"):
+        landed_counts(counts, f"{scratch}/bad")

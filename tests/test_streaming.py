@@ -91,14 +91,14 @@ def test_cdc_stream_out_of_order(spark, scratch):
     assert sorted((r.CustomerId, r.FirstName, r.last_change_seq) for r in cur) == [(1, "new", 5), (3, "late", 7)]
 
 
-def test_payments_dedupe_with_bounded_copy_window(spark, scratch):
+def test_a_late_first_payment_is_kept(spark, scratch):
     inp = f"{scratch}/in"
-    # Made-up payment notifications; the copy arrives within the window.
+    # Made-up payment notifications: a copy, and a first delivery that is months late.
     pay = {"PaymentId": 1, "SalesOrderId": 1, "CustomerId": 1, "Method": "card", "Amount": "5.0000",
            "Currency": "USD", "Status": "captured", "PaidAt": "2024-01-01T00:00:00",
            "Reference": "r", "ModifiedDate": "2024-01-01T00:00:00"}
     write_lines(inp, "a.json", [pay, dict(pay, PaymentId=2)])
-    S.start_payments_silver(spark, inp, f"{scratch}/silver", f"{scratch}/ckpt", copy_window="7 days")
-    write_lines(inp, "b.json", [dict(pay, ModifiedDate="2024-01-02T00:00:00"), dict(pay, PaymentId=3)])
-    S.start_payments_silver(spark, inp, f"{scratch}/silver", f"{scratch}/ckpt", copy_window="7 days")
+    S.start_payments_silver(spark, inp, f"{scratch}/silver", f"{scratch}/ckpt")
+    write_lines(inp, "b.json", [dict(pay, ModifiedDate="2024-01-02T00:00:00"), dict(pay, PaymentId=3, ModifiedDate="2023-06-01T00:00:00")])
+    S.start_payments_silver(spark, inp, f"{scratch}/silver", f"{scratch}/ckpt")
     assert sorted(r.PaymentId for r in spark.read.parquet(f"{scratch}/silver").collect()) == [1, 2, 3]

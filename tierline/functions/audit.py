@@ -6,6 +6,7 @@ that every action of the run (preview, write, re-read) sees the same value.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 # Session setting that fixes the run time of the packaged jobs when no explicit
 # run time is passed, written as 'yyyy-MM-dd HH:mm:ss' in the session time zone.
 RUN_TIME_CONF = "tierline.runTime"
-# Run time of the packaged jobs when neither an argument nor the setting gives
-# one; a fixed instant keeps reruns of a job reproducible.
-DEFAULT_RUN_TIME = "2024-07-03 12:00:00"
+# Environment variable with the same meaning, for jobs whose session is made elsewhere.
+RUN_TIME_VARIABLE = "TIERLINE_RUN_TIME"
 # Pattern of the text ingestion date stamped on bronze rows.
 INGESTION_DATE_PATTERN = "dd-MM-yyyy"
 
@@ -25,12 +25,13 @@ def resolve_run_time(spark: SparkSession | None = None, as_of: str | datetime |
     """Return the run time as 'yyyy-MM-dd HH:mm:ss[.ffffff]' text.
 
     Order of precedence: the ``as_of`` argument, the session setting
-    ``tierline.runTime``, then ``DEFAULT_RUN_TIME``.
+    ``tierline.runTime``, the environment variable ``TIERLINE_RUN_TIME``, then
+    the clock. A job calls this once, so all its layers carry the same stamp.
     """
     if as_of is None and spark is not None:
         as_of = spark.conf.get(RUN_TIME_CONF, None)
     if as_of is None:
-        as_of = DEFAULT_RUN_TIME
+        as_of = os.environ.get(RUN_TIME_VARIABLE) or current_run_time()
     if isinstance(as_of, datetime):
         return as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
     return str(as_of)

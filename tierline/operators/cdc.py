@@ -24,13 +24,16 @@ from tierline.sources.extract import quote
 
 def apply_changes(start: DataFrame, changes: DataFrame, key: str, value_cols: Sequence[str],
                   seq_col: str = "ChangeSeq", op_col: str = "Operation", delete_op: str = "D",
-                  out_seq_col: str = "last_change_seq") -> DataFrame:
+                  out_seq_col: str = "last_change_seq", deleted_col: str | None = None) -> DataFrame:
     """The keyed table after applying ``changes`` to ``start``.
 
     ``start`` holds ``key``, ``value_cols`` and ``out_seq_col`` (null for rows
     that no change has touched yet). Changes carry ``key``, ``seq_col``,
     ``op_col`` and ``value_cols``; only changes with a sequence above the key's
-    current ``out_seq_col`` can win. Deleted keys are absent from the result.
+    current ``out_seq_col`` can win. Deleted keys are absent from the result,
+    unless ``deleted_col`` is given: then they stay as rows marked in that column,
+    and ``start`` may hold such rows. Their sequence keeps an older change that is
+    delivered again from bringing the key back.
     """
     value_cols = list(value_cols)
     packed_names = ["seq", "op"] + [f"v{i}" for i in range(len(value_cols))]
@@ -38,17 +41,18 @@ def apply_changes(start: DataFrame, changes: DataFrame, key: str, value_cols: Se
     def pack(seq, op, values):
         return F.struct(*[c.alias(n) for c, n in zip([seq, op] + values, packed_names)])
 
+    was = F.when(F.col(quote(deleted_col)), F.lit(delete_op)).otherwise(F.lit("S")) if deleted_col else F.lit("S")
     base = start.select(F.col(quote(key)).alias("__k"),
-                        pack(F.col(quote(out_seq_col)).cast("bigint"), F.lit("S"),
+                        pack(F.col(quote(out_seq_col)).cast("bigint"), was,
                              [F.col(quote(c)) for c in value_cols]).alias("__p"))
     moves = changes.select(F.col(quote(key)).alias("__k"),
                            pack(F.col(quote(seq_col)).cast("bigint"), F.col(quote(op_col)),
                                 [F.col(quote(c)) for c in value_cols]).alias("__p"))
     merged = base.unionByName(moves).groupBy("__k").agg(F.max("__p").alias("__p"))
-    return (merged.where(F.col("__p.op") != F.lit(delete_op))
-            .select(F.col("__k").alias(key),
-                    *[F.col(f"__p.v{i}").alias(c) for i, c in enumerate(value_cols)],
-                    F.col("__p.seq").alias(out_seq_col)))
+    gone = F.col("__p.op") == F.lit(delete_op)
+    return (merged if deleted_col else merged.where(~gone)).select(
+        F.col("__k").alias(key), *[F.col(f"__p.v{i}").alias(c) for i, c in enumerate(value_cols)],
+        F.col("__p.seq").alias(out_seq_col), *([gone.alias(deleted_col)] if deleted_col else []))
 
 
 # Bucket id for rows whose ordering value is null; they sort first.

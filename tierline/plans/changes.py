@@ -16,7 +16,7 @@ from tierline.plans.customers import build_gold, cleanse_customers, run_id_of
 from tierline.sources import storage
 from tierline.sources.extract import read_source
 from tierline.sources.layers import publish_layer, read_layer, read_table_by_name, register_external_table
-from tierline.sources.workspace import new_run_folder
+from tierline.sources.workspace import new_run_folder, stored
 
 CUSTOMER_VALUES = ["Title", "FirstName", "MiddleName", "LastName", "CompanyName", "Phone",
                    "EmailAddress", "ModifiedDate"]
@@ -32,10 +32,10 @@ def feed_once(cdc: DataFrame) -> DataFrame:
 
 def customer_start_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per non-null CustomerId its latest crm_customers row, not yet touched by a change."""
-    c = read_source(spark, source_dir, "crm_customers", ["CustomerId"] + CUSTOMER_VALUES) \
-        .where(F.col("CustomerId").isNotNull())
-    return keep_latest(c, ["CustomerId"], ["ModifiedDate"]).withColumn(
-        "last_change_seq", F.lit(None).cast("bigint"))
+    c = read_source(spark, source_dir, "crm_customers").where(F.col("CustomerId").isNotNull())
+    # The survivor is chosen over all columns, in source order, and only then cut to the kept ones.
+    return keep_latest(c, ["CustomerId"], ["ModifiedDate"]).select(
+        "CustomerId", *CUSTOMER_VALUES, F.lit(None).cast("bigint").alias("last_change_seq"))
 
 
 def merge_customer_changes(state: DataFrame, cdc: DataFrame) -> DataFrame:
@@ -52,31 +52,33 @@ def merge_into_target(spark: SparkSession, target_location: str, table_name: str
                       cdc: DataFrame, batch_id: str) -> DataFrame:
     """Merge ``cdc`` into the current snapshot of the target and publish the result.
 
-    The target's state file names its current snapshot and the highest
-    ChangeSeq applied. Only changes above that mark are read, so a rerun with
-    the same changes skips them and changes nothing. The new snapshot becomes
+    The target's state file names its current snapshot and a table of deleted
+    keys. A change counts when its ChangeSeq is above its own key's last one, so
+    changes may arrive late and copies change nothing. The new snapshot becomes
     current (state file, then table name) only once it is complete; the merge
     is idempotent, so a stop between those two steps is repaired by a rerun.
     """
     state = _target_state(spark, target_location)
-    current = read_layer(spark, state["current"])
-    mark = state.get("applied_through")
-    changes = feed_once(cdc)
-    if mark is not None:
-        changes = changes.where(F.col("ChangeSeq") > F.lit(int(mark)))
-    top = changes.agg(F.max("ChangeSeq").alias("m")).collect()[0]["m"]
-    if top is None:
-        if table_name:
-            register_external_table(spark, table_name, state["current"])
-            return read_table_by_name(spark, table_name)
-        return current
-    merged = apply_changes(current, changes, "CustomerId", CUSTOMER_VALUES)
-    w = publish_layer(spark, merged, target_location, None, f"{batch_id}-{top}")
-    storage.write_text_file(spark, f"{target_location}/_state.json",
-                            json.dumps({"current": w.snapshot, "applied_through": int(top)}))
+    known = _with_deleted(read_layer(spark, state["current"]),
+                          read_layer(spark, state["deleted"]) if "deleted" in state else None)
+    newer = F.col("last_change_seq").isNull() | (F.col("ChangeSeq") > F.col("last_change_seq"))
+    fresh = cdc.join(known.select("CustomerId", "last_change_seq"), "CustomerId", "left").where(newer).select(*cdc.columns)
+    snapshot = state["current"]
+    if not fresh.isEmpty():
+        merged = stored(apply_changes(known, fresh, "CustomerId", CUSTOMER_VALUES, deleted_col="is_deleted"), "merged")
+        snapshot = publish_layer(spark, merged.where("NOT is_deleted").drop("is_deleted"), target_location, None, batch_id).snapshot
+        deleted = publish_layer(spark, merged.where("is_deleted").drop("is_deleted"), f"{target_location}_deleted", None, batch_id)
+        storage.write_text_file(spark, f"{target_location}/_state.json",
+                                json.dumps({"current": snapshot, "deleted": deleted.snapshot}))
     if table_name:
-        register_external_table(spark, table_name, w.snapshot)
-    return read_layer(spark, w.snapshot)
+        register_external_table(spark, table_name, snapshot)
+    return read_layer(spark, snapshot)
+
+
+def _with_deleted(state: DataFrame, deleted: DataFrame | None) -> DataFrame:
+    """Live and deleted keys in one table, told apart by ``is_deleted``."""
+    live = state.withColumn("is_deleted", F.lit(False))
+    return live if deleted is None else live.unionByName(deleted.withColumn("is_deleted", F.lit(True)))
 
 
 def init_target(spark: SparkSession, start: DataFrame, target_location: str, table_name: str | None) -> str:
@@ -132,6 +134,7 @@ class CuratedCustomers:
     state: str
     silver: str
     gold: str
+    deleted: str = ""  # keys that are gone, with the change that removed them
 
 
 def build_curated_customers(spark: SparkSession, state: DataFrame, folder: str, run_time: str,
@@ -157,13 +160,14 @@ def refresh_curated_customers(spark: SparkSession, current: CuratedCustomers, ch
     and its name is moved to it once complete, so readers switch atomically.
     """
     rid = "refresh-" + run_id_of(run_time)
-    changes = feed_once(changes)
-    touched = changes.select("CustomerId").distinct()
-    old_state = read_layer(spark, current.state)
-    merged = apply_changes(old_state.join(touched, "CustomerId", "left_semi"),
-                           changes, "CustomerId", CUSTOMER_VALUES)
-    new_state = old_state.join(touched, "CustomerId", "left_anti").unionByName(merged)
-    state_w = publish_layer(spark, new_state, f"{folder}/state", names[0] if names else None, rid)
+    touched = stored(changes.select("CustomerId").distinct(), "touched-keys")
+    known = _with_deleted(read_layer(spark, current.state), read_layer(spark, current.deleted) if current.deleted else None)
+    merged = apply_changes(known.join(touched, "CustomerId", "left_semi"), changes, "CustomerId", CUSTOMER_VALUES,
+                           deleted_col="is_deleted")
+    new_state = stored(known.join(touched, "CustomerId", "left_anti").unionByName(merged), "merged")
+    state_w = publish_layer(spark, new_state.where("NOT is_deleted").drop("is_deleted"), f"{folder}/state",
+                            names[0] if names else None, rid)
+    deleted_w = publish_layer(spark, new_state.where("is_deleted").drop("is_deleted"), f"{folder}/deleted", None, rid)
     touched_state = read_layer(spark, state_w.snapshot).join(touched, "CustomerId", "left_semi")
     silver_touched = _silver_of_state(touched_state, run_time, source_label)
     silver = read_layer(spark, current.silver).join(touched, "CustomerId", "left_anti").unionByName(silver_touched)
@@ -171,7 +175,7 @@ def refresh_curated_customers(spark: SparkSession, current: CuratedCustomers, ch
     gold_touched = build_gold(read_layer(spark, silver_w.snapshot).join(touched, "CustomerId", "left_semi"))
     gold = read_layer(spark, current.gold).join(touched, "CustomerId", "left_anti").unionByName(gold_touched)
     gold_w = publish_layer(spark, gold, f"{folder}/gold", names[2] if names else None, rid)
-    return CuratedCustomers(state_w.snapshot, silver_w.snapshot, gold_w.snapshot)
+    return CuratedCustomers(state_w.snapshot, silver_w.snapshot, gold_w.snapshot, deleted_w.snapshot)
 
 
 def customer_gold_incremental_refresh(spark: SparkSession, source_dir: str, source_label: str = "crm") -> DataFrame:

@@ -259,7 +259,10 @@ def land_tables(spark: SparkSession, sources: dict[str, DataFrame], folder: str,
 
 
 def source_tables_bronze_landing(spark: SparkSession, source_dir: str, source_label: str = "crm") -> DataFrame:
-    """Land each order database table as its own bronze layer and reconcile counts."""
+    """Land each order database table as its own bronze layer and reconcile its count with the source.
+
+    The comparison is stored beside the layers; a table whose counts differ stops the job.
+    """
     run_time = resolve_run_time(spark)
     folder = new_run_folder(spark, "bronze-landing")
     sources = {table: read_source(spark, source_dir, table) for table in ORDER_DATABASE_TABLES}
@@ -271,9 +274,18 @@ def source_tables_bronze_landing(spark: SparkSession, source_dir: str, source_la
         counts = Q.reconcile_counts(Q.count_rows_by("table_name", [
             (table, "expected", src.select(src.columns[0])), (table, "actual", stored.select(stored.columns[0]))]),
             "table_name")
-        parts.append(counts.select("table_name", F.col("actual").alias("rows"),
-                                   F.lit(len(stored.columns)).cast("int").alias("columns")))
-    out = parts[0]
+        parts.append(counts.withColumn("columns", F.lit(len(stored.columns)).cast("int")))
+    compared = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        compared = compared.unionByName(p)
+    return landed_counts(compared, f"{folder}/reconciliation")
+
+
+def landed_counts(compared: DataFrame, location: str) -> DataFrame:
+    """Store the comparison (table_name, expected, actual, columns); raise when a count differs."""
+    compared.write.parquet(location)
+    compared = compared.sparkSession.read.parquet(location)
+    lost = [r["table_name"] for r in compared.where(~F.col("expected").eqNullSafe(F.col("actual"))).collect()]
+    if lost:
+        raise ValueError(f"bronze and source differ in {', '.join(sorted(lost))}; see {location}")
+    return compared.select("table_name", F.col("actual").alias("rows"), "columns")

@@ -77,8 +77,8 @@ def with_derived_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def with_digits_only_phone(spark: SparkSession, source_dir: str) -> DataFrame:
-    """CustomerId with the trimmed phone and its ASCII digits."""
-    return trimmed(spark, source_dir).select(CUSTOMER_KEY, "Phone", digits_only("Phone").alias("phone"))
+    """CustomerId with the ASCII digits of its phone."""
+    return trimmed(spark, source_dir).select(CUSTOMER_KEY, digits_only("Phone").alias("phone"))
 
 
 def with_processing_time(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -174,7 +174,8 @@ def customer_order_enrichment(spark: SparkSession, source_dir: str) -> DataFrame
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold customers that no order header of any revision refers to."""
     gold = customer_gold_frame(spark, source_dir).where(F.col("CustomerId").isNotNull())
-    ordering = _headers(spark, source_dir).select("CustomerId").where(F.col("CustomerId").isNotNull())
+    # Distinct ids first: a guest account with very many orders reaches the join as one row.
+    ordering = _headers(spark, source_dir).select("CustomerId").where(F.col("CustomerId").isNotNull()).distinct()
     return gold.join(ordering, "CustomerId", "left_anti").select("CustomerId", "Master_full_name",
                                                                  "CompanyName")
 

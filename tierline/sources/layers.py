@@ -8,8 +8,9 @@ Two ways to write a layer:
 * ``publish_layer`` writes a complete snapshot folder ``<location>/run=<id>.<attempt>``
   and only then points the registered table name at it. Readers of the name
   never see a half-written layer; a stopped run leaves the name on the last
-  complete snapshot, and a rerun with the same run id reuses a snapshot that
-  an attempt completed (Spark's ``_SUCCESS`` marker) or writes a new one.
+  complete snapshot. Every call writes its rows, whatever earlier runs left.
+  The file ``<location>/_current`` names the latest complete snapshot, so a
+  read by location returns the current layer only, in any format.
 
 Registration binds a qualified name to a location without copying data.
 Parquet tables do not notice new files or a new schema by themselves, so the
@@ -26,23 +27,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierline.sources import storage
-from tierline.sources.extract import quote
 
 DEFAULT_FORMAT = "parquet"
+CURRENT = "_current"  # file at a published layer's location that names its current snapshot folder
 # Upper bound on rows per file in partitioned layers, so files stay a manageable size.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
 @dataclass(frozen=True)
 class LayerWriteResult:
-    """Where a layer's rows were written and whether this call wrote them."""
+    """Where a layer's rows were written."""
 
     location: str
     snapshot: str
-    reused: bool
 
 
 def write_layer(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, mode: str = "overwrite",
@@ -57,10 +56,9 @@ def write_layer(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, mode: s
     ``overwriteSchema``, which is set for it).
     """
     if partition_by:
-        # Range-partition on the partition columns plus a row hash: each task writes few partition
-        # folders, and a partition value holding much of the data is still split over many tasks.
-        row_hash = F.xxhash64(*[F.col(quote(c)) for c in df.columns])
-        df = df.repartitionByRange(*[F.col(quote(c)) for c in partition_by], row_hash)
+        # Each task writes few partition folders, and adaptive execution splits a partition value that
+        # holds much of the data. The rows are read once, without the sample that ranges would need.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
@@ -72,8 +70,9 @@ def write_layer(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, mode: s
 
 
 def read_layer(spark: SparkSession, location: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Read the rows stored at a layer location."""
-    return spark.read.format(fmt).load(location)
+    """Read the current rows of a layer location, published or written directly."""
+    current = storage.read_text_file(spark, f"{location.rstrip('/')}/{CURRENT}")
+    return spark.read.format(fmt).load(f"{location.rstrip('/')}/{current}" if current else location)
 
 
 def _safe(run_id: str) -> str:
@@ -101,19 +100,16 @@ def publish_layer(spark: SparkSession, df: DataFrame, location: str, table_name:
                   partition_by: Sequence[str] | None = None) -> LayerWriteResult:
     """Write ``df`` as the snapshot of run ``run_id`` and point ``table_name`` at it.
 
-    A snapshot that an earlier attempt of the same run completed is kept as it
-    is (the job is deterministic for a run id). Otherwise this attempt writes
-    a folder of its own, so files of a stopped attempt are never overwritten
-    or mixed in. The name moves only after the snapshot is complete.
+    Each call writes a folder of its own, so files of a stopped attempt are
+    never overwritten or mixed in, and a repeated run id never keeps old rows.
+    Location and name move only after the snapshot is complete.
     """
-    snapshot = complete_snapshot(spark, location, run_id)
-    reused = snapshot is not None
-    if snapshot is None:
-        snapshot = snapshot_location(location, run_id)
-        write_layer(df, snapshot, fmt=fmt, mode="errorifexists", partition_by=partition_by)
+    snapshot = snapshot_location(location, run_id)
+    write_layer(df, snapshot, fmt=fmt, mode="errorifexists", partition_by=partition_by)
+    storage.write_text_file(spark, f"{location.rstrip('/')}/{CURRENT}", snapshot.rsplit("/", 1)[1])
     if table_name:
         register_external_table(spark, table_name, snapshot, fmt=fmt)
-    return LayerWriteResult(location=location, snapshot=snapshot, reused=reused)
+    return LayerWriteResult(location=location, snapshot=snapshot)
 
 
 def _split_name(name: str) -> list[str]:
@@ -206,21 +202,16 @@ def publish_bucketed_layer(spark: SparkSession, df: DataFrame, location: str, ta
     between layers bucketed the same way need no shuffle.
 
     The snapshot is written as an external table of its own,
-    ``<table_name>__run_<id>``, which carries the bucket layout in the catalog;
-    ``table_name`` is then an atomically replaced view over it. A rerun with
-    the same run id reuses the complete snapshot table.
+    ``<table_name>__run_<id>_<attempt>``, which carries the bucket layout in the catalog;
+    ``table_name`` is then an atomically replaced view over it.
     """
     parts = _split_name(table_name)
     if len(parts) >= 2:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote_name('.'.join(parts[:-1]))}")
-    snapshot_table = ".".join(parts[:-1] + [f"{parts[-1]}__run_{_safe(run_id)}"])
-    snapshot = complete_snapshot(spark, location, run_id)
-    reused = snapshot is not None and spark.catalog.tableExists(snapshot_table)
-    if not reused:
-        snapshot = snapshot_location(location, run_id)
-        if spark.catalog.tableExists(snapshot_table):
-            spark.sql(f"DROP TABLE {_quote_name(snapshot_table)}")
-        (df.write.format(fmt).mode("errorifexists").bucketBy(buckets, *by).sortBy(*by)
-         .option("path", snapshot).saveAsTable(snapshot_table))
+    snapshot = snapshot_location(location, run_id)
+    attempt = snapshot.rsplit(".", 1)[1]
+    snapshot_table = ".".join(parts[:-1] + [f"{parts[-1]}__run_{_safe(run_id)}_{attempt}"])
+    (df.write.format(fmt).mode("errorifexists").bucketBy(buckets, *by).sortBy(*by)
+     .option("path", snapshot).saveAsTable(snapshot_table))
     spark.sql(f"CREATE OR REPLACE VIEW {_quote_name(table_name)} AS SELECT * FROM {_quote_name(snapshot_table)}")
-    return LayerWriteResult(location=location, snapshot=snapshot, reused=reused)
+    return LayerWriteResult(location=location, snapshot=snapshot)

@@ -6,6 +6,8 @@ stores, local files), since it asks Hadoop's ``FileSystem`` for the path.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,17 +25,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file in one create call (atomic on object stores)."""
+    """Write a small text file under a new name, then rename it into place.
+
+    Readers see the old text or the new one. A stopped write leaves the old one.
+    """
     fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
+    draft = hpath.suffix(f".{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop, gateway = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+    how = gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    how[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(draft), fs.makeQualified(hpath), how)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by ``write_text_file``; None when absent."""
+    """Read a small text file written by ``write_text_file``; None when absent.
+
+    An empty file is damaged, not absent, and raises an error.
+    """
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return None
@@ -43,6 +57,8 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
     finally:
         stream.close()
+    if not len(data):
+        raise ValueError(f"{path} is empty; it should hold the state of an earlier run")
     return bytes(data).decode("utf-8")
 
 

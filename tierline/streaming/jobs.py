@@ -12,10 +12,9 @@ and never re-reads a committed file. Outputs are exactly-once:
   earlier output is ever overwritten.
 
 Deduplication state (ids already seen) lives in the state store and is
-checkpointed with the query. By default it has no watermark, because copies
-may arrive arbitrarily late, so the state grows with the number of distinct
-ids (use the RocksDB state store provider for large state); a ``copy_window``
-bounds the state to copies arriving within that time.
+checkpointed with the query. It has no watermark, because copies and first
+deliveries may arrive arbitrarily late, so the state grows with the number of
+distinct ids (use the RocksDB state store provider for large state).
 """
 
 from __future__ import annotations
@@ -129,28 +128,11 @@ def start_order_lines_bronze(spark: SparkSession, input_dir: str, bronze_dir: st
 # Payments -> silver (stateful dedupe, append)
 
 
-def _drop_copies(stream: DataFrame, key: str, time_col: str, copy_window: str | None) -> DataFrame:
-    """Drop re-delivered copies of ``key``: against the whole history, or within ``copy_window``.
-
-    Without a window the dedupe state keeps every key ever seen (exact whatever
-    the delay). With a window such as ``"7 days"`` the state only keeps keys
-    whose ``time_col`` is within that much of the latest seen, so it stays
-    bounded; a copy arriving later than that is no longer recognized.
-    """
-    if copy_window is None:
-        return stream.dropDuplicates([key])
-    # Watermarks need an instant; the wall-clock column is read in the session time zone.
-    timed = stream.withColumn("__event_time", F.col(time_col).cast("timestamp"))
-    return (timed.withWatermark("__event_time", copy_window).dropDuplicatesWithinWatermark([key])
-            .drop("__event_time"))
-
-
 def start_payments_silver(spark: SparkSession, input_dir: str, silver_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = None, wait: bool = True,
-                          copy_window: str | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
     """Deduplicate payment notifications by PaymentId across all batches; append normalized rows."""
     stream = read_json_stream(spark, input_dir, PAYMENT_SCHEMA, max_files_per_trigger)
-    unique = normalize_payments(_drop_copies(stream, "PaymentId", "ModifiedDate", copy_window))
+    unique = normalize_payments(stream.dropDuplicates(["PaymentId"]))
     q = (unique.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start(silver_dir))
     return _run(q, wait)
@@ -205,8 +187,7 @@ DAILY_TOTALS_SCHEMA = T.StructType([
 
 
 def start_daily_line_totals(spark: SparkSession, input_dir: str, updates_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = None, wait: bool = True,
-                            copy_window: str | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
     """Keep per-day totals of distinct order lines; write each batch's updated days.
 
     Copies of a SalesOrderDetailId are dropped against the whole history in
@@ -214,7 +195,7 @@ def start_daily_line_totals(spark: SparkSession, input_dir: str, updates_dir: st
     them). Each micro-batch writes the new totals of the days it changed.
     """
     stream = read_json_stream(spark, input_dir, ORDER_LINE_SCHEMA, max_files_per_trigger)
-    unique = _drop_copies(stream, "SalesOrderDetailId", "ModifiedDate", copy_window)
+    unique = stream.dropDuplicates(["SalesOrderDetailId"])
     totals = (unique.groupBy(F.to_date("ModifiedDate").alias("day"))
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.sum("OrderQty").cast("bigint").alias("units"),
