@@ -14,7 +14,7 @@ different stem it holds, and its length doesn't dilute it.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -173,8 +173,8 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def fit(texts: list[frozenset[str]], labels: list[int], costs: np.ndarray) -> ToxicityModel:
-    """Learn the abusive stems from each text's restored words.
+def fit(texts: list[tuple[str, ...]], labels: list[int], costs: np.ndarray) -> ToxicityModel:
+    """Learn the abusive stems from each text's distinct restored words.
 
     Stems are taken one by one: always the one found in the most toxic texts that still
     lack ``COVERS`` stems, and of equals the longest. A stem must add three texts and one
@@ -184,18 +184,22 @@ def fit(texts: list[frozenset[str]], labels: list[int], costs: np.ndarray) -> To
     clean = [w for w, y in zip(texts, labels, strict=True) if not y]
     base = float(np.log((0.5 + 0.02 * len(toxic)) / (len(clean) + 1)))
     least = max(3, len(toxic) / 100)
-    holders: dict[str, set[int]] = defaultdict(set)
+    # Counted first, as most stems are in too few texts for a list of them to be worth its memory.
+    spread: Counter[str] = Counter()
+    for words in toxic:
+        spread.update(set().union(*map(stems, words)))
+    holders: dict[str, set[int]] = {s: set() for s, n in spread.items() if n >= least}
+    del spread
     for i, words in enumerate(toxic):
-        for word in words:
-            for stem in stems(word):
+        for stem in set().union(*map(stems, words)):
+            if stem in holders:
                 holders[stem].add(i)
-    holders = {s: who for s, who in holders.items() if len(who) >= least}
     seen: Counter[str] = Counter()
-    known: dict[str, set[str]] = {}
+    known: dict[str, tuple[str, ...]] = {}
     for words in clean:
         for word in words:
             if word not in known:
-                known[word] = {s for s in stems(word) if s in holders}
+                known[word] = tuple(s for s in stems(word) if s in holders)
         seen.update(set().union(*[known[w] for w in words]))
     holders = {s: who for s, who in holders.items() if seen[s] * 19 <= len(who)}
     learned: dict[str, float] = {}
@@ -225,9 +229,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", documents: i
 
     sample = training_sample(docs, labels, label, documents).mapInArrow(restored, "words array<string>, label int").toArrow()
     one: dict[str, str] = {}
-    texts = {(frozenset(one.setdefault(w, w) for w in words.as_py()), y)
+    texts = {(tuple([one.setdefault(w, w) for w in words.as_py()]), y)
              for words, y in zip(sample["words"], sample["label"].to_pylist(), strict=True)}
-    ordered = sorted(texts, key=lambda t: (t[1], len(t[0]), min(t[0], default="")))
+    del sample, one
+    ordered = sorted(texts)
     return fit([w for w, _ in ordered], [y for _, y in ordered], costs)
 
 
