@@ -8,6 +8,10 @@ lost executor recomputes at most one round.
 
 Grouped items are linked as a star to their smallest member, never as all
 pairs, so a value shared by a third of all nodes adds one edge per node.
+
+The star centres are hot join keys. Each per-key minimum carries its key as an aggregate
+(``key``), which Spark shuffles anew for the join; with both sides shuffled for the join,
+adaptive execution can split a hot centre over many tasks.
 """
 
 from __future__ import annotations
@@ -20,8 +24,8 @@ from tierline.sources.workspace import stored
 
 def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Edges (a, b) linking each member of a group to the group's smallest member."""
-    low = memberships.groupBy(group).agg(F.min(node).alias("__low"))
-    return (memberships.join(low, group)
+    low = memberships.groupBy(group).agg(F.min(group).alias("__key"), F.min(node).alias("__low")).drop(group)
+    return (memberships.join(low, F.col(group) == F.col("__key"))
             .where(F.col(node) != F.col("__low"))
             .select(F.col(node).alias("a"), F.col("__low").alias("b")))
 
@@ -33,16 +37,16 @@ def _directed(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     d = _directed(edges)
-    m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    m = d.groupBy("u").agg(F.min("u").alias("key"), F.least(F.min("v"), F.min("u")).alias("m")).drop("u")
+    out = d.join(m, F.col("u") == F.col("key")).where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     d = _directed(edges).where(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    out = (d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-           .unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b"))))
+    m = d.groupBy("u").agg(F.min("u").alias("key"), F.min("v").alias("m")).drop("u")
+    out = (d.join(m, F.col("u") == F.col("key")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+           .unionByName(m.select(F.col("key").alias("a"), F.col("m").alias("b"))))
     out = out.where(F.col("a") != F.col("b"))
     return out.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 

@@ -2,8 +2,9 @@
 
 Joins are left to Catalyst and adaptive execution: no side is broadcast by
 hint, so a side is broadcast only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold``; otherwise the join shuffles, and
-AQE splits skewed partitions (a hot customer or product key) at run time.
+``spark.sql.autoBroadcastJoinThreshold``; otherwise the join shuffles. AQE splits
+a hot key at run time where both sides are shuffled for the join, which a grouped
+side that is already partitioned on the key is not.
 """
 
 from __future__ import annotations

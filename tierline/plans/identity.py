@@ -102,8 +102,10 @@ def identity_clusters(profiles: DataFrame) -> DataFrame:
     edges = star_edges(email_members.unionByName(phone_members), "id", "g")
     nodes = profiles.select(F.col("CustomerId").alias("id"))
     comp = connected_components(nodes, edges, "id")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(F.col("id").alias("CustomerId"),
+    # The key as an aggregate is shuffled anew for the join, so that a very large cluster can be split.
+    sizes = comp.groupBy("component").agg(F.min("component").alias("cluster"),
+                                          F.count(F.lit(1)).alias("cluster_size")).drop("component")
+    return comp.join(sizes, F.col("component") == F.col("cluster")).select(F.col("id").alias("CustomerId"),
                                                 F.col("component").alias("cluster_id"), "cluster_size")
 
 

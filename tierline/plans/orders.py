@@ -31,7 +31,7 @@ from tierline.operators.dedupe import keep_latest
 from tierline.plans.customers import customer_gold_frame, run_id_of
 from tierline.sources.extract import read_source
 from tierline.sources.layers import publish_layer, read_table_by_name
-from tierline.sources.workspace import new_run_folder
+from tierline.sources.workspace import new_run_folder, stored
 
 
 def _headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,6 +42,16 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "order_lines")
 
 
+def _gold_customers(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Gold customers by id, stored, so that a join shuffles them for itself.
+
+    Adaptive execution then splits a customer who owns a large share of the orders; it could
+    not next to a grouped result that is already partitioned on the customer.
+    """
+    gold = customer_gold_frame(spark, source_dir).where(F.col("CustomerId").isNotNull())
+    return stored(gold.select("CustomerId", *columns), "gold-customers")
+
+
 def top_orders_by_subtotal(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` current orders with the greatest SubTotal, ties by smaller SalesOrderId."""
     cur = current_orders(_headers(spark, source_dir), ["CustomerId", "OrderDate", "SubTotal"])
@@ -164,8 +174,7 @@ def customer_order_enrichment(spark: SparkSession, source_dir: str) -> DataFrame
     """Each current order with its customer's gold record; unknown customers keep null columns."""
     cur = current_orders(_headers(spark, source_dir), ["OrderDate", "Status", "SubTotal", "CustomerId"]).select(
         "SalesOrderId", "OrderDate", "Status", "SubTotal", "CustomerId")
-    gold = (customer_gold_frame(spark, source_dir).where(F.col("CustomerId").isNotNull())
-            .select("CustomerId", "Master_full_name", "CompanyName", "phone"))
+    gold = _gold_customers(spark, source_dir, "Master_full_name", "CompanyName", "phone")
     return cur.join(gold, "CustomerId", "left").select(
         "SalesOrderId", "OrderDate", "Status", "SubTotal", "CustomerId", "Master_full_name",
         "CompanyName", "phone")
@@ -186,12 +195,13 @@ def sales_person_performance(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("Status") == 5)
     customers = keep_latest(read_source(spark, source_dir, "crm_customers").where(F.col("CustomerId").isNotNull()),
                             ["CustomerId"], ["ModifiedDate"]).select("CustomerId", "SalesPerson")
-    joined = shipped.join(customers, "CustomerId", "left")
-    return (joined.groupBy(F.col("SalesPerson").alias("sales_person"),
-                           F.year("OrderDate").cast("int").alias("order_year"))
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.count_distinct("CustomerId").alias("customers"),
-                 F.sum("SubTotal").alias("revenue")))
+    # One row per customer and year reaches the join, however many orders a guest account has.
+    yearly = shipped.groupBy("CustomerId", F.year("OrderDate").cast("int").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("SubTotal").alias("revenue"))
+    return (yearly.join(customers, "CustomerId", "left")
+            .groupBy(F.col("SalesPerson").alias("sales_person"), "order_year")
+            .agg(F.sum("orders").alias("orders"), F.count("CustomerId").alias("customers"),
+                 F.sum("revenue").cast(yearly.schema["revenue"].dataType).alias("revenue")))
 
 
 def order_sales_fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,8 +210,7 @@ def order_sales_fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     Headers are enriched with the customer first, so the order lines, the
     largest input, are shuffled only once (by SalesOrderId) for the whole fact.
     """
-    gold = (customer_gold_frame(spark, source_dir).where(F.col("CustomerId").isNotNull())
-            .select("CustomerId", "Master_full_name"))
+    gold = _gold_customers(spark, source_dir, "Master_full_name")
     headers = (current_orders(_headers(spark, source_dir), ["OrderDate", "CustomerId"])
                .select("SalesOrderId", "OrderDate", "CustomerId")
                .join(gold, "CustomerId", "left"))
