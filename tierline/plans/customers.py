@@ -27,6 +27,7 @@ from tierline.functions.text import digits_only, space_trim, title_case
 from tierline.operators.dedupe import keep_latest
 from tierline.operators.quality import quality_report
 from tierline.sources.extract import CUSTOMER_EXTRACT_COLUMNS, read_source
+from tierline.sources.jdbc import JdbcConnection, read_table
 from tierline.sources.layers import publish_layer, read_layer, read_table_by_name, write_layer
 from tierline.sources.workspace import new_run_folder
 
@@ -248,6 +249,20 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
     return CustomerLoad(report, bronze_w.snapshot, silver_w.snapshot, gold_w.snapshot, recon, gold)
 
 
+def load_customers_from_database(spark: SparkSession, conn: JdbcConnection, table: str, targets: LayerTargets,
+                                 run_time: str | None = None, source_label: str = DEFAULT_SOURCE_LABEL,
+                                 num_partitions: int = 8) -> CustomerLoad:
+    """Load the customer table of a database into bronze, silver and gold.
+
+    The eight columns of the extract are read in ``num_partitions`` parallel ranges of the
+    customer id; rows with a null id come with the first range. The database is read once:
+    report and counts come from the stored bronze rows. ``run_time`` is the session's by default.
+    """
+    extract = read_table(spark, conn, table, CUSTOMER_EXTRACT_COLUMNS, CUSTOMER_KEY, num_partitions)
+    return run_customer_load(spark, extract, targets, run_time or resolve_run_time(spark), source_label,
+                             check_stored_bronze=True)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder: each call loads into a fresh folder of the
 # session's work area and registers the layers under bronze/silver/gold.
