@@ -90,6 +90,22 @@ def test_history_extends_incrementally(spark, sf001):
     assert sorted(extended.collect()) == sorted(whole.collect())
 
 
+def test_stored_history_takes_further_deliveries(spark, sf001, scratch):
+    from tierline.plans.changes import HISTORY_VALUES, record_history
+
+    cdc = spark.read.parquet(f"{sf001}/customer_cdc.parquet")
+    # Test deliveries: the later half first, then the earlier half, then some changes again.
+    middle = cdc.selectExpr("percentile_approx(ChangeSeq, 0.5)").first()[0]
+    nobody = cdc.where(F.col("ChangeSeq") % 50 == 0).withColumn("CustomerId", F.lit(None).cast("long"))
+    cdc = cdc.where(F.col("ChangeSeq") % 50 != 0).unionByName(nobody)
+    for number, part in enumerate([cdc.where(F.col("ChangeSeq") > middle), cdc.where(F.col("ChangeSeq") <= middle),
+                                   cdc.where(F.col("ChangeSeq") % 7 == 0)]):
+        history = record_history(spark, scratch, "silver.test_versions", part, f"delivery{number}")
+    whole = version_history(cdc.dropDuplicates(["ChangeSeq"]), "CustomerId", HISTORY_VALUES)
+    assert sorted(history.collect(), key=str) == sorted(whole.collect(), key=str)
+    assert spark.table("silver.test_versions").count() == whole.count()
+
+
 def test_merge_into_target_skips_applied_changes(spark, sf0001, scratch):
     from tierline.plans.changes import customer_start_state, init_target, merge_into_target
 

@@ -136,7 +136,8 @@ def extend_history(history: DataFrame, change_log: DataFrame, new_changes: DataF
     a touched key's versions are rebuilt from its full log plus the new
     changes. Versions of untouched keys are kept as they are.
     """
-    touched = new_changes.select(quote(key)).distinct()
-    log = change_log.join(touched, key, "left_semi").unionByName(new_changes).dropDuplicates([seq_col])
+    touched = new_changes.select(F.col(quote(key)).alias("__touched")).distinct()
+    is_touched = F.col(quote(key)).eqNullSafe(F.col("__touched"))
+    log = change_log.join(touched, is_touched, "left_semi").unionByName(new_changes).dropDuplicates([seq_col])
     rebuilt = version_history(log, key, value_cols, seq_col=seq_col, **kwargs)
-    return history.join(touched, key, "left_anti").unionByName(rebuilt)
+    return history.join(touched, is_touched, "left_anti").unionByName(rebuilt)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.audit import ingestion_date_text, resolve_run_time
-from tierline.operators.cdc import apply_changes, state_as_of, version_history
+from tierline.operators.cdc import apply_changes, extend_history, state_as_of, version_history
 from tierline.operators.dedupe import dedupe_by_key, keep_latest
 from tierline.operators.relational import month_text, whole_seconds_between
 from tierline.plans.customers import build_gold, cleanse_customers, run_id_of
@@ -97,14 +97,40 @@ def customer_cdc_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
                              read_source(spark, source_dir, "customer_cdc"), "merge")
 
 
+def record_history(spark: SparkSession, location: str, table_name: str | None, changes: DataFrame,
+                   delivery: str) -> DataFrame:
+    """Bring the version history kept at ``location`` up to date with one delivery of changes.
+
+    ``location`` holds the history and a log of all changes seen. Only customers in the
+    delivery get their versions rebuilt, from their log and the new changes, so changes may
+    arrive late or again. The log grows last: a delivery that stopped halfway is simply
+    delivered again.
+    """
+    log, versions = f"{location}/changes", f"{location}/versions"
+    columns = ["ChangeSeq", "Operation", "CommitTime", "CustomerId", *HISTORY_VALUES]
+    new = stored(feed_once(changes.select(*columns)), "new-changes")
+    if storage.path_exists(spark, f"{log}/_SUCCESS"):
+        history = extend_history(read_layer(spark, versions), spark.read.schema(new.schema).parquet(log), new,
+                                 "CustomerId", HISTORY_VALUES)
+    else:
+        history = version_history(new, "CustomerId", HISTORY_VALUES)
+    snapshot = publish_layer(spark, history, versions, table_name, delivery).snapshot
+    new.write.mode("append").parquet(log)
+    return read_layer(spark, snapshot)
+
+
 def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every insert or update of the change feed as a version with its validity interval."""
-    return version_history(feed_once(read_source(spark, source_dir, "customer_cdc")), "CustomerId", HISTORY_VALUES)
+    """Every insert or update of the change feed as a version with its validity interval.
+
+    The history is a stored layer that later deliveries extend (``record_history``).
+    """
+    return record_history(spark, f"{new_run_folder(spark, 'version-history')}/silver/customer_versions",
+                          "silver.customer_versions", read_source(spark, source_dir, "customer_cdc"), "first")
 
 
 def customer_state_as_of(spark: SparkSession, source_dir: str, instant: str = DEFAULT_AS_OF) -> DataFrame:
     """Customer values as they stood at ``instant``, from the version history."""
-    hist = customer_version_history(spark, source_dir)
+    hist = version_history(feed_once(read_source(spark, source_dir, "customer_cdc")), "CustomerId", HISTORY_VALUES)
     return state_as_of(hist, instant).select("CustomerId", "ChangeSeq", *HISTORY_VALUES)
 
 
