@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from pathlib import Path
 
 SPACE = "▁"  # SentencePiece writes a space as this character
-CACHE_ENTRIES = 800_000  # chunks remembered per Python worker before the memory is emptied
+CACHE_ENTRIES = 250_000  # chunks remembered per Python worker before the memory is emptied
 
 LONGEST_KNOWN = 64  # characters of the longest chunk that is remembered
 PUNCTUATION = ".,;:!?#$%&*|"
@@ -25,13 +26,19 @@ def read_model(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
+@lru_cache(maxsize=4)
+def load_processor(model: bytes):
+    """The library's processor for a model, loaded once per Python worker."""
+    import sentencepiece
+
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 class PieceVocabulary:
     """Pieces, scores and ids of a SentencePiece model with byte fallback."""
 
     def __init__(self, model: bytes):
-        import sentencepiece
-
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.processor = load_processor(model)
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
         self.byte_ids = [0] * 256

@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.pieces import CACHE_ENTRIES, LONGEST_KNOWN, SPACE, PieceVocabulary, default_model, read_model
+from tierline.llm.pieces import CACHE_ENTRIES, LONGEST_KNOWN, SPACE, PieceVocabulary, default_model, load_processor, read_model
 from tierline.llm.tables import read_table
 
-PAIRS_PER_PIECE = 10_000  # remembered pair tests of one piece before they are emptied
+PAIRS_PER_PIECE = 1_000  # remembered pair tests of one piece before they are emptied
 
 
 class PieceEncoder(PieceVocabulary):
@@ -132,8 +132,8 @@ def encode_text(text: Column, model: bytes) -> Column:
         encoder = _encoder(model)
         end = array("i", [encoder.processor.eos_id()]).tobytes()
         offsets, parts, at = array("i", [0]), [], 0
-        for value in texts.to_pylist():
-            ids = encoder.encode(value or "")
+        for value in texts:  # one text at a time as a Python string
+            ids = encoder.encode(value.as_py() or "")
             parts += (ids, end)
             at += len(ids) // 4 + 1
             offsets.append(at)
@@ -149,7 +149,7 @@ def decode_ids(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        processor, flat = _encoder(model).processor, lists.flatten().to_numpy()
+        processor, flat = load_processor(model), lists.flatten().to_numpy()
         ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
         return pa.array([processor.decode(ids.tolist()) for ids in np.split(flat, ends[:-1])][: len(lists)], pa.string())
 
