@@ -204,6 +204,19 @@ def test_disguised_words_are_restored(spark):
         assert {restorer.restore(w) for w in restorer.words(seen)} & {"idiot", "loser", "stupid"}, seen
 
 
+def test_spelled_out_abuse_is_found_among_other_letters(spark):
+    # Made-up sentences; the spelled-out abuse is deliberate.
+    texts = [f"{t} {i}" for i in range(20) for t in ("what a nice day you had", "you are a moron and i know it")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    fitted = toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    fitted.stems = {"moron$": 12.0}
+    fitted.base = -6.0
+    for seen in ("what a m o r o n", "i m o r o n", "u m o r o n", "y o u a r e a m o r o n", 'a "m 0 r o n."', "a.m.o.r.o.n"):
+        assert fitted.score(seen) >= toxicity.REJECT_FROM, seen
+    for seen in ("w h a t a n i c e d a y", "a m o r", "what a nice day"):
+        assert fitted.score(seen) < toxicity.REJECT_FROM, seen
+
+
 def test_scores_of_odd_rows_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(14)], "doc_id long, quality int, toxic int")
     empty = odd.limit(0)

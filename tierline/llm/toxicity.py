@@ -5,6 +5,7 @@ between letters, and with drawn-out letters. The scorer treats such a word as th
 noisy form of an ordinary one. All characters that each sign may stand for, or its
 absence, form a lattice; a character language model, counted over the whole corpus,
 finds the likeliest path by Viterbi decoding. What is scored is the restored text.
+In a run of single letters any gap may be a word break; word frequencies decide which are.
 
 The stems of abusive words are learned from labelled documents: word beginnings that
 cover the toxic ones while clean ones lack them. A document's score rises with each
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -40,8 +41,13 @@ LOOKALIKES = {
 LOOKALIKE_COST, LOST_SIGN_COST, SEPARATOR_COST, REPEAT_COST = 1.0, 9.0, 0.5, 0.5
 COVERS = 3  # stems looked for in each toxic text
 STEM_LENGTHS = range(4, 9)
+LONGEST_WORD = 24  # letters of a word within a spelled-out run
+LETTER_COST = float(np.log(SYMBOLS))  # of each letter, and of the end, of a word that no frequency is known for
+ABUSE_COST = 7.0  # at most, of an abusive stem: more of the spelled-out words are abusive than of others
 
-_SPACED = re.compile(r"(?<!\S)(?:\S[ ._-]){3,}\S(?!\S)")
+# Single characters with gaps between them; quotes and closing punctuation may stand around the run.
+_SPACED = re.compile(r"(?<![^\W_])[^\s._-](?:[\s._-]{1,3}[^\s._-]){2,}(?![^\W_])")
+_GAP = re.compile(r"[\s._-]+")
 _OPENING = "\"'()[]{}<>.,;:?#%&*-_=/\\~`…«»“”„"
 _CLOSING = "\"'()[]{}<>.,;:?!#%&*|$-_=+/\\~`…«»“”„"
 _DRAWN_OUT = re.compile(r"(.)\1\1")
@@ -97,8 +103,8 @@ class Restorer:
         self._costs = costs
 
     def restore(self, word: str) -> str:
-        """The likeliest plain form of a lower-case word."""
-        core = word.lstrip(_OPENING).rstrip(_CLOSING)
+        """The likeliest plain form of a lower-case word, or the joined letters of a spelled-out run."""
+        core = word.replace(" ", "").lstrip(_OPENING).rstrip(_CLOSING)
         plain = core.isalpha() and not _DRAWN_OUT.search(core)
         return core if plain or not any(map(str.isalpha, core)) else self.decode(core)
 
@@ -126,12 +132,30 @@ class Restorer:
         return "".join(reversed(out))
 
     def words(self, text: str) -> set[str]:
-        """The distinct lower-case words of a text as written, with spelled-out words joined."""
+        """The distinct lower-case words of a text as written, and its spelled-out runs with a space in each gap."""
         text = text.lower()
-        words = set(text.split())
-        if sum(len(w) == 1 for w in words) > 2 or any(len(w) > 6 and w[1] in "._-" and w[3] in "._-" for w in words):
-            words.update(re.sub(r"[ ._-]", "", m[0]) for m in _SPACED.finditer(text))
-        return words
+        return set(text.split()).union(_GAP.sub(" ", m[0]) for m in _SPACED.finditer(text))
+
+
+def word_costs(texts: Iterable[Iterable[str]]) -> dict[str, float]:
+    """Negative log share of each word that at least three texts hold."""
+    seen = Counter(w for words in texts for w in words if 0 < len(w) <= LONGEST_WORD)
+    total = seen.total()
+    return {w: float(np.log(total / n)) for w, n in seen.items() if n > 2}
+
+
+def split_words(letters: str, costs: dict[str, float]) -> list[str]:
+    """The likeliest words that joined letters are made of."""
+    best = [(0.0, 0)]  # of each length: the cost, and where the last word starts
+    for end in range(1, len(letters) + 1):
+        best.append(min((best[start][0] + costs.get(letters[start:end], LETTER_COST * (end - start + 1)), start)
+                        for start in range(max(0, end - LONGEST_WORD), end)))
+    words, end = [], len(letters)
+    while end:
+        start = best[end][1]
+        words.append(letters[start:end])
+        end = start
+    return words[::-1]
 
 
 def stems(word: str) -> set[str]:
@@ -141,16 +165,17 @@ def stems(word: str) -> set[str]:
 
 @dataclass
 class ToxicityModel:
-    """Abusive stems with the log odds each adds, the log odds without any, and the letter costs."""
+    """Abusive stems with the log odds each adds, the log odds without any, and the costs of letters and words."""
 
     stems: dict[str, float]
     base: float
     costs: np.ndarray
+    words: dict[str, float]
     _clean: set = field(default_factory=set, repr=False)
     _found: dict = field(default_factory=dict, repr=False)
 
     def __getstate__(self):
-        return self.stems, self.base, self.costs
+        return self.stems, self.base, self.costs, self.words
 
     def __setstate__(self, state):
         self.__init__(*state)
@@ -160,7 +185,9 @@ class ToxicityModel:
         for word in restorer.words(text) - self._clean:
             hits = self._found.get(word)
             if hits is None:
-                hits = {s for s in stems(restorer.restore(word)) if s in self.stems}
+                plain = restorer.restore(word)
+                parts = [plain, *split_words(plain, self.words)] if " " in word else [plain]
+                hits = {s for part in parts for s in stems(part) if s in self.stems}
                 if hits:
                     self._found[word] = hits
                 else:
@@ -214,7 +241,9 @@ def fit(texts: list[tuple[str, ...]], labels: list[int], costs: np.ndarray) -> T
         learned[stem] = float(np.log((len(who) + 0.5) / (seen[stem] + 0.5))) - base
         # Longer and shorter forms of a stem say the same once more.
         holders = {s: w for s, w in holders.items() if not s.startswith(stem.rstrip("$")) and not stem.startswith(s)}
-    return ToxicityModel(learned, base, costs)
+    words = word_costs(texts)
+    words |= {w: min(words.get(w, ABUSE_COST), ABUSE_COST) for w in (s.rstrip("$") for s in learned)}
+    return ToxicityModel(learned, base, costs, words)
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
@@ -224,14 +253,20 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", documents: i
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Restorer(costs)
         for batch in batches:
-            words = [sorted({own.restore(w) for w in own.words(t)}) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch.column("label")], ["words", "label"])
+            found = [own.words(t) for t in batch.column("text").to_pylist()]
+            words, runs = (pa.array([sorted({own.restore(w) for w in ws if (" " in w) == spelled}) for ws in found],
+                                    pa.list_(pa.string())) for spelled in (False, True))
+            yield pa.RecordBatch.from_arrays([words, runs, batch.column("label")], ["words", "runs", "label"])
 
-    sample = training_sample(docs, labels, label, documents).mapInArrow(restored, "words array<string>, label int").toArrow()
+    sample = training_sample(docs, labels, label, documents).mapInArrow(
+        restored, "words array<string>, runs array<string>, label int").toArrow()
     one: dict[str, str] = {}
-    texts = {(tuple([one.setdefault(w, w) for w in words.as_py()]), y)
-             for words, y in zip(sample["words"], sample["label"].to_pylist(), strict=True)}
-    del sample, one
+    texts = [[one.setdefault(w, w) for w in words.as_py()] for words in sample["words"]]
+    known = word_costs(texts)
+    for words, runs in zip(texts, sample["runs"].to_pylist(), strict=True):
+        words.extend({w for run in runs for w in split_words(run, known)}.difference(words))
+    texts = {(tuple(sorted(words)), y) for words, y in zip(texts, sample["label"].to_pylist(), strict=True)}
+    del sample, one, known
     ordered = sorted(texts)
     return fit([w for w, _ in ordered], [y for _, y in ordered], costs)
 
