@@ -196,6 +196,17 @@ def test_classifiers_on_their_held_out_fold(spark, sf001):
         assert sum(r["predicted"] == r["label"] for r in rows) / len(rows) >= least
 
 
+def test_quality_features_cover_whole_words():
+    def features(text):
+        return set(quality_model.shape_ngrams(text).tolist())
+
+    # Made-up words with deliberate junk in the middle, and made-up encoded data.
+    assert features("inter#~#national") != features("international")
+    plain = "abcdefgh" * 40
+    assert features(plain[:160] + "#~9Z{]0|" + plain[160:]) > features(plain)
+    assert len(features("abcdefgh" + "Ab3dE6gH" + "a+b/c=d9" + "abcdefgh" * 5)) > 10
+
+
 def test_disguised_words_are_restored(spark):
     # Made-up sentences; the disguised spellings below are deliberate.
     docs = spark.createDataFrame([("the quick idiot and the loser met a stupid crowd in the town",)] * 20, "text string")

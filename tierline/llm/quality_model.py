@@ -1,7 +1,8 @@
 """A quality classifier: a linear support vector machine on Naive Bayes features.
 
 Every word is reduced to its shape: case, closing punctuation, kind of
-characters, and whether it repeats an earlier neighbour. The features of a text
+characters, and whether it repeats an earlier neighbour. Very long words, such as
+encoded data or a script without spaces, count as a row of short parts. The features of a text
 are its distinct n-grams of shapes, so the model judges how a text is written and
 not what it is about. Each n-gram indicator is scaled by the log of the ratio of
 its shares in good and bad texts; on these a linear model is fitted with hinge
@@ -26,18 +27,19 @@ SLOTS = 1 << 20  # n-grams are hashed into so many features
 ORDERS = (1, 2, 3, 4)
 KEEP_FROM = 0.3  # score from which a document counts as good
 KNOWN_WORDS = 500_000  # shapes remembered per Python worker before they are emptied
-_SHAPE = re.compile(r"([A-Z]|[^\W\d_a-z])|([^\W\d_A-Z])|(\d)|(.)", re.S)
+LONGEST_WORD = 48  # characters; longer words are cut into parts
+PART = 8  # characters of such a part
+_SHAPE = re.compile(r"([a-z]+)|([A-Z]+)|(\d+)|([^\W\d_])|(.)", re.S)
 _shapes: dict[str, int] = {}
 
 
 def _shape(word: str) -> int:
     """A small number for the look of a word: runs of capitals, letters, digits and single symbols."""
     runs = []
-    for m in _SHAPE.finditer(word[:4] + word[-4:]):
-        mark = "Aa0"[m.lastindex - 1] if m.lastindex < 4 else m[0]
-        if m.lastindex == 1 and m[0].islower():
-            mark = "a"
-        if not runs or runs[-1] != mark or m.lastindex == 4:
+    for m in _SHAPE.finditer(word):
+        kind = m.lastindex
+        mark = "aA0"[kind - 1] if kind < 4 else m[0] if kind == 5 else "a" if m[0].islower() else "A"
+        if not runs or runs[-1] != mark or kind == 5:
             runs.append(mark)
     value = 17
     for mark in runs:
@@ -53,6 +55,9 @@ def shape_ngrams(text: str) -> np.ndarray:
     words = text.split()
     if not words:
         return np.zeros(0, np.int64)
+    if len(max(words, key=len)) > LONGEST_WORD:
+        words = [part for w in words for part in (
+            [w] if len(w) <= LONGEST_WORD else [w[i : i + PART] for i in range(0, len(w), PART)])]
     known = _shapes.get
     shapes = np.array([known(w) or _shape(w) for w in words], np.uint64)
     numbers: dict[str, int] = {}
