@@ -91,6 +91,16 @@ def test_directory_doubles_only_where_buckets_overflow():
     assert exact_dedup.grow_directory({0: 1}, 2, 6) == (0, {0: 0})
 
 
+def test_copies_are_grouped_within_the_bucket_of_their_key(spark):
+    rows = spark.createDataFrame([(i, f"text {i % 20}") for i in range(60)], "id long, text string").withColumn(
+        "key", exact_dedup.text_key(F.col("text")))
+    depth, slots = exact_dedup.build_directory(rows, bucket_entries=4)
+    index = exact_dedup.build_index(exact_dedup.with_bucket(rows, depth, slots)).collect()
+    assert len(index) == 20 and all(r["group_size"] == 3 and r["keep_id"] >= 40 for r in index)
+    assert all(r["bucket"] == slots[(r["key"] % 2**64) >> (64 - depth)] for r in index)
+    assert max(collections.Counter(r["bucket"] for r in index).values()) <= 4
+
+
 def test_shards_are_even_and_reproducible(odd):
     def places(rows):
         return sorted((str(r["doc_id"]), r["shard"], r["slot"]) for r in sharding.assign_shards(rows, ["doc_id"], 4).collect())

@@ -3,8 +3,9 @@
 Every distinct text gets one index entry under a 64-bit key. Entries live in
 buckets, and a bucket covers one range of keys. A directory maps the leading
 bits of a key to its bucket: where a bucket overflows, it is split by one more
-bit, and the directory doubles when it needs that bit. One task owns and writes
-each bucket. Different texts under one key form a chain; they are told apart by
+bit, and the directory doubles when it needs that bit. The directory is grown from
+the keys alone; then it leads every document to its bucket, where copies are grouped
+and later looked up. One task owns and writes each bucket. Different texts under one key form a chain; they are told apart by
 comparing their bytes, never by the key alone.
 
 All of this is DataFrame work. Copies are combined before every shuffle, so a
@@ -57,31 +58,34 @@ def grow_directory(sizes: dict[int, int], depth: int, capacity: int) -> tuple[in
     return doubled, slots
 
 
-def build_index(docs: DataFrame, doc_id: str, text: str, bucket_entries: int = BUCKET_ENTRIES,
-                key_bits: int = 64) -> DataFrame:
+def build_directory(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> tuple[int, dict[int, int]]:
+    """The directory's depth and slots for the distinct values of the column key."""
+    keys = stored(keys.select("key").distinct(), "text-keys")
+    depth = max(keys.count() // bucket_entries, 1).bit_length() + SPLIT_BITS
+    # At most 2**(SPLIT_BITS + 1) rows for each bucket_entries keys.
+    sizes = {r["slot"]: r["n"] for r in keys.groupBy(_leading(F.col("key"), depth).alias("slot"))
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    return grow_directory(sizes, depth, bucket_entries)
+
+
+def with_bucket(rows: DataFrame, depth: int, slots: dict[int, int]) -> DataFrame:
+    """Add the bucket that the directory has for each row's key."""
+    if not depth:
+        return rows.withColumn("bucket", F.lit(0).cast("long"))
+    directory = rows.sparkSession.createDataFrame(sorted(slots.items()), "slot long, bucket long")
+    return rows.withColumn("slot", _leading(F.col("key"), depth)).join(F.broadcast(directory), "slot").drop("slot")
+
+
+def build_index(rows: DataFrame) -> DataFrame:
     """Write the index of all distinct texts to shared files and return it.
 
-    Columns: key, text_sha256, keep_id (the largest id), group_size, bucket.
-    ``key_bits`` below 64 makes keys collide, to exercise the chains.
+    ``rows`` has the columns id, text, key and bucket; the index has key,
+    text_sha256, keep_id (the largest id), group_size and bucket.
     """
-    spark = docs.sparkSession
-    # Grouping by key and text compares the bytes of texts that share a key.
-    chains = stored(
-        docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-        .withColumn("key", text_key(F.col("text"), key_bits))
-        .groupBy("key", "text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "text-chains")
-    entries = chains.count()
-    depth = max(entries // bucket_entries, 1).bit_length() + SPLIT_BITS
-    # At most 2**(SPLIT_BITS + 1) rows for each bucket_entries texts.
-    sizes = {r["slot"]: r["n"] for r in chains.groupBy(_leading(F.col("key"), depth).alias("slot"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    depth, slots = grow_directory(sizes, depth, bucket_entries)
-    if depth:
-        directory = spark.createDataFrame(sorted(slots.items()), "slot long, bucket long")
-        chains = chains.withColumn("slot", _leading(F.col("key"), depth)).join(F.broadcast(directory), "slot").drop("slot")
-    else:
-        chains = chains.withColumn("bucket", F.lit(0).cast("long"))
+    spark = rows.sparkSession
+    # Grouping by text within a bucket and key compares the bytes of texts that share a key.
+    chains = (rows.groupBy("bucket", "key", "text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+              .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size", "bucket"))
     path = new_run_folder(spark, "text-index")
     chains.repartition("bucket").sortWithinPartitions("bucket", "key").write.partitionBy("bucket").parquet(path)
     return spark.read.schema("key long, text_sha256 string, keep_id long, group_size long, bucket long").parquet(path)
@@ -101,13 +105,16 @@ def mark_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     the row with the largest id is kept. Rows that repeat an id and its text stand
     for one document, so all of them are kept or dropped together. A null id is
     never kept beside a known one; where all ids of a group are null, keep_id is
-    null and its rows are kept. An empty table gives no rows.
+    null and its rows are kept. An empty table gives no rows. ``key_bits`` below 64
+    makes keys collide, to exercise the chains.
     """
-    index = build_index(docs, doc_id, text, bucket_entries, key_bits)
+    rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
+        "key", text_key(F.col("text"), key_bits))
+    rows = with_bucket(rows, *build_directory(rows, bucket_entries))
+    index = build_index(rows)
     # The digest names the entry within a key's chain.
-    digests = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).select(
-        "doc_id", text_key(F.col("text"), key_bits).alias("key"), F.sha2("text", 256).alias("text_sha256"))
-    return digests.join(index, ["key", "text_sha256"]).select(
+    digests = rows.select(F.col("id").alias("doc_id"), "bucket", "key", F.sha2("text", 256).alias("text_sha256"))
+    return digests.join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
