@@ -21,6 +21,7 @@ import json
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,10 +41,15 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2_000, 10_000  # texts that train the dict
 DICTIONARY_BYTES = 64 * 1024
 LEVEL = 3
 READ_BYTES = 4_000_000  # compressed ids read at once
-KNOWN_WORDS, LONGEST_KNOWN = 200_000, 40  # remembered for each Python worker, and their most characters
+KNOWN_WORDS, LONGEST_KNOWN = 1_000_000, 40  # remembered for each Python worker, and their most characters
 
 _SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Latin letters with a line break before or punctuation behind them: such tokenizers always split there.
+_PLAIN = re.compile(r"(\n?)( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]*)")
+# How byte-level tokenizers write a byte: printable Latin-1 characters stand for themselves, the others follow from 256 on.
+_PRINTABLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b != 173]
+_BYTE_SIGNS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
 
 _FILES = "part long, file string, first_doc_id long, last_doc_id long, documents long, tokens long"
 
@@ -53,6 +59,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _merger(vocabulary: dict[str, int]):
+    """Merges the bytes of one word as the vocabulary's model does, whose ids follow the order of its merges.
+
+    ``tiktoken`` does this several times as fast as ``tokenizers``, which counts for words seen once.
+    """
+    import tiktoken
+
+    byte_of = {chr(sign): byte for byte, sign in _BYTE_SIGNS.items()} | {chr(b): b for b in _PRINTABLE}
+    ranks = {bytes(map(byte_of.get, piece)): i for piece, i in vocabulary.items() if all(c in byte_of for c in piece)}
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class TextEncoder:
     """Encodes texts as the ``tokenizers`` library does, remembering the ids of frequent words.
 
@@ -73,24 +91,36 @@ class TextEncoder:
                          and not splits.get("add_prefix_space") and splits.get("use_regex", True))
         self._known: dict[str, bytes] = {}
 
+        self._merge = _merger(spec["model"]["vocab"]) if self._by_word else None
+
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def _encode_word(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if plain is None:
+            return self._encode(word)
+        head, stem, tail = plain.groups()
+        if head or tail:
+            return b"".join([self._ids(part) for part in plain.groups() if part])
+        return array("H" if self.dtype.itemsize == 2 else "I", self._merge(stem)).tobytes()
+
+    def _ids(self, word: str) -> bytes:
+        ids = self._known.get(word)
+        if ids is None:
+            ids = self._encode_word(word)
+            if len(word) <= LONGEST_KNOWN:
+                if len(self._known) >= KNOWN_WORDS:
+                    self._known.clear()
+                self._known[word] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
         """The ids of a text, each as ``dtype``."""
         if not self._by_word:
             return self._encode(text)
-        known, out = self._known, []
-        for word in _WORDS.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = self._encode(word)
-                if len(word) <= LONGEST_KNOWN:
-                    if len(known) >= KNOWN_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        known = self._known.get
+        return b"".join([known(word) or self._ids(word) for word in _WORDS.findall(text)])
 
 
 @lru_cache(maxsize=1)
@@ -104,18 +134,19 @@ def _dictionary(data: bytes):
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str, text: str = "text") -> bytes:
+def train_dictionary(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> bytes:
     """A zstandard dictionary for the ids of the documents; empty if there are too few to learn from.
 
-    It is trained on a bounded sample, spread over the table by a hash of the text. Long
+    It is trained on a bounded sample, spread over the table by a hash of the rows. Long
     texts gain nothing from a dictionary and take no part.
     """
     import zstandard
 
     encode = F.arrow_udf(lambda texts: pa.array([_encoder(tokenizer).encode(t.as_py()) for t in texts], pa.binary()), "binary")
-    short = docs.select(F.col(text).alias("text")).where(F.length("text").between(1, SAMPLE_CHARACTERS))
-    chosen = short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
-    samples = chosen.select(encode("text").alias("ids")).toArrow()["ids"].to_pylist()
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
+    chosen = docs.where(F.xxhash64(doc_id, text).bitwiseAND((1 << 53) - 1) < share * (1 << 53)).where(
+        F.length(text).between(1, SAMPLE_CHARACTERS)).limit(2 * SAMPLE_DOCUMENTS)
+    samples = chosen.select(encode(text).alias("ids")).toArrow()["ids"].to_pylist()
     if sum(map(len, samples)) < 8 * DICTIONARY_BYTES:
         return b""
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -181,7 +212,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         spec = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast((spec, dictionary := train_dictionary(docs, spec, text)))
+    shared = docs.sparkSession.sparkContext.broadcast((spec, dictionary := train_dictionary(docs, spec, doc_id, text)))
     key = hashlib.sha256(dictionary).hexdigest() if dictionary else ""
     store, path = _open(folder)
     store.create_dir(path)
