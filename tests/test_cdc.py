@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tierline.operators.cdc import apply_changes, state_as_of, version_history
+from tierline.operators.cdc import apply_changes, snapshot_changes, state_as_of, version_history
 
 VALUES = ["Name"]
 
@@ -181,3 +181,17 @@ def test_late_changes_count_and_deleted_keys_stay_deleted(spark, scratch):
     assert {r.CustomerId: r.LastName for r in late.collect()} == {1: "new", 2: "late"}
     back = merge_into_target(spark, target, None, delivered((31, "I", 3, "back")), "a")
     assert {r.CustomerId: r.LastName for r in back.collect()} == {1: "new", 2: "late", 3: "back"}
+
+
+def test_snapshot_changes_lead_from_one_extract_to_the_other(spark):
+    # Made-up extracts: a changed case, a value that became null, an unchanged null, a new and a gone key.
+    old = spark.createDataFrame([(1, "a", None), (2, "b", "x"), (3, None, None), (4, "d", "y")], "id long, a string, b string")
+    new = spark.createDataFrame([(1, "A", None), (2, "b", None), (3, None, None), (5, "e", None)], "id long, a string, b string")
+    changes = snapshot_changes(old, new, "id", ["a", "b"])
+    found = {r["id"]: (r["Operation"], r["changed_columns"], r["a"], r["b"]) for r in changes.collect()}
+    assert found == {1: ("U", ["a"], "A", None), 2: ("U", ["b"], "b", None), 4: ("D", None, None, None), 5: ("I", None, "e", None)}
+    applied = apply_changes(old.selectExpr("*", "CAST(NULL AS BIGINT) AS last_change_seq"), changes.selectExpr("*", "1L AS ChangeSeq"), "id", ["a", "b"])
+    assert sorted(map(tuple, applied.drop("last_change_seq").collect())) == sorted(map(tuple, new.collect()))
+    back = {r["id"]: r["Operation"] for r in snapshot_changes(new, old, "id", ["a", "b"]).collect()}
+    assert back == {1: "U", 2: "U", 4: "I", 5: "D"}
+    assert snapshot_changes(new, new, "id", ["a", "b"]).count() == 0

@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from tierline.plans.customers import LayerTargets, build_silver, run_customer_load, run_id_of, stamp_bronze
+from tierline.plans.customers import (
+    LayerTargets,
+    build_silver,
+    read_customer_extract,
+    remove_replaced_loads,
+    run_customer_load,
+    run_id_of,
+    stamp_bronze,
+    stored_layer_counts,
+)
 from tierline.plans.layers_jobs import (
     incremental_customer_extract,
     read_incremental_bronze,
@@ -166,3 +176,30 @@ def test_order_headers_load_reconciles_each_layer(spark, sf0001, scratch):
     assert gold.count() == heads.select("SalesOrderId").distinct().count()
     recon = spark.read.parquet(f"{targets.report_location}/*/reconciliation")
     assert sorted((r.layer, r.ok) for r in recon.collect()) == [("bronze", True), ("gold", True), ("silver", True)]
+
+
+def test_a_location_whose_first_write_stopped_is_not_served(spark, scratch):
+    loc = f"{scratch}/first"
+    spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(snapshot_location(loc, "r1"))
+    with pytest.raises(FileNotFoundError, match="no complete snapshot"):
+        read_layer(spark, loc)
+    publish_layer(spark, spark.range(9), loc, None, "r1")
+    assert read_layer(spark, loc).count() == 9
+
+
+def test_replaced_loads_are_removed_and_the_newest_complete_one_stays(spark, sf0001, scratch):
+    extract = read_customer_extract(spark, sf0001)
+    targets = LayerTargets.under(f"{scratch}/replaced", "c", "replaced_")
+    assert remove_replaced_loads(spark, targets) == []
+    foreign = snapshot_location(targets.bronze_location, "old")  # as if another process had written it
+    stamp_bronze(extract.limit(3), RUN, "other").write.parquet(foreign)
+    for label in ("a", "b"):
+        load = run_customer_load(spark, extract, targets, RUN, label, with_report=False)
+    run_customer_load(spark, extract, targets, RUN, "stopped", with_report=False, upto="silver")
+    shown = sorted(read_table_by_name(spark, targets.gold_table).collect())
+    assert len(remove_replaced_loads(spark, targets)) == 3
+    assert remove_replaced_loads(spark, targets) == []
+    assert sorted(read_table_by_name(spark, targets.gold_table).collect()) == shown
+    assert all(layer_is_complete(spark, s) for s in (load.bronze_snapshot, load.silver_snapshot, load.gold_snapshot))
+    found = {(r.layer, r.source_system) for r in stored_layer_counts(spark, targets).collect()}
+    assert found == {("bronze", "other"), ("bronze", "b"), ("silver", "b"), ("gold", "b"), ("bronze", "stopped"), ("silver", "stopped")}

@@ -13,9 +13,11 @@ from tierline.plans import (
     checks,
     customer_steps,
     customers,
+    deliveries,
     dimensions,
     identity,
     layers_jobs,
+    masters,
     orders,
     reports,
 )
@@ -75,6 +77,12 @@ JOBS = {
     "order_sales_fact": orders.order_sales_fact,
     "customer_dimension_history": dimensions.customer_dimension_history,
     "order_customer_as_of": dimensions.order_customer_as_of,
+    "customer_delivery_load": deliveries.customer_delivery_load,
+    "customer_master_merge": masters.customer_master_merge,
+    "customer_snapshot_changes": changes.customer_snapshot_changes,
+    "payment_duplicate_report": catalog.payment_duplicate_report,
+    "products_bought_together": orders.products_bought_together,
+    "customer_cohort_retention": orders.customer_cohort_retention,
     "source_column_pruning": customers.read_customer_extract,
     "select_reorder": customer_steps.reordered,
     "derive_columns": customer_steps.with_derived_columns,

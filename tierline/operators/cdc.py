@@ -141,3 +141,23 @@ def extend_history(history: DataFrame, change_log: DataFrame, new_changes: DataF
     log = change_log.join(touched, is_touched, "left_semi").unionByName(new_changes).dropDuplicates([seq_col])
     rebuilt = version_history(log, key, value_cols, seq_col=seq_col, **kwargs)
     return history.join(touched, is_touched, "left_anti").unionByName(rebuilt)
+
+
+def snapshot_changes(earlier: DataFrame, later: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
+    """What turned one full extract into a later one, for sources without a change feed.
+
+    Both extracts hold one row per non-null ``key``. A key that differs gets one row: Operation 'I',
+    'U' or 'D', for updates the names of the changed columns in ``changed_columns``, and the later
+    values (null for 'D'). Null equals null, and text is compared exactly.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col(quote(key)).alias(f"{name}_key"), F.struct(*[F.col(quote(c)) for c in value_cols]).alias(name))
+
+    both = side(earlier, "old").join(side(later, "new"), F.col("old_key") == F.col("new_key"), "full")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in value_cols]))
+    operation = F.when(F.col("old_key").isNull(), "I").when(F.col("new_key").isNull(), "D").when(F.size(changed) > 0, "U")
+    return both.select(
+        F.coalesce("new_key", "old_key").alias(key), operation.alias("Operation"),
+        F.when(operation == "U", changed).alias("changed_columns"), *[F.col("new")[c].alias(c) for c in value_cols],
+    ).where(F.col("Operation").isNotNull())

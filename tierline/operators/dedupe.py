@@ -49,8 +49,3 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     step, so re-sent copies are collapsed before they are shuffled.
     """
     return df.dropDuplicates(list(keys))
-
-
-def exact_dedupe(df: DataFrame) -> DataFrame:
-    """Distinct whole rows."""
-    return df.distinct()

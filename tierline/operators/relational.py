@@ -1,4 +1,4 @@
-"""Small relational helpers: current versions, ranking, time arithmetic, joins and reports.
+"""Small relational helpers: current versions, ranking and time arithmetic.
 
 Joins are left to Catalyst and adaptive execution: no side is broadcast by
 hint, so a side is broadcast only when its measured size is under
@@ -78,25 +78,3 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
 def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Global ascending sort, nulls first (a range shuffle)."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows where ``predicate`` is true; false and unknown rows are dropped."""
-    return df.where(predicate)
-
-
-def enrich_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join on ``on``; a null key never matches."""
-    if how not in ("inner", "left"):
-        raise ValueError("enrich_join supports inner and left joins")
-    return left.join(right, list(on), how)
-
-
-def aggregate_report(df: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
-    """Grouped business measures."""
-    return df.groupBy(*keys).agg(*measures)
-
-
-def tag_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    """Append constant columns."""
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})

@@ -129,3 +129,15 @@ def latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per non-null CustomerId its latest crm_customers row (all columns)."""
     c = read_source(spark, source_dir, "crm_customers").where(F.col("CustomerId").isNotNull())
     return keep_latest(c, ["CustomerId"], ["ModifiedDate"])
+
+
+def payment_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments notified again with a changed amount or status, with their first and last notification."""
+    n = dedupe_by_key(read_source(spark, source_dir, "payment_notifications"), ["NotificationId"]).withColumn("Status", normalize_code("Status", "lower"))
+    end = F.struct("ReceivedAt", "NotificationId", "Status", "Amount")
+    p = n.groupBy("PaymentId").agg(F.count(F.lit(1)).alias("notifications"), F.count_distinct("Status").alias("statuses"),
+                                   F.count_distinct("Amount").alias("amounts"), F.min(end).alias("first"), F.max(end).alias("last"))
+    return p.where("statuses > 1 OR amounts > 1").select(
+        "PaymentId", "notifications", "statuses", "amounts", F.col("first.Status").alias("first_status"), F.col("last.Status").alias("last_status"),
+        F.col("first.Amount").alias("first_amount"), F.col("last.Amount").alias("last_amount"),
+        F.col("first.ReceivedAt").alias("first_received"), F.col("last.ReceivedAt").alias("last_received"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.audit import ingestion_date_text, resolve_run_time
-from tierline.operators.cdc import apply_changes, extend_history, state_as_of, version_history
+from tierline.operators.cdc import apply_changes, extend_history, snapshot_changes, state_as_of, version_history
 from tierline.operators.dedupe import dedupe_by_key, keep_latest
 from tierline.operators.relational import month_text, whole_seconds_between
 from tierline.plans.customers import build_gold, cleanse_customers, run_id_of
@@ -97,6 +97,13 @@ def customer_cdc_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
                              read_source(spark, source_dir, "customer_cdc"), "merge")
 
 
+def customer_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inserted, updated and deleted customers between the extract and its state after the change feed."""
+    earlier = customer_start_state(spark, source_dir)
+    later = merge_customer_changes(earlier, read_source(spark, source_dir, "customer_cdc"))
+    return snapshot_changes(earlier, later, "CustomerId", CUSTOMER_VALUES)
+
+
 def record_history(spark: SparkSession, location: str, table_name: str | None, changes: DataFrame,
                    delivery: str) -> DataFrame:
     """Bring the version history kept at ``location`` up to date with one delivery of changes.

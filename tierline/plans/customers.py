@@ -28,7 +28,15 @@ from tierline.operators.dedupe import keep_latest
 from tierline.operators.quality import quality_report
 from tierline.sources.extract import CUSTOMER_EXTRACT_COLUMNS, read_source
 from tierline.sources.jdbc import JdbcConnection, read_table
-from tierline.sources.layers import publish_layer, read_layer, read_table_by_name, write_layer
+from tierline.sources import storage
+from tierline.sources.layers import (
+    CURRENT,
+    publish_layer,
+    read_layer,
+    read_table_by_name,
+    remove_replaced_snapshots,
+    write_layer,
+)
 from tierline.sources.workspace import new_run_folder
 
 CUSTOMER_KEY = "CustomerId"
@@ -175,9 +183,9 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
     layers are built and never stops the load. Each layer is published as the
     snapshot of this run and, right after its write, its stored row count is
     reconciled with the count the source implies; the reconciliation rows are
-    kept with the run. A rerun with the same run time resumes after the last
-    complete layer, so a stopped run followed by a rerun ends in the same
-    state as one clean run. ``upto`` stops after 'bronze' or 'silver'.
+    kept with the run. A rerun writes every layer again, so a stopped run followed
+    by a rerun ends in the same state as one clean run. ``upto`` stops after
+    'bronze' or 'silver'. What a load replaced stays stored until ``remove_replaced_loads``.
 
     With ``check_stored_bronze`` the source is read once: bronze is landed
     first and the report and expected counts are taken from the stored bronze
@@ -185,7 +193,7 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
     see different rows.
     """
     rid = run_id_of(run_time)
-    # Each attempt keeps its own report folder; a rerun never rewrites an earlier attempt's files.
+    # Each attempt keeps its own folders, which its name ties together; a rerun never rewrites an earlier attempt's files.
     attempt = uuid.uuid4().hex[:12]
     report_root = f"{targets.report_location}/run={rid}.{attempt}" if targets.report_location else None
     report = None
@@ -193,7 +201,7 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
 
     def land_bronze():
         w = publish_layer(spark, stamp_bronze(extract, run_time, source_label),
-                          targets.bronze_location, targets.bronze_table, rid, targets.fmt)
+                          targets.bronze_location, targets.bronze_table, rid, targets.fmt, attempt=attempt)
         return w, read_layer(spark, w.snapshot, targets.fmt)
 
     bronze_w = bronze = None
@@ -233,14 +241,14 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
     reconcile("bronze", bronze)
 
     silver_w = publish_layer(spark, build_silver(bronze, run_time), targets.silver_location,
-                             targets.silver_table, rid, targets.fmt)
+                             targets.silver_table, rid, targets.fmt, attempt=attempt)
     silver = read_layer(spark, silver_w.snapshot, targets.fmt)
     if upto == "silver":
         return CustomerLoad(report, bronze_w.snapshot, silver_w.snapshot, "", None, silver)
     reconcile("silver", silver)
 
     gold_w = publish_layer(spark, build_gold(silver), targets.gold_location,
-                           targets.gold_table, rid, targets.fmt)
+                           targets.gold_table, rid, targets.fmt, attempt=attempt)
     gold_stored = read_layer(spark, gold_w.snapshot, targets.fmt)
     reconcile("gold", gold_stored)
     recon = checks[0].unionByName(checks[1]).unionByName(checks[2])
@@ -249,6 +257,31 @@ def run_customer_load(spark: SparkSession, extract: DataFrame, targets: LayerTar
     return CustomerLoad(report, bronze_w.snapshot, silver_w.snapshot, gold_w.snapshot, recon, gold)
 
 
+def remove_replaced_loads(spark: SparkSession, targets: LayerTargets) -> list[str]:
+    """Remove the stored layers of loads that the newest complete load replaced; return their folders.
+
+    A load is complete with its gold layer, the last it writes. Its bronze and silver stay too, also when a
+    later load stopped after writing newer ones. Only layers written by this process are removed.
+    """
+    current = storage.read_text_file(spark, f"{targets.gold_location}/{CURRENT}")
+    if current is None:
+        return []
+    layers = [(targets.bronze_location, targets.bronze_table), (targets.silver_location, targets.silver_table),
+              (targets.gold_location, targets.gold_table)]
+    return [folder for location, name in layers
+            for folder in remove_replaced_snapshots(spark, location, f"{location.rstrip('/')}/{current}", name)]
+
+
+def stored_layer_counts(spark: SparkSession, targets: LayerTargets) -> DataFrame:
+    """Rows stored under each layer's location, whatever snapshot holds them: layer, source_system, rows."""
+    parts = []
+    for layer, location in (("bronze", targets.bronze_location), ("silver", targets.silver_location), ("gold", targets.gold_location)):
+        rows = spark.read.format(targets.fmt).option("recursiveFileLookup", "true").load(location)
+        parts.append(rows.groupBy("source_system").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(layer).alias("layer"), "source_system", "rows"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def load_customers_from_database(spark: SparkSession, conn: JdbcConnection, table: str, targets: LayerTargets,
                                  run_time: str | None = None, source_label: str = DEFAULT_SOURCE_LABEL,
                                  num_partitions: int = 8) -> CustomerLoad:

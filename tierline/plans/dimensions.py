@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.operators.asof import latest_version_at
 from tierline.operators.cdc import sequence_within_key
 from tierline.operators.relational import current_orders
 from tierline.sources.extract import read_source
@@ -42,15 +43,12 @@ def customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def orders_with_customer_as_of(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each order with the customer version valid at its OrderDate (left join; none before the first)."""
-    v = versions.select(F.col("CustomerId").alias("__cid"), "version", "Title", "FirstName", "LastName",
-                        "CompanyName", "SalesPerson", "valid_from", "valid_to")
-    cond = ((orders["CustomerId"] == v["__cid"])
-            & (v["valid_from"].isNull() | (v["valid_from"] <= orders["OrderDate"]))
-            & (v["valid_to"].isNull() | (orders["OrderDate"] < v["valid_to"])))
-    return orders.join(v, cond, "left").select(
-        "SalesOrderId", "OrderDate", "CustomerId", F.col("version").alias("customer_version"),
-        "Title", "FirstName", "LastName", "CompanyName", "SalesPerson")
+    """Each order with the customer version valid at its OrderDate (null before the first version)."""
+    found = latest_version_at(orders, versions.select("CustomerId", "version", "Title", "FirstName", "LastName", "CompanyName",
+                                                      "SalesPerson", "valid_from"),
+                              "CustomerId", "OrderDate", "valid_from", ["version"], out="customer")
+    return found.select("SalesOrderId", "OrderDate", "CustomerId", F.col("customer.version").alias("customer_version"),
+                        *[F.col(f"customer.{c}").alias(c) for c in ("Title", "FirstName", "LastName", "CompanyName", "SalesPerson")])
 
 
 def order_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ both sides, and both sides arrive hash-partitioned on SalesOrderId.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.audit import resolve_run_time
@@ -230,3 +230,43 @@ def order_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     publish_layer(spark, fact, f"{folder}/gold/order_sales_fact", "gold.order_sales_fact",
                   run_id_of(resolve_run_time(spark)), partition_by=["order_month"])
     return read_table_by_name(spark, "gold.order_sales_fact").drop("order_month")
+
+
+def bought_together(lines: DataFrame, k: int) -> DataFrame:
+    """For each product the ``k`` others found in the most of its orders: ProductId, rank, other_product_id, orders, share.
+
+    An order holds a product once, however many lines name it. Pairs are formed inside an order only and
+    counted before they are shuffled, so neither a product on very many orders nor a bulk order gathers
+    rows in one task. Ties go to the smaller id.
+    """
+    baskets = lines.where("ProductId IS NOT NULL").select("SalesOrderId", "ProductId").repartition("SalesOrderId").distinct()
+    other = baskets.select("SalesOrderId", F.col("ProductId").alias("other"))
+    pairs = baskets.join(other, "SalesOrderId").where("ProductId < other").groupBy("ProductId", "other").agg(F.count(F.lit(1)).alias("orders"))
+    both = pairs.select("ProductId", F.inline(F.array(
+        F.struct(F.col("ProductId").alias("product"), F.col("other").alias("other_product_id"), "orders"),
+        F.struct(F.col("other").alias("product"), F.col("ProductId").alias("other_product_id"), "orders")))).drop("ProductId")
+    best = Window.partitionBy("product").orderBy(F.desc("orders"), "other_product_id")
+    top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return top.join(baskets.groupBy("ProductId").agg(F.count(F.lit(1)).alias("all_orders")), F.col("product") == F.col("ProductId")).select(
+        "ProductId", "rank", "other_product_id", "orders", (F.col("orders") / F.col("all_orders")).alias("share"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` products most often bought in the same order, for every product."""
+    return bought_together(_lines(spark, source_dir), k)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again, by months after it."""
+    orders = current_orders(_headers(spark, source_dir), ["OrderDate", "Status", "CustomerId"]).where(
+        (~F.col("Status").isin(4, 6)) & F.col("CustomerId").isNotNull())
+    month = F.year("OrderDate") * 12 + F.month("OrderDate") - 1
+    # One row per customer and month, so a customer with very many orders is small before it meets its first month.
+    monthly = stored(orders.groupBy("CustomerId", month.alias("month")).agg(F.count(F.lit(1)).alias("n")), "customer-months")
+    first = monthly.groupBy("CustomerId").agg(F.min("month").alias("first"))
+    active = monthly.join(first, "CustomerId").groupBy("first", (F.col("month") - F.col("first")).alias("months_after")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("n").alias("orders"))
+    sizes = first.groupBy("first").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return active.join(sizes, "first").select(cohort.alias("cohort"), F.col("months_after").cast("int").alias("months_after"), "cohort_customers",
+                                              "customers", "orders", (F.col("customers") / F.col("cohort_customers")).alias("retention"))

@@ -38,11 +38,6 @@ def read_source(spark: SparkSession, source_dir: str, table: str,
     return df
 
 
-def source_columns(df: DataFrame) -> list[str]:
-    """Column names of a source table, in source order."""
-    return list(df.columns)
-
-
 def quote(name: str) -> str:
     """Quote a column name for ``select``/``col`` so dots and spaces are literal."""
     return "`" + name.replace("`", "``") + "`"

@@ -17,6 +17,9 @@ Parquet tables do not notice new files or a new schema by themselves, so the
 registration refreshes, re-points or recreates the entry as needed. Only
 external entries are ever dropped, and dropping an external entry keeps its
 files.
+
+Published layers keep their old snapshots until ``remove_replaced_snapshots``
+is called. It removes only folders that this process wrote itself.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ CURRENT = "_current"  # file at a published layer's location that names its curr
 # Upper bound on rows per file in partitioned layers, so files stay a manageable size.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# The snapshot folders that this process began to write, by layer location, oldest first.
+_written: dict[str, list[str]] = {}
+
 
 @dataclass(frozen=True)
 class LayerWriteResult:
@@ -70,18 +76,24 @@ def write_layer(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, mode: s
 
 
 def read_layer(spark: SparkSession, location: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Read the current rows of a layer location, published or written directly."""
-    current = storage.read_text_file(spark, f"{location.rstrip('/')}/{CURRENT}")
-    return spark.read.format(fmt).load(f"{location.rstrip('/')}/{current}" if current else location)
+    """Read the current rows of a layer location, published or written directly.
+
+    A location whose first snapshot is unfinished has no current rows and raises an error.
+    """
+    place = location.rstrip("/")
+    current = storage.read_text_file(spark, f"{place}/{CURRENT}")
+    if current is None and storage.glob(spark, f"{place}/run=*.*"):
+        raise FileNotFoundError(f"{location} holds no complete snapshot yet; its first load did not finish")
+    return spark.read.format(fmt).load(f"{place}/{current}" if current else location)
 
 
 def _safe(run_id: str) -> str:
     return re.sub(r"[^0-9A-Za-z_-]", "", run_id)
 
 
-def snapshot_location(location: str, run_id: str) -> str:
-    """A fresh snapshot folder for one attempt of run ``run_id``: ``<location>/run=<id>.<attempt>``."""
-    return f"{location.rstrip('/')}/run={_safe(run_id)}.{uuid.uuid4().hex[:12]}"
+def snapshot_location(location: str, run_id: str, attempt: str | None = None) -> str:
+    """The snapshot folder of one attempt of run ``run_id``, a fresh one by default: ``<location>/run=<id>.<attempt>``."""
+    return f"{location.rstrip('/')}/run={_safe(run_id)}.{attempt or uuid.uuid4().hex[:12]}"
 
 
 def complete_snapshot(spark: SparkSession, location: str, run_id: str) -> str | None:
@@ -97,14 +109,16 @@ def layer_is_complete(spark: SparkSession, snapshot: str) -> bool:
 
 def publish_layer(spark: SparkSession, df: DataFrame, location: str, table_name: str | None,
                   run_id: str, fmt: str = DEFAULT_FORMAT,
-                  partition_by: Sequence[str] | None = None) -> LayerWriteResult:
+                  partition_by: Sequence[str] | None = None, attempt: str | None = None) -> LayerWriteResult:
     """Write ``df`` as the snapshot of run ``run_id`` and point ``table_name`` at it.
 
     Each call writes a folder of its own, so files of a stopped attempt are
     never overwritten or mixed in, and a repeated run id never keeps old rows.
-    Location and name move only after the snapshot is complete.
+    Location and name move only after the snapshot is complete. Layers of one load
+    can share an ``attempt``, which then names the folder in each of them.
     """
-    snapshot = snapshot_location(location, run_id)
+    snapshot = snapshot_location(location, run_id, attempt)
+    _written.setdefault(location.rstrip("/"), []).append(snapshot)
     write_layer(df, snapshot, fmt=fmt, mode="errorifexists", partition_by=partition_by)
     storage.write_text_file(spark, f"{location.rstrip('/')}/{CURRENT}", snapshot.rsplit("/", 1)[1])
     if table_name:
@@ -112,6 +126,27 @@ def publish_layer(spark: SparkSession, df: DataFrame, location: str, table_name:
     return LayerWriteResult(location=location, snapshot=snapshot)
 
 
+def remove_replaced_snapshots(spark: SparkSession, location: str, complete: str, table_name: str | None = None) -> list[str]:
+    """Remove the snapshots of a layer that ``complete``, a snapshot of this process, replaced.
+
+    Snapshots this process wrote before it go, whole or half-written; later ones stay, as their
+    loads may still run, and so does the one that ``table_name`` shows. Folders of other
+    processes are left alone. Returns what was removed.
+    """
+    written = _written.get(location.rstrip("/"), [])
+    if complete not in written or not layer_is_complete(spark, complete):
+        return []
+    info = _table_info(spark, table_name) if table_name else None
+    shown = (info or {}).get("Location", "").rstrip("/")
+    removed = []
+    for snapshot in written[: written.index(complete)]:
+        if storage.qualified(spark, snapshot).rstrip("/") != shown:
+            storage.remove_folder(spark, snapshot)
+            written.remove(snapshot)
+            removed.append(snapshot)
+    return removed
+
+
 def _split_name(name: str) -> list[str]:
     return [p.strip("`") for p in name.split(".")]
 

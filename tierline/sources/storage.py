@@ -43,6 +43,13 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     files.rename(fs.makeQualified(draft), fs.makeQualified(hpath), how)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all files in it. Callers pass only folders that they made themselves."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath) and not fs.delete(hpath, True):
+        raise OSError(f"{path} could not be removed")
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by ``write_text_file``; None when absent.
 
