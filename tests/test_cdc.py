@@ -112,8 +112,8 @@ def test_merge_into_target_skips_applied_changes(spark, sf0001, scratch):
     cdc = spark.read.parquet(f"{sf0001}/customer_cdc.parquet")
     target = f"{scratch}/target"
     init_target(spark, customer_start_state(spark, sf0001), target, "cdc_t.current")
-    first = sorted(merge_into_target(spark, target, "cdc_t.current", cdc, "a").collect())
-    again = sorted(merge_into_target(spark, target, "cdc_t.current", cdc, "b").collect())
+    first = sorted(merge_into_target(spark, target, "cdc_t.current", cdc).collect())
+    again = sorted(merge_into_target(spark, target, "cdc_t.current", cdc).collect())
     assert first == again
     assert sorted(spark.table("cdc_t.current").collect()) == first
 
@@ -147,12 +147,13 @@ def test_refresh_touches_only_changed_keys(spark, sf0001, scratch):
         feed_once,
         refresh_curated_customers,
     )
+    from tierline.sources.buckets import read_buckets
 
     start = customer_start_state(spark, sf0001)
     first = build_curated_customers(spark, start, scratch, "2024-01-01 00:00:00")
     cdc = spark.read.parquet(f"{sf0001}/customer_cdc.parquet")
-    refreshed = refresh_curated_customers(spark, first, cdc, scratch, "2024-07-03 12:00:00")
-    gold = spark.read.parquet(refreshed.gold)
+    refreshed = refresh_curated_customers(spark, first, cdc, "2024-07-03 12:00:00")
+    gold = read_buckets(spark, refreshed.gold)
     touched = {r.CustomerId for r in feed_once(cdc).select("CustomerId").distinct().collect()}
     stamps = {r.CustomerId: str(r.processed_timestamp) for r in gold.collect()}
     assert stamps and all(("2024-07-03" in v) == (k in touched) for k, v in stamps.items())
@@ -176,10 +177,10 @@ def test_late_changes_count_and_deleted_keys_stay_deleted(spark, scratch):
 
     target = f"{scratch}/merge-target"
     init_target(spark, start, target, None)
-    merge_into_target(spark, target, None, delivered((20, "U", 1, "new"), (30, "D", 3, None)), "a")
-    late = merge_into_target(spark, target, None, delivered((19, "U", 2, "late"), (18, "U", 1, "older"), (25, "U", 3, "gone")), "a")
+    merge_into_target(spark, target, None, delivered((20, "U", 1, "new"), (30, "D", 3, None)))
+    late = merge_into_target(spark, target, None, delivered((19, "U", 2, "late"), (18, "U", 1, "older"), (25, "U", 3, "gone")))
     assert {r.CustomerId: r.LastName for r in late.collect()} == {1: "new", 2: "late"}
-    back = merge_into_target(spark, target, None, delivered((31, "I", 3, "back")), "a")
+    back = merge_into_target(spark, target, None, delivered((31, "I", 3, "back")))
     assert {r.CustomerId: r.LastName for r in back.collect()} == {1: "new", 2: "late", 3: "back"}
 
 
@@ -195,3 +196,23 @@ def test_snapshot_changes_lead_from_one_extract_to_the_other(spark):
     back = {r["id"]: r["Operation"] for r in snapshot_changes(new, old, "id", ["a", "b"]).collect()}
     assert back == {1: "U", 2: "U", 4: "I", 5: "D"}
     assert snapshot_changes(new, new, "id", ["a", "b"]).count() == 0
+
+
+def test_merges_keep_the_files_of_untouched_buckets(spark, sf0001, scratch):
+    from tierline.plans.changes import build_curated_customers, customer_start_state, refresh_curated_customers
+    from tierline.sources.buckets import buckets_of, read_buckets
+
+    start = customer_start_state(spark, sf0001)
+    tables = build_curated_customers(spark, start, scratch, "2024-01-01 00:00:00", names=("bt.state", "bt.silver", "bt.gold"))
+    cdc = spark.read.parquet(f"{sf0001}/customer_cdc.parquet")
+    one = cdc.where(cdc.CustomerId == cdc.where("Operation = 'D'").agg(F.min("CustomerId")).first()[0])
+    touched = buckets_of(spark, tables.state, one)
+    assert len(touched) == 1
+    before = {t: set(read_buckets(spark, t).inputFiles()) for t in (tables.state, tables.silver, tables.gold)}
+    replaced = {t: set(read_buckets(spark, t, touched).inputFiles()) for t in before}
+    refresh_curated_customers(spark, tables, one, "2024-07-03 12:00:00")
+    for table, files in before.items():
+        assert files - set(read_buckets(spark, table).inputFiles()) == replaced[table]
+    for table, name in ((tables.silver, "bt.silver"), (tables.gold, "bt.gold")):
+        assert sorted(map(str, spark.table(name).collect())) == sorted(map(str, read_buckets(spark, table).collect()))
+    assert spark.table("bt.state").count() == read_buckets(spark, tables.state).where("NOT is_deleted").count()

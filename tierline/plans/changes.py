@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,11 @@ from tierline.functions.audit import ingestion_date_text, resolve_run_time
 from tierline.operators.cdc import apply_changes, extend_history, snapshot_changes, state_as_of, version_history
 from tierline.operators.dedupe import dedupe_by_key, keep_latest
 from tierline.operators.relational import month_text, whole_seconds_between
-from tierline.plans.customers import build_gold, cleanse_customers, run_id_of
+from tierline.plans.customers import build_gold, cleanse_customers
 from tierline.sources import storage
+from tierline.sources.buckets import buckets_of, create_buckets, read_buckets, register_buckets, replace_buckets
 from tierline.sources.extract import read_source
-from tierline.sources.layers import publish_layer, read_layer, read_table_by_name, register_external_table
+from tierline.sources.layers import publish_layer, read_layer, read_table_by_name
 from tierline.sources.workspace import new_run_folder, stored
 
 CUSTOMER_VALUES = ["Title", "FirstName", "MiddleName", "LastName", "CompanyName", "Phone",
@@ -43,49 +43,32 @@ def merge_customer_changes(state: DataFrame, cdc: DataFrame) -> DataFrame:
     return apply_changes(state, feed_once(cdc), "CustomerId", CUSTOMER_VALUES)
 
 
-def _target_state(spark: SparkSession, target_location: str) -> dict:
-    text = storage.read_text_file(spark, f"{target_location}/_state.json")
-    return json.loads(text) if text else {}
+def merge_into_target(spark: SparkSession, target_location: str, table_name: str | None, cdc: DataFrame) -> DataFrame:
+    """Merge ``cdc`` into the bucketed target; only buckets with a changed key are rewritten.
 
-
-def merge_into_target(spark: SparkSession, target_location: str, table_name: str | None,
-                      cdc: DataFrame, batch_id: str) -> DataFrame:
-    """Merge ``cdc`` into the current snapshot of the target and publish the result.
-
-    The target's state file names its current snapshot and a table of deleted
-    keys. A change counts when its ChangeSeq is above its own key's last one, so
-    changes may arrive late and copies change nothing. The new snapshot becomes
-    current (state file, then table name) only once it is complete; the merge
-    is idempotent, so a stop between those two steps is repaired by a rerun.
+    Deleted keys stay in the target as marked rows, which readers don't see. A change counts when its
+    ChangeSeq is above its own key's last one, so changes may arrive late and copies change nothing.
+    A merge that stopped is simply repeated.
     """
-    state = _target_state(spark, target_location)
-    known = _with_deleted(read_layer(spark, state["current"]),
-                          read_layer(spark, state["deleted"]) if "deleted" in state else None)
+    known = read_buckets(spark, target_location, buckets_of(spark, target_location, cdc))
     newer = F.col("last_change_seq").isNull() | (F.col("ChangeSeq") > F.col("last_change_seq"))
-    fresh = cdc.join(known.select("CustomerId", "last_change_seq"), "CustomerId", "left").where(newer).select(*cdc.columns)
-    snapshot = state["current"]
-    if not fresh.isEmpty():
-        merged = stored(apply_changes(known, fresh, "CustomerId", CUSTOMER_VALUES, deleted_col="is_deleted"), "merged")
-        snapshot = publish_layer(spark, merged.where("NOT is_deleted").drop("is_deleted"), target_location, None, batch_id).snapshot
-        deleted = publish_layer(spark, merged.where("is_deleted").drop("is_deleted"), f"{target_location}_deleted", None, batch_id)
-        storage.write_text_file(spark, f"{target_location}/_state.json",
-                                json.dumps({"current": snapshot, "deleted": deleted.snapshot}))
-    if table_name:
-        register_external_table(spark, table_name, snapshot)
-    return read_layer(spark, snapshot)
+    fresh = stored(cdc.join(known.select("CustomerId", "last_change_seq"), "CustomerId", "left").where(newer).select(*cdc.columns), "new-changes")
+    touched = buckets_of(spark, target_location, fresh)
+    if touched:
+        merged = apply_changes(read_buckets(spark, target_location, touched), fresh, "CustomerId", CUSTOMER_VALUES, deleted_col="is_deleted")
+        replace_buckets(spark, merged, target_location, touched, table_name)
+    elif table_name:
+        register_buckets(spark, target_location, table_name)
+    return _live(read_buckets(spark, target_location))
 
 
-def _with_deleted(state: DataFrame, deleted: DataFrame | None) -> DataFrame:
-    """Live and deleted keys in one table, told apart by ``is_deleted``."""
-    live = state.withColumn("is_deleted", F.lit(False))
-    return live if deleted is None else live.unionByName(deleted.withColumn("is_deleted", F.lit(True)))
+def _live(state: DataFrame) -> DataFrame:
+    return state.where("NOT is_deleted").drop("is_deleted")
 
 
-def init_target(spark: SparkSession, start: DataFrame, target_location: str, table_name: str | None) -> str:
-    """Publish the start state of a merge target and record it as current."""
-    w = publish_layer(spark, start, target_location, table_name, "start")
-    storage.write_text_file(spark, f"{target_location}/_state.json", json.dumps({"current": w.snapshot}))
-    return w.snapshot
+def init_target(spark: SparkSession, start: DataFrame, target_location: str, table_name: str | None) -> None:
+    """Write the start state of a merge target."""
+    create_buckets(spark, start.withColumn("is_deleted", F.lit(False)), target_location, "CustomerId", table_name, hidden="is_deleted")
 
 
 def customer_cdc_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +77,7 @@ def customer_cdc_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     target = f"{folder}/silver/customer_current"
     init_target(spark, customer_start_state(spark, source_dir), target, "silver.customer_current")
     return merge_into_target(spark, target, "silver.customer_current",
-                             read_source(spark, source_dir, "customer_cdc"), "merge")
+                             read_source(spark, source_dir, "customer_cdc"))
 
 
 def customer_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,62 +145,52 @@ def _silver_of_state(state: DataFrame, run_time: str, source_label: str) -> Data
 
 @dataclass
 class CuratedCustomers:
-    """Snapshots of the current-state, silver and gold customer layers after a build or refresh."""
+    """Locations and names of the bucketed current-state, silver and gold customer tables."""
 
     state: str
     silver: str
     gold: str
-    deleted: str = ""  # keys that are gone, with the change that removed them
+    names: tuple[str | None, str | None, str | None] = (None, None, None)
 
 
 def build_curated_customers(spark: SparkSession, state: DataFrame, folder: str, run_time: str,
                             source_label: str = "crm", names: tuple[str, str, str] | None = None) -> CuratedCustomers:
-    """Publish the customer state and its silver and gold layers as the first snapshots."""
-    rid = "build-" + run_id_of(run_time)
-    state_w = publish_layer(spark, state, f"{folder}/state", names[0] if names else None, rid)
-    silver_w = publish_layer(spark, _silver_of_state(read_layer(spark, state_w.snapshot), run_time, source_label),
-                             f"{folder}/silver", names[1] if names else None, rid)
-    gold_w = publish_layer(spark, build_gold(read_layer(spark, silver_w.snapshot)), f"{folder}/gold",
-                           names[2] if names else None, rid)
-    return CuratedCustomers(state_w.snapshot, silver_w.snapshot, gold_w.snapshot)
-
-
-def refresh_curated_customers(spark: SparkSession, current: CuratedCustomers, changes: DataFrame, folder: str,
-                              run_time: str, source_label: str = "crm",
-                              names: tuple[str, str, str] | None = None) -> CuratedCustomers:
+    """Write the customer state and its silver and gold layers for the first time."""
+    tables = CuratedCustomers(f"{folder}/state", f"{folder}/silver", f"{folder}/gold", names or (None, None, None))
+    init_target(spark, state, tables.state, tables.names[0])
+    silver = _silver_of_state(_live(read_buckets(spark, tables.state)), run_time, source_label)
+    create_buckets(spark, silver, tables.silver, "CustomerId", tables.names[1])
+    create_buckets(spark, build_gold(read_buckets(spark, tables.silver)), tables.gold, "CustomerId", tables.names[2])
+    return tables
+
+
+def refresh_curated_customers(spark: SparkSession, tables: CuratedCustomers, changes: DataFrame, run_time: str,
+                              source_label: str = "crm") -> CuratedCustomers:
     """Apply ``changes`` to state, silver and gold, re-deriving only the keys they touch.
 
-    Rows of untouched keys are carried over with an anti join on the changed
-    keys; touched keys are merged, cleansed and re-published; deleted keys
-    disappear from all three layers. Each layer is written as a new snapshot
-    and its name is moved to it once complete, so readers switch atomically.
+    Buckets without a changed key keep their files in all three tables. In the others, rows of
+    untouched keys are carried over; deleted keys disappear. State comes last: a refresh that
+    stopped is repeated in full, as its changes still count as new.
     """
-    rid = "refresh-" + run_id_of(run_time)
-    touched = stored(changes.select("CustomerId").distinct(), "touched-keys")
-    known = _with_deleted(read_layer(spark, current.state), read_layer(spark, current.deleted) if current.deleted else None)
-    merged = apply_changes(known.join(touched, "CustomerId", "left_semi"), changes, "CustomerId", CUSTOMER_VALUES,
-                           deleted_col="is_deleted")
-    new_state = stored(known.join(touched, "CustomerId", "left_anti").unionByName(merged), "merged")
-    state_w = publish_layer(spark, new_state.where("NOT is_deleted").drop("is_deleted"), f"{folder}/state",
-                            names[0] if names else None, rid)
-    deleted_w = publish_layer(spark, new_state.where("is_deleted").drop("is_deleted"), f"{folder}/deleted", None, rid)
-    touched_state = read_layer(spark, state_w.snapshot).join(touched, "CustomerId", "left_semi")
-    silver_touched = _silver_of_state(touched_state, run_time, source_label)
-    silver = read_layer(spark, current.silver).join(touched, "CustomerId", "left_anti").unionByName(silver_touched)
-    silver_w = publish_layer(spark, silver, f"{folder}/silver", names[1] if names else None, rid)
-    gold_touched = build_gold(read_layer(spark, silver_w.snapshot).join(touched, "CustomerId", "left_semi"))
-    gold = read_layer(spark, current.gold).join(touched, "CustomerId", "left_anti").unionByName(gold_touched)
-    gold_w = publish_layer(spark, gold, f"{folder}/gold", names[2] if names else None, rid)
-    return CuratedCustomers(state_w.snapshot, silver_w.snapshot, gold_w.snapshot, deleted_w.snapshot)
+    keys = stored(changes.select("CustomerId").distinct(), "touched-keys")
+    touched = buckets_of(spark, tables.state, keys)
+    if not touched:
+        return tables
+    state = stored(apply_changes(read_buckets(spark, tables.state, touched), changes, "CustomerId", CUSTOMER_VALUES,
+                                 deleted_col="is_deleted"), "merged")
+    silver_new = stored(_silver_of_state(_live(state).join(keys, "CustomerId", "left_semi"), run_time, source_label), "new-silver")
+    for location, name, new in ((tables.silver, tables.names[1], silver_new), (tables.gold, tables.names[2], build_gold(silver_new))):
+        kept = read_buckets(spark, location, touched).join(keys, "CustomerId", "left_anti")
+        replace_buckets(spark, kept.unionByName(new), location, touched, name)
+    replace_buckets(spark, state, tables.state, touched, tables.names[0])
+    return tables
 
 
 def customer_gold_incremental_refresh(spark: SparkSession, source_dir: str, source_label: str = "crm") -> DataFrame:
     """Build state, silver and gold from the latest customer rows, then refresh them from the change feed."""
     run_time = resolve_run_time(spark)
-    folder = new_run_folder(spark, "gold-refresh")
     names = ("silver.customer_state", "silver.customer_refreshed", "gold.customer_refreshed")
-    first = build_curated_customers(spark, customer_start_state(spark, source_dir), folder, run_time,
-                                    source_label, names)
-    refreshed = refresh_curated_customers(spark, first, read_source(spark, source_dir, "customer_cdc"), folder,
-                                          run_time, source_label, names)
-    return read_table_by_name(spark, names[2]) if refreshed.gold else read_layer(spark, refreshed.gold)
+    tables = build_curated_customers(spark, customer_start_state(spark, source_dir), new_run_folder(spark, "gold-refresh"), run_time,
+                                     source_label, names)
+    refresh_curated_customers(spark, tables, read_source(spark, source_dir, "customer_cdc"), run_time, source_label)
+    return read_table_by_name(spark, names[2])
