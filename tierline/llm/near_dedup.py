@@ -9,10 +9,12 @@
 3. The sketch is cut into bands. Sets that share a band are candidates.
 4. Candidates are confirmed on their full sets, and confirmed links form components.
 
-Members of a band are never paired with each other outright. In each round some members
-are pivots, and the others are compared with those. A pivot is then done. Members that are
-already in one component need no comparison, so a group of near copies is settled with one
-pivot, and only members that stay apart go on, with more pivots each round.
+Members of a band are never paired with each other outright. Each band has a pivot, the member that
+shares the most bands with others, so that the bands of one group of copies mostly have the same
+pivot near the group's centre. All members are compared with it, which settles most of a group.
+Only members that then stand apart from their pivot's component are compared with the other
+members, in blocks of bounded size: an index of the shingles in a block counts what a set has in
+common with all sets of the block at once, and only links between components leave the task.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.tables import read_table
@@ -34,6 +36,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Sketches of truly similar sets agree in fewer bins than this with a chance of about one in 10**9.
 LEAST_AGREEMENT = 0.6
+BLOCK_SHINGLES = 2_000_000  # of the sets compared in one task
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -116,15 +119,13 @@ def _marked(texts: pa.Array, size: int) -> pa.Array:
          pa.array(bands, pa.list_(pa.int64()))], ["n_shingles", "name", "sketch", "bands"])
 
 
-def _similar(size: int, percent: int) -> Callable:
+def _similar(percent: int) -> Callable:
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out, last, kept = [], None, None
+        out = []
         for a, b in zip(left, right, strict=True):
-            if (text := b.as_py() or "") != last:  # pairs come grouped by their pivot
-                last, kept = text, shingles(text, size)
-            own = shingles(a.as_py() or "", size)
-            both = len(np.intersect1d(own, kept, assume_unique=True))
-            out.append(both > 0 and 100 * both >= percent * (len(own) + len(kept) - both))
+            own, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+            both = len(np.intersect1d(own, other, assume_unique=True))
+            out.append(both > 0 and 100 * both >= percent * (len(own) + len(other) - both))
         return pa.array(out, pa.bool_())
 
     return F.arrow_udf(similar, "boolean")
@@ -147,9 +148,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                    .select("doc_id", "text_hash", "m.*"), "shingle-marks")
     sets = stored(marks.where("name IS NOT NULL").groupBy("name").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("doc_id"),
-        F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
+        F.first("sketch").alias("sketch"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
         .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
-    groups = connected_components(sets.select("id"), _links(source, sets, shingle_words, percent), "id")
+    groups = _components(source, sets, shingle_words, percent)
     members = stored(sets.select("id", "name", "doc_id").join(groups, "id"), "set-groups")
     lowest = stored(members.groupBy("component").agg(F.min("doc_id").alias("component_id")), "group-names")
     # Stored, so that the join shuffles both sides and a hot set can be split.
@@ -159,51 +160,101 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def _links(source: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between the ids of sets, enough to connect every component."""
+def _components(source: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The component of each set (id, component)."""
     keys = sets.select("id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     live = stored(keys.join(shared, "band"), "bands")
+    ranked = live.join(live.groupBy("id").agg(F.sum("n").alias("known")), "id")
+    pivots = stored(ranked.groupBy("band").agg(F.max(F.struct("known", "id")).alias("p")).select("band", F.col("p.id").alias("pivot")), "pivots")
+    # Each pivot's group is the union of its bands, the pivot included.
+    groups = stored(live.join(pivots, "band").select("pivot", "id").distinct(), "pivot-groups")
+
     # The only pass that moves texts: those of sets that share a band, one text for each set.
-    wanted = sets.join(live.select("id").distinct(), "id").select("id", "sketch", "first.*")
+    wanted = sets.join(live.select("id").distinct(), "id").select("id", "sketch", "size", "first.*")
     same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
-    members = stored(source.alias("d").join(wanted.alias("w"), same_row).select("id", "sketch", "text")
-                     .dropDuplicates(["id"]), "band-members")
-
-    chosen = live.groupBy("band").agg(F.min("id").alias("pivot"))
-    candidates = live.join(chosen, "band").where("id != pivot")
-    links, pivots = _confirmed(members, candidates, size, percent), 4
-    while True:
-        done = chosen.select("band", F.col("pivot").alias("id"))
-        live = live.select("band", "id").join(done, ["band", "id"], "left_anti")
-        live = live.join(connected_components(members.select("id"), links, "id"), "id")
-        apart = live.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        live = stored(live.join(apart.select("band"), "band"), "bands")
-        if live.isEmpty():
-            return links
-        # Small components go first: what stays apart from a large group is soon done.
-        parts = live.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("pivot"))
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("n", "component"))
-        chosen = stored(parts.withColumn("rank", rank).where(F.col("rank") <= pivots)
-                        .select("band", "pivot", F.col("component").alias("own")), "pivots")
-        candidates = live.join(chosen, "band").where("component != own")
-        links = stored(links.unionByName(_confirmed(members, candidates, size, percent)), "links")
-        pivots *= 8
-
-
-def _confirmed(members: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
+    items = F.arrow_udf(lambda texts: pa.array([shingles(t.as_py() or "", words).tobytes() for t in texts], pa.binary()), "binary")
+    members = stored(source.alias("d").join(wanted.alias("w"), same_row).select("id", "sketch", "size", "text")
+                     .dropDuplicates(["id"]).select("id", "sketch", "size", items("text").alias("items")), "band-members")
+
+    links = _confirmed(members, groups.where("id != pivot"), percent)
+    first = stored(connected_components(sets.select("id"), links, "id"), "first-components")
+    more = stored(_links_apart(members, groups.join(first, "id"), percent).distinct(), "more-links")
+    joined = connected_components(first.select(F.col("component").alias("id")).distinct(), more, "id")
+    return first.join(joined.select(F.col("id").alias("c"), F.col("component").alias("whole")), F.col("component") == F.col("c")).select(
+        "id", F.col("whole").alias("component"))
+
+
+def _confirmed(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Those pairs (id, pivot) whose sketches and then full shingle sets are similar enough."""
     equal = F.size(F.filter(F.zip_with("sketch", "other", lambda x, y: x == y), lambda same: same))
     sketches = members.select("id", "sketch")
-    near = stored(candidates.select("id", "pivot").distinct()
-                  .join(sketches, "id").join(sketches.toDF("pivot", "other"), "pivot")
+    near = stored(candidates.join(sketches, "id").join(sketches.toDF("pivot", "other"), "pivot")
                   .where(equal >= LEAST_AGREEMENT * BANDS * ROWS).select("id", "pivot"), "candidates")
-    texts = members.select("id", "text")
-    similar = _similar(size, percent)("text", "pivot_text")
-    return stored(near.join(texts, "id").join(texts.toDF("pivot", "pivot_text"), "pivot").where(similar)
+    sets = members.select("id", "items")
+    return stored(near.join(sets, "id").join(sets.toDF("pivot", "pivot_items"), "pivot").where(_similar(percent)("items", "pivot_items"))
                   .select(F.col("id").alias("a"), F.col("pivot").alias("b")), "links")
 
 
+def _links_apart(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components, from the members of (pivot, id, component) that stand apart from their pivot.
+
+    Small groups share tasks; large ones are cut into blocks of about ``BLOCK_SHINGLES``, and every
+    block of members apart meets every block of the group.
+    """
+    home = groups.where("id = pivot").select("pivot", F.col("component").alias("home"))
+    sized = stored(groups.join(home, "pivot").join(members.select("id", "size"), "id").withColumn("apart", F.col("component") != F.col("home")), "group-members")
+    open_groups = sized.groupBy("pivot").agg(F.sum("size").alias("all"), F.sum(F.when(F.col("apart"), F.col("size"))).alias("few")).where("few > 0")
+    open_groups = stored(open_groups, "open-groups")
+    slots = -(-(open_groups.agg(F.sum("all").alias("n")).first()["n"] or 1) // BLOCK_SHINGLES)
+    large = F.col("all") > BLOCK_SHINGLES // 4
+    blocks = lambda size: F.when(large, F.ceil(F.col(size) / BLOCK_SHINGLES)).otherwise(1).cast("int")
+    rows = stored(sized.join(open_groups.select(
+        "pivot", F.when(large, -1 - F.col("pivot")).otherwise(F.pmod(F.xxhash64("pivot"), F.lit(slots))).alias("slot"),
+        blocks("few").alias("few_blocks"), blocks("all").alias("all_blocks")), "pivot"), "open-members")
+    sets = members.select("id", "items")
+
+    def dealt(part: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        part = part.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own_blocks)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1))).join(sets, "id")
+        # Named anew, since Spark mixes up the columns of cogrouped tables that come from one table.
+        return part.select(*[F.col(c).alias(c) for c in ("slot", "x", "y", "pivot", "component", "items")]).groupBy("slot", "x", "y")
+
+    def linked(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = _block_links(left, right, percent) if left.num_rows and right.num_rows else set()
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return dealt(rows.where("apart"), "x", "few_blocks", "y", "all_blocks").cogroup(
+        dealt(rows, "y", "all_blocks", "x", "few_blocks")).applyInArrow(linked, "a long, b long")
+
+
+def _block_links(left: pa.Table, right: pa.Table, percent: int) -> set[tuple[int, int]]:
+    """The components that similar sets of one pivot link, of which one is in ``left`` and one in ``right``."""
+    found: set[tuple[int, int]] = set()
+    pivots, others = left["pivot"].to_numpy(), right["pivot"].to_numpy()
+    own, theirs = left["component"].to_numpy(), right["component"].to_numpy()
+    by_pivot = np.argsort(others, kind="stable")
+    sorted_pivots = others[by_pivot]
+    for pivot in np.unique(pivots):
+        places = by_pivot[np.searchsorted(sorted_pivots, pivot) : np.searchsorted(sorted_pivots, pivot, side="right")]
+        if not len(places):
+            continue
+        sets = [np.frombuffer(right["items"][i].as_buffer(), np.uint64) for i in places.tolist()]
+        sizes, components = np.array([len(s) for s in sets]), theirs[places]
+        items = np.concatenate(sets)
+        order = np.argsort(items, kind="stable")
+        items, holders = items[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        for i in np.flatnonzero(pivots == pivot).tolist():
+            mine = np.frombuffer(left["items"][i].as_buffer(), np.uint64)
+            starts, ends = np.searchsorted(items, mine), np.searchsorted(items, mine, side="right")
+            runs = ends - starts
+            hits = np.repeat(starts - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+            both = np.bincount(holders[hits], minlength=len(sets))
+            similar = (both > 0) & (100 * both >= percent * (len(mine) + sizes - both)) & (components != own[i])
+            found.update((int(own[i]), c) for c in np.unique(components[similar]).tolist())
+    return found
+
+
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents"), shingle_words=2)
