@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import read_table, with_row_ids
+from tierline.llm.tables import free_name, read_table, with_row_ids
 from tierline.sources.workspace import stored
 
 MIN_WORDS = 50
@@ -41,8 +41,8 @@ def line_units(text: str) -> list[str]:
     return units
 
 
-def _runs(text: str, min_words: int) -> list[dict]:
-    """Each line's digest, and how many lines from it on, or back from it, make up ``min_words`` words."""
+def _runs(text: str, min_words: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The digests of the lines, and how many lines from each on, or back from it, make up ``min_words`` words."""
     units = [u.encode() for u in line_units(text)]
     total = np.concatenate([[0], np.cumsum([len(u.split()) for u in units])])
     here = np.arange(len(units))
@@ -50,8 +50,7 @@ def _runs(text: str, min_words: int) -> list[dict]:
     behind = here + 2 - np.searchsorted(total, total[1:] - min_words, side="right")
     ahead[ahead + here > len(units)] = 0
     behind[total[1:] < min_words] = 0
-    return [{"line": hashlib.blake2b(u.strip(), digest_size=16).digest(), "ahead": a, "behind": b}
-            for u, a, b in zip(units, ahead.tolist(), behind.tolist(), strict=True)]
+    return [hashlib.blake2b(u.strip(), digest_size=16).digest() for u in units], ahead.astype(np.int32), behind.astype(np.int32)
 
 
 def _repeated(keyed: DataFrame, keys: list[str]) -> DataFrame:
@@ -66,8 +65,10 @@ def repeated_lines(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """For each row of (__row, doc_id, text) with lines to remove: ``__row`` and their numbers in ``gone``."""
     @F.arrow_udf(_LINES)
     def runs(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("line", pa.binary()), ("ahead", pa.int32()), ("behind", pa.int32())]))
-        return pa.array([_runs(t.as_py() or "", min_words) for t in texts], kind)
+        found = [_runs(t.as_py() or "", min_words) for t in texts]
+        lines = pa.StructArray.from_arrays([pa.array([d for f in found for d in f[0]], pa.binary()), *[
+            pa.array(np.concatenate([f[i] for f in found]) if found else [], pa.int32()) for i in (1, 2)]], ["line", "ahead", "behind"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *[len(f[0]) for f in found]]), pa.int32()), lines)
 
     # The lines of a document are written by one task in a row, so their ids are consecutive.
     lines = stored(rows.select("__row", "doc_id", F.posexplode(runs("text")).alias("at", "l"))
@@ -94,7 +95,10 @@ def repeated_lines(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     firsts = stored(passages.groupBy(*same).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").drop("n"), "first-passages")
     later = passages.join(firsts, same).where(F.struct("doc_id", "pos") != F.col("first"))
-    return (later.select("__row", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("at"))
+    # A passage may overlap its own first copy, whose lines stay.
+    after = F.col("pos") - F.col("first.pos")
+    skipped = F.when((after > 0) & (after < F.col("length")), F.col("length") - after).otherwise(0)
+    return (later.select("__row", F.explode(F.sequence(F.col("at") + skipped, F.col("at") + F.col("length") - 1)).alias("at"))
             .groupBy("__row").agg(F.collect_set("at").alias("gone")))
 
 
@@ -105,22 +109,24 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     All rows and columns stay; ``text`` is shortened and ``removed_lines`` is added. Of equal
     passages the one in the document with the smallest id stays, null ids first, so of equal
     documents the later ones end up empty. Shorter repeated lines stay, and so do null texts.
-    Rows that repeat count as copies of each other. An empty table stays empty.
+    Rows that repeat count as copies of each other. An empty table stays empty. A column of the
+    table that is named ``removed_lines`` is replaced.
     """
-    rows = with_row_ids(docs, "line-documents")
-    gone = repeated_lines(rows.select("__row", F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), min_words)
+    rows, row = with_row_ids(docs, "line-documents")
+    gone = repeated_lines(rows.select(F.col(row).alias("__row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), min_words)
+    numbers = free_name(rows, "__gone")
 
     @F.arrow_udf("string")
     def rest(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         out = []
-        for t, n in zip(texts.to_pylist(), numbers.to_pylist(), strict=True):
-            drop = set(n or ())
-            out.append("\n".join(u for i, u in enumerate(line_units(t)) if i not in drop) if drop else t)
+        for t, n in zip(texts, numbers, strict=True):
+            drop = set(n.as_py() or ())
+            out.append(pa.scalar("\n".join(u for i, u in enumerate(line_units(t.as_py())) if i not in drop)) if drop else t)
         return pa.array(out, pa.string())
 
-    return (rows.join(gone, "__row", "left").withColumn(text, rest(F.col(text), F.col("gone")))
-            .withColumn("removed_lines", F.coalesce(F.size("gone"), F.lit(0)).cast("long"))
-            .select(*docs.columns, "removed_lines"))
+    removed = F.coalesce(F.size(numbers), F.lit(0)).cast("long").alias("removed_lines")
+    kept = [rest(F.col(text), F.col(numbers)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
+    return rows.join(gone.toDF(row, numbers), row, "left").select(*kept, removed)
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ def document_copies(rows: DataFrame, source: str = "source", size: str = "size")
     Null sources form one source and a null size counts as 0. A row gets the rate of
     its source rounded down or up; which rows are rounded up follows from a hash of
     the row, so reruns agree. Rows that repeat are rounded one by one. A source
-    without words keeps its rows once. An empty table stays empty.
+    without words keeps its rows once. An empty table stays empty. Columns of the table that
+    have one of the new names are replaced.
     """
     named = [F.col(c).alias(f"in_{i}") for i, c in enumerate(rows.columns)]
     keyed = rows.select(*named, F.col(source).alias("source"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"))
@@ -104,7 +105,7 @@ def document_copies(rows: DataFrame, source: str = "source", size: str = "size")
         F.col("source").alias("s"), F.col("size").alias("z"), "first", "n", "copies", "source_size", "target"), "mix-copies")
     more = F.col("__number") - F.col("first") < F.col("copies") % F.col("n")
     return placed.join(rounded, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))).select(
-        *[F.col(f"in_{i}").alias(c) for i, c in enumerate(rows.columns)],
+        *[F.col(f"in_{i}").alias(c) for i, c in enumerate(rows.columns) if c not in ("copies", "source_size", "target")],
         (F.floor(F.col("copies") / F.col("n")) + more.cast("long")).alias("copies"), "source_size", "target")
 
 

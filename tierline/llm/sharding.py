@@ -44,7 +44,8 @@ def assign_shards(rows: DataFrame, order: list[str], shards: int, seed: int = 0)
 
     Shard sizes differ by one row at most. The result depends on the rows, their
     ``order`` columns and the seed, not on how the input is partitioned. Null keys
-    come first; repeated rows get places of their own. An empty table stays empty.
+    come first; repeated rows get places of their own. An empty table stays empty. Columns of
+    the table named ``shard`` or ``slot`` are replaced.
     """
     number = numbered(rows, order, "__number")
     place = permuted(F.col("__number"), number.count(), seed)

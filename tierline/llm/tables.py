@@ -13,6 +13,15 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
-def with_row_ids(df: DataFrame, label: str, name: str = "__row") -> DataFrame:
-    """Store the rows with a unique id each; rows that repeat get ids of their own."""
-    return stored(df.withColumn(name, F.monotonically_increasing_id()), label)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_ids(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Store the rows with a unique id each, and tell the id column's name; rows that repeat get ids of their own."""
+    name = free_name(df, "__row")
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), label), name

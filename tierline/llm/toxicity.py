@@ -252,7 +252,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", documents: i
 
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Restorer(costs)
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):  # word sets take much memory
             found = [own.words(t) for t in batch.column("text").to_pylist()]
             words, runs = (pa.array([sorted({own.restore(w) for w in ws if (" " in w) == spelled}) for ws in found],
                                     pa.list_(pa.string())) for spelled in (False, True))
