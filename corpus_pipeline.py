@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm import line_dedup, mixing, near_dedup, sentencepiece_bpe, toxicity
 from tierline.llm.pieces import default_model
-from tierline.llm.tables import read_table, with_row_ids
+from tierline.llm.tables import free_name, read_table, with_row_ids
 from tierline.sources.workspace import stored
 
 
@@ -32,18 +32,18 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir:
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates; texts without words are in no group."""
-    rows = with_row_ids(docs, "near-documents")
-    groups = near_dedup.near_duplicate_groups(rows, doc_id="__row")
-    return rows.join(groups.where("kept").select(F.col("doc_id").alias("__row")), "__row", "left_semi").select(*docs.columns)
+    rows, row = with_row_ids(docs, "near-documents")
+    groups = near_dedup.near_duplicate_groups(rows, doc_id=row)
+    return rows.join(groups.where("kept").select(F.col("doc_id").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source brings its share of the words."""
-    rows = with_row_ids(docs, "mix-documents")
-    sizes = rows.select("__row", "source", mixing.word_count("text").alias("size"))
-    copies = mixing.document_copies(sizes).where("copies > 0").select("__row", "copies")
-    return (rows.join(copies, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    rows, row = with_row_ids(docs, "mix-documents")
+    sizes = rows.select(row, "source", mixing.word_count("text").alias("size"))
+    times = free_name(rows, "__times")
+    copies = mixing.document_copies(sizes).where("copies > 0").select(row, F.col("copies").alias(times))
+    return rows.join(copies, row).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
