@@ -118,14 +118,23 @@ RULES = (
 )
 
 
-def by_rejections_per_cost(rules: tuple[Rule, ...], sample: list[str]) -> tuple[Rule, ...]:
-    """The rules in the order that rejects the sample's bad documents at the least cost."""
-    docs = [d for d in map(Measured, sample) if not d.base_failed]
-    hits, cost = {}, {}
+def trial(rules: tuple[Rule, ...], text: str) -> list[tuple[float, bool]] | None:
+    """The seconds that each rule takes on a text, and whether it rejects it; None if no rule would run on it."""
+    document = Measured(text)
+    if document.base_failed:
+        return None
+    out = []
     for rule in rules:
         began = time.perf_counter()
-        hits[rule] = {i for i, d in enumerate(docs) if rule.rejects(d)}
-        cost[rule] = time.perf_counter() - began + 1e-9
+        rejected = bool(rule.rejects(document))
+        out.append((time.perf_counter() - began, rejected))
+    return out
+
+
+def in_order(rules: tuple[Rule, ...], trials: list[list[tuple[float, bool]]]) -> tuple[Rule, ...]:
+    """The rules in the order that rejects the bad documents of the trials at the least cost."""
+    hits = {rule: {i for i, t in enumerate(trials) if t[k][1]} for k, rule in enumerate(rules)}
+    cost = {rule: sum(t[k][0] for t in trials) + 1e-9 for k, rule in enumerate(rules)}
     order, gone = [], set()
     while len(order) < len(rules):
         best = max((r for r in rules if r not in order), key=lambda r: (len(hits[r] - gone) / cost[r], -cost[r]))
@@ -134,6 +143,11 @@ def by_rejections_per_cost(rules: tuple[Rule, ...], sample: list[str]) -> tuple[
     return tuple(order)
 
 
+def by_rejections_per_cost(rules: tuple[Rule, ...], sample: list[str]) -> tuple[Rule, ...]:
+    """The rules in the order that rejects the sample's bad documents at the least cost."""
+    return in_order(rules, [t for t in (trial(rules, text) for text in sample) if t])
+
+
 def judge_documents(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES,
                     sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Add ``judged`` to every row: the measures, ``base_failed`` and ``kept``.
@@ -141,8 +155,16 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
     A document that fails the base test is not kept and no rule runs on it. Null and
     empty texts have no words and fail the base test. An empty table stays empty.
     """
-    sample = docs.select(F.col(text).alias("text")).where("text IS NOT NULL").limit(sample_documents).toLocalIterator()
-    order = by_rejections_per_cost(rules, [r["text"] for r in sample])
+    @F.arrow_udf("array<struct<seconds double, rejected boolean>>")
+    def tried(texts: pa.Array) -> pa.Array:
+        found = [trial(rules, t.as_py()) for t in texts]
+        kind = pa.list_(pa.struct([("seconds", pa.float64()), ("rejected", pa.bool_())]))
+        return pa.array([t and [{"seconds": s, "rejected": r} for s, r in t] for t in found], kind)
+
+    # The tasks try the rules on a sample from the whole table; only times and verdicts reach the driver.
+    sample = docs.select(F.col(text).alias("text")).sample(min(1.0, sample_documents / max(1, docs.count())), seed=7)
+    trials = sample.where("text IS NOT NULL").limit(2 * sample_documents).select(tried("text").alias("t")).collect()
+    order = in_order(rules, [r["t"] for r in trials if r["t"]])
     longs = ", ".join(f"{name} long" for name in MEASURES)
 
     @F.arrow_udf(f"struct<{longs}, base_failed boolean, kept boolean>")
