@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 from array import array
 
@@ -135,6 +136,29 @@ def test_mix_meets_targets_and_reruns_agree(spark):
         assert abs(taken[s] - aim) <= 50 and aim <= 3 * sizes[s] + 1e-6
 
 
+def test_rates_tilt_with_length_as_a_plain_solver_finds(spark, monkeypatch):
+    sizes = {"a": [*range(1, 200), 40_000], "b": [0, 5, 5, 9, 700], "c": [3] * 30, None: [*range(50, 90)]}
+    share = {"a": 0.4, "b": 2.2, "c": 3.0, None: 1.7}
+    classes = spark.createDataFrame([(s, z, n) for s, all_ in sizes.items() for z, n in collections.Counter(all_).items()],
+                                    "source string, size long, n long")
+    sources = spark.createDataFrame([(s, sum(z), share[s] * sum(z)) for s, z in sizes.items()],
+                                    "source string, source_size long, target double")
+    for r in mixing.balanced_multipliers(classes, sources).collect():
+        low, high = -5.0, 5.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            words = sum(z * min(3.0, math.exp(min(middle * z, 9))) for z in sizes[r["source"]])
+            low, high = (middle, high) if words < r["target"] * (1 - 1e-12) else (low, middle)
+        for z in sizes[r["source"]]:
+            got, want = (min(3.0, math.exp(min(m * z, 9))) for m in (r["multiplier"], high))
+            assert abs(got - want) < 1e-5, (r["source"], z)
+    # Rounding by small ranges of sizes still meets the targets.
+    monkeypatch.setattr(mixing, "SIZES_PER_TASK", 50)
+    docs = spark.createDataFrame([("ab"[i % 3 == 0], i) for i in range(300)], "source string, size long")
+    rows = mixing.document_copies(docs).groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
+    assert all(abs(r["taken"] - r["target"]) <= 10 for r in rows), rows
+
+
 def test_quality_rules_measure_words_and_repeats(odd):
     rows = {r["text"]: r["judged"] for r in quality_rules.judge_documents(odd).collect()}
     assert rows[None]["n_words"] == 0 and not rows[""]["kept"]
@@ -238,6 +262,27 @@ def test_spelled_out_abuse_is_found_among_other_letters(spark):
         assert fitted.score(seen) < toxicity.REJECT_FROM, seen
 
 
+def test_abuse_beside_signs_tags_and_doubled_letters(spark):
+    # Made-up sentences; the abuse and its disguises are deliberate.
+    clean = "the town had a good meeting and you are free to read all letters of number {}"
+    texts = [t.format(i) for i in range(60) for t in (clean, clean + " you idiot and loser")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    fitted = toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    fitted.stems = {"idiot": 12.0, "loser": 12.0}
+    fitted.base = -6.0
+    for seen in ("you,idiot", "idiot/loser", "you-idiot", "are <b>idiot</b> you", "iddiot", "1diott", "i-d-i-o-t", "free,1d10t"):
+        assert fitted.score(seen) >= toxicity.REJECT_FROM, seen
+    for seen in ("good,letters", "the/town", "<b>meeting</b>", "all-free"):
+        assert fitted.score(seen) < toxicity.REJECT_FROM, seen
+
+
+def test_near_copies_of_a_training_text_count_once():
+    words = tuple(f"word{i}" for i in range(200))
+    texts = [(words[:180] + (f"own{i}",), 1) for i in range(30)] + [(words, 0), (tuple(f"x{i}" for i in range(50)), 1), ((), 1)]
+    kept = toxicity.without_near_copies(texts)
+    assert len(kept) == 4 and kept[0] == texts[0] and kept[1:] == texts[30:]
+
+
 def test_scores_of_odd_rows_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(14)], "doc_id long, quality int, toxic int")
     empty = odd.limit(0)

@@ -2,8 +2,8 @@
 
 Writers hide abusive words with look-alike digits and signs, with spaces or dots
 between letters, and with drawn-out letters. The scorer treats such a word as the
-noisy form of an ordinary one. All characters that each sign may stand for, or its
-absence, form a lattice; a character language model, counted over the whole corpus,
+noisy form of an ordinary one. All characters that each sign may stand for, its
+absence, and a word break in its place form a lattice; a character language model, counted over the whole corpus,
 finds the likeliest path by Viterbi decoding. What is scored is the restored text.
 In a run of single letters any gap may be a word break; word frequencies decide which are.
 
@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,10 @@ LOOKALIKES = {
 # Negative log probabilities of the channel: a look-alike, a sign that stands for nothing
 # though it could be a letter, any other sign, and a letter drawn out.
 LOOKALIKE_COST, LOST_SIGN_COST, SEPARATOR_COST, REPEAT_COST = 1.0, 9.0, 0.5, 0.5
+BREAK_COST = 0.5  # likewise, of a sign that stands between two words
 COVERS = 3  # stems looked for in each toxic text
 STEM_LENGTHS = range(4, 9)
+HASHES, ALIKE = 16, 11  # of a training text's word set, and how many of them near copies share
 LONGEST_WORD = 24  # letters of a word within a spelled-out run
 LETTER_COST = float(np.log(SYMBOLS))  # of each letter, and of the end, of a word that no frequency is known for
 ABUSE_COST = 7.0  # at most, of an abusive stem: more of the spelled-out words are abusive than of others
@@ -51,6 +54,7 @@ _GAP = re.compile(r"[\s._-]+")
 _OPENING = "\"'()[]{}<>.,;:?#%&*-_=/\\~`…«»“”„"
 _CLOSING = "\"'()[]{}<>.,;:?!#%&*|$-_=+/\\~`…«»“”„"
 _DRAWN_OUT = re.compile(r"(.)\1\1")
+_DOUBLED = re.compile(r"(.)\1+")
 
 
 def _symbol(letter: str) -> int:
@@ -103,7 +107,7 @@ class Restorer:
         self._costs = costs
 
     def restore(self, word: str) -> str:
-        """The likeliest plain form of a lower-case word, or the joined letters of a spelled-out run."""
+        """The likeliest plain words, joined by spaces, of a lower-case word; for a spelled-out run, its joined letters."""
         core = word.replace(" ", "").lstrip(_OPENING).rstrip(_CLOSING)
         plain = core.isalpha() and not _DRAWN_OUT.search(core)
         return core if plain or not any(map(str.isalpha, core)) else self.decode(core)
@@ -120,6 +124,8 @@ class Restorer:
                 if not c.isalpha() or c == last:
                     dropped = REPEAT_COST if c == last else LOST_SIGN_COST if options else SEPARATOR_COST
                     steps.append(((a, b, last), cost + dropped, path))
+                if b and not c.isalnum():
+                    steps.append(((b, 0, " "), cost + BREAK_COST + costs[a, b, 0], (path, " ")))
                 for state, total, way in steps:
                     if state not in reached or total < reached[state][0]:
                         reached[state] = (total, way)
@@ -159,10 +165,32 @@ def split_words(letters: str, costs: dict[str, float]) -> list[str]:
 
 
 def stems(word: str) -> set[str]:
-    """The beginnings of a word, and the whole word with an end mark."""
+    """The beginnings of a word, and the whole word with an end mark, all with doubled letters written once."""
+    word = _DOUBLED.sub(r"\1", word)
     return {word[:n] for n in STEM_LENGTHS if n <= len(word)} | {word + "$"}
 
 
+def without_near_copies(texts: list[tuple[tuple[str, ...], int]]) -> list[tuple[tuple[str, ...], int]]:
+    """Leave out each labelled word set that nearly equals an earlier one of the same label.
+
+    Otherwise the odd words of a text that was copied many times would look like widespread
+    abuse. Sets whose smallest hashes agree in ``ALIKE`` of ``HASHES`` rounds are near copies.
+    """
+    odd = np.random.default_rng(7).integers(1, 2**62, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+    holders: dict[tuple[int, int, int], list[int]] = {}
+    kept = []
+    for words, label in texts:
+        codes = np.fromiter((crc32(w.encode()) + 1 for w in words), np.uint64, len(words))
+        least = [int(((codes * o) >> np.uint64(20)).min()) for o in odd] if words else []
+        keys = [(label, i, h) for i, h in enumerate(least)]
+        shared = Counter(k for key in keys for k in holders.get(key, ()))
+        if not shared or shared.most_common(1)[0][1] < ALIKE:
+            for key in keys:
+                holders.setdefault(key, []).append(len(kept))
+            kept.append((words, label))
+    return kept
+
+
 @dataclass
 class ToxicityModel:
     """Abusive stems with the log odds each adds, the log odds without any, and the costs of letters and words."""
@@ -186,7 +214,9 @@ class ToxicityModel:
             hits = self._found.get(word)
             if hits is None:
                 plain = restorer.restore(word)
-                parts = [plain, *split_words(plain, self.words)] if " " in word else [plain]
+                parts = plain.split()
+                if " " in word:
+                    parts += split_words("".join(parts), self.words)
                 hits = {s for part in parts for s in stems(part) if s in self.stems}
                 if hits:
                     self._found[word] = hits
@@ -207,27 +237,29 @@ def fit(texts: list[tuple[str, ...]], labels: list[int], costs: np.ndarray) -> T
     lack ``COVERS`` stems, and of equals the longest. A stem must add three texts and one
     in a hundred; of the texts that have it, at most one in twenty may be clean.
     """
-    toxic = [w for w, y in zip(texts, labels, strict=True) if y]
-    clean = [w for w, y in zip(texts, labels, strict=True) if not y]
+    words = word_costs(texts)
+    counted = without_near_copies(list(zip(texts, labels, strict=True)))
+    toxic = [w for w, y in counted if y]
+    clean = [w for w, y in counted if not y]
     base = float(np.log((0.5 + 0.02 * len(toxic)) / (len(clean) + 1)))
     least = max(3, len(toxic) / 100)
     # Counted first, as most stems are in too few texts for a list of them to be worth its memory.
     spread: Counter[str] = Counter()
-    for words in toxic:
-        spread.update(set().union(*map(stems, words)))
+    for text in toxic:
+        spread.update(set().union(*map(stems, text)))
     holders: dict[str, set[int]] = {s: set() for s, n in spread.items() if n >= least}
     del spread
-    for i, words in enumerate(toxic):
-        for stem in set().union(*map(stems, words)):
+    for i, text in enumerate(toxic):
+        for stem in set().union(*map(stems, text)):
             if stem in holders:
                 holders[stem].add(i)
     seen: Counter[str] = Counter()
     known: dict[str, tuple[str, ...]] = {}
-    for words in clean:
-        for word in words:
+    for text in clean:
+        for word in text:
             if word not in known:
                 known[word] = tuple(s for s in stems(word) if s in holders)
-        seen.update(set().union(*[known[w] for w in words]))
+        seen.update(set().union(*[known[w] for w in text]))
     holders = {s: who for s, who in holders.items() if seen[s] * 19 <= len(who)}
     learned: dict[str, float] = {}
     lacking = np.full(len(toxic), COVERS)
@@ -241,8 +273,8 @@ def fit(texts: list[tuple[str, ...]], labels: list[int], costs: np.ndarray) -> T
         learned[stem] = float(np.log((len(who) + 0.5) / (seen[stem] + 0.5))) - base
         # Longer and shorter forms of a stem say the same once more.
         holders = {s: w for s, w in holders.items() if not s.startswith(stem.rstrip("$")) and not stem.startswith(s)}
-    words = word_costs(texts)
-    words |= {w: min(words.get(w, ABUSE_COST), ABUSE_COST) for w in (s.rstrip("$") for s in learned)}
+    abusive = {s.rstrip("$") for s in learned} | {w for w in words if not learned.keys().isdisjoint(stems(w))}
+    words |= {w: min(words.get(w, ABUSE_COST), ABUSE_COST) for w in abusive}
     return ToxicityModel(learned, base, costs, words)
 
 
@@ -254,9 +286,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", documents: i
         own = Restorer(costs)
         for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):  # word sets take much memory
             found = [own.words(t) for t in batch.column("text").to_pylist()]
-            words, runs = (pa.array([sorted({own.restore(w) for w in ws if (" " in w) == spelled}) for ws in found],
-                                    pa.list_(pa.string())) for spelled in (False, True))
-            yield pa.RecordBatch.from_arrays([words, runs, batch.column("label")], ["words", "runs", "label"])
+            words = [sorted({part for w in ws if " " not in w for part in own.restore(w).split()}) for ws in found]
+            runs = [sorted({own.restore(w).replace(" ", "") for w in ws if " " in w}) for ws in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.list_(pa.string())), pa.array(runs, pa.list_(pa.string())), batch.column("label")],
+                ["words", "runs", "label"])
 
     sample = training_sample(docs, labels, label, documents).mapInArrow(
         restored, "words array<string>, runs array<string>, label int").toArrow()
