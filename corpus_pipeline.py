@@ -42,7 +42,8 @@ def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     rows, row = with_row_ids(docs, "mix-documents")
     sizes = rows.select(row, "source", mixing.word_count("text").alias("size"))
     times = free_name(rows, "__times")
-    copies = mixing.document_copies(sizes).where("copies > 0").select(row, F.col("copies").alias(times))
+    # Stored, so that Spark knows the size of this narrow table before it decides whether to shuffle the texts.
+    copies = stored(mixing.document_copies(sizes).where("copies > 0").select(row, F.col("copies").alias(times)), "mix-copies")
     return rows.join(copies, row).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 

@@ -143,7 +143,9 @@ def document_copies(rows: DataFrame, source: str = "source", size: str = "size")
     have one of the new names are replaced.
     """
     named = [F.col(c).alias(f"in_{i}") for i, c in enumerate(rows.columns)]
-    keyed = rows.select(*named, F.col(source).alias("source"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"))
+    # Stored, as numbering reads the rows twice and sizes may be costly to compute.
+    keyed = stored(rows.select(*named, F.col(source).alias("source"),
+                               F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size")), "mix-sizes")
     # Numbers in (source, size) order give each row its place among the rows of its size.
     placed = stored(numbered(keyed, ["source", "size"], "__number"), "mix-rows")
     sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -30,7 +30,7 @@ from tierline.llm.tables import read_table
 
 REJECT_FROM = 0.5  # score from which a document counts as toxic
 SYMBOLS = 64  # of the language model: 0 is no letter, then a-z, then the accented Latin-1 letters, then all others
-KNOWN_WORDS = 500_000  # words remembered per Python worker before they are emptied
+KNOWN_WORDS = 200_000  # words remembered per Python worker before they are emptied
 
 # Letters that a digit or sign can stand for.
 LOOKALIKES = {
