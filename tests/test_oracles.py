@@ -8,6 +8,7 @@ import pytest
 
 from compare import diff, duck_over, rows_of_duck, rows_of_spark
 from tierline.plans import (
+    accounts,
     catalog,
     changes,
     checks,
@@ -82,6 +83,7 @@ JOBS = {
     "customer_snapshot_changes": changes.customer_snapshot_changes,
     "payment_duplicate_report": catalog.payment_duplicate_report,
     "products_bought_together": orders.products_bought_together,
+    "customer_account_statement": accounts.customer_account_statement,
     "customer_cohort_retention": orders.customer_cohort_retention,
     "source_column_pruning": customers.read_customer_extract,
     "select_reorder": customer_steps.reordered,

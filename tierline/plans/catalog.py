@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,13 +110,18 @@ def payment_method_monthly_mix(spark: SparkSession, source_dir: str) -> DataFram
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("Amount").alias("amount")))
 
 
+def counted_payments(spark: SparkSession, source_dir: str, more: Sequence[str] = ()) -> DataFrame:
+    """Captured or refunded USD payments, once each, with their normalized codes and ``more`` columns."""
+    columns = ["PaymentId", "SalesOrderId", "Method", "Status", "Currency", "Amount", *more]
+    p = build_payments_silver(read_source(spark, source_dir, "payments", columns))
+    return p.where(F.col("Status").isin("captured", "refunded") & (F.col("Currency") == "USD"))
+
+
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each current order owes against captured or refunded USD payments."""
     cur = current_orders(read_source(spark, source_dir, "order_headers"), ["SubTotal", "TaxAmt", "Freight"]).select(
         "SalesOrderId", (F.col("SubTotal") + F.col("TaxAmt") + F.col("Freight")).cast("decimal(38,4)").alias("owed"))
-    p = build_payments_silver(read_source(spark, source_dir, "payments",
-                                          ["PaymentId", "SalesOrderId", "Method", "Status", "Currency", "Amount"]))
-    counted = (p.where(F.col("Status").isin("captured", "refunded") & (F.col("Currency") == "USD"))
+    counted = (counted_payments(spark, source_dir)
                .groupBy("SalesOrderId")
                .agg(F.sum("Amount").alias("paid"), F.count(F.lit(1)).alias("payments")))
     j = cur.join(counted, "SalesOrderId", "left")
