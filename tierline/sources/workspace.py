@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tells Spark to delete a query's shuffle files when the query ends, not when the driver next collects garbage.
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Work folders made for local sessions without spark.checkpoint.dir, per application.
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -42,8 +45,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write the rows as Parquet under the session's shared work folder and read them back.
 
     This cuts the lineage: a lost executor recomputes nothing before this point,
-    and every later use reads the same rows.
+    and every later use reads the same rows. The shuffle files behind the rows are
+    then of no more use and go at once, so that long jobs don't fill the executors' disks.
     """
-    path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
