@@ -4,7 +4,8 @@ import time
 
 from pyspark.sql import functions as F
 
-from tierline.sources.workspace import DROP_SHUFFLE_FILES, stored
+from tierline.sources import storage, workspace
+from tierline.sources.workspace import DROP_SHUFFLE_FILES, stored, stored_result
 
 
 def shuffle_files(spark) -> set[str]:
@@ -23,3 +24,20 @@ def test_stored_rows_leave_no_shuffle_files_behind(spark):
     assert not left
     assert spark.conf.get(DROP_SHUFFLE_FILES) == setting
     assert rows.count() == 100 and rows.agg(F.sum("count")).first()[0] == 10_000
+
+
+def test_only_the_result_stays_of_nested_steps(spark, monkeypatch):
+    folders: list[str] = []
+    new_folder = workspace.new_run_folder
+    monkeypatch.setattr(workspace, "new_run_folder", lambda *a: folders.append(new_folder(*a)) or folders[-1])
+    given = stored(spark.range(10), "given")
+
+    def doubled():
+        step = stored(given.select((F.col("id") * 2).alias("id")), "step")
+        return stored_result(lambda: stored(step, "inner-step").where("id > 4"), "inner-result").where("id < 12")
+
+    result = stored_result(doubled, "result")
+    assert sorted(r.id for r in result.collect()) == [6, 8, 10]
+    left = [f.rsplit("/", 1)[1].rsplit("-", 1)[0] for f in folders if storage.path_exists(spark, f)]
+    assert left == ["given", "result"]
+    assert given.count() == 10

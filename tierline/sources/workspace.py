@@ -9,15 +9,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.sources import storage
+
 # Tells Spark to delete a query's shuffle files when the query ends, not when the driver next collects garbage.
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Work folders made for local sessions without spark.checkpoint.dir, per application.
 _LOCAL_ROOTS: dict[str, str] = {}
 
+# The folders that ``stored`` made for the innermost ``stored_result`` under way.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared work folder of the session (``spark.checkpoint.dir``)."""
@@ -50,6 +57,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_folder(spark, label)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
     spark.conf.set(DROP_SHUFFLE_FILES, "true")
     try:
@@ -57,3 +66,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(DROP_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the rows that ``build`` returns, then remove the tables that it stored on the way.
+
+    Only the result is left on disk. Tables that ``build`` was given stay, and so do all
+    tables if it fails. Nothing else may read the tables that ``build`` stored.
+    """
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        rows = build()
+    finally:
+        _steps.reset(outer)
+    result = stored(rows, label)
+    for path in steps:
+        storage.remove_folder(rows.sparkSession, path)
+    return result
