@@ -2,7 +2,7 @@
 
 The stages run in order, and each works on all rows that the one before it kept.
 ``run`` writes every stage's result to the session's shared work folder, so a
-stage never repeats the work of an earlier one.
+stage never repeats the work of an earlier one, and removes what led to it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierline.llm import line_dedup, mixing, near_dedup, sentencepiece_bpe, toxicity
 from tierline.llm.pieces import default_model
 from tierline.llm.tables import free_name, read_table, with_row_ids
-from tierline.sources.workspace import stored
+from tierline.sources.workspace import stored_result
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     sizes = rows.select(row, "source", mixing.word_count("text").alias("size"))
     times = free_name(rows, "__times")
     # Stored, so that Spark knows the size of this narrow table before it decides whether to shuffle the texts.
-    copies = stored(mixing.document_copies(sizes).where("copies > 0").select(row, F.col("copies").alias(times)), "mix-copies")
+    copies = stored_result(lambda: mixing.document_copies(sizes).where("copies > 0").select(row, F.col("copies").alias(times)), "mix-copies")
     return rows.join(copies, row).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
@@ -65,5 +65,5 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The token ids of the prepared corpus: doc_id, source and ids, one row per copy in the mix."""
     docs = read_table(spark, source_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        docs = stored_result(lambda: stage(spark, docs, source_dir), name.replace(" ", "-"))
     return docs

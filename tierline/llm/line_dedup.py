@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.tables import free_name, read_table, with_row_ids
-from tierline.sources.workspace import stored
+from tierline.sources.workspace import stored, stored_result
 
 MIN_WORDS = 50
 _LINES = "array<struct<line binary, ahead int, behind int>>"
@@ -113,7 +113,8 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     table that is named ``removed_lines`` is replaced.
     """
     rows, row = with_row_ids(docs, "line-documents")
-    gone = repeated_lines(rows.select(F.col(row).alias("__row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), min_words)
+    texts = rows.select(F.col(row).alias("__row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    gone = stored_result(lambda: repeated_lines(texts, min_words), "repeated-lines")
     numbers = free_name(rows, "__gone")
 
     @F.arrow_udf("string")

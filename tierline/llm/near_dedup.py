@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm.tables import read_table
 from tierline.operators.graph import connected_components
-from tierline.sources.workspace import stored
+from tierline.sources.workspace import stored, stored_result
 
 BANDS, ROWS = 32, 5  # a pair at similarity 0.8 shares no band with a chance of 3 in a million
 SHINGLE_WORDS = 5
@@ -141,6 +141,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     never names a component: a text found under null ids only has a null component and
     its rows are kept. An empty table gives no rows.
     """
+    return stored_result(lambda: _grouped(docs, doc_id, text, shingle_words, percent), "near-groups")
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                          F.xxhash64(F.col(text)).alias("text_hash"))
     marked = F.arrow_udf(lambda texts: _marked(texts, shingle_words), _MARKS)
@@ -150,7 +154,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("doc_id"),
         F.first("sketch").alias("sketch"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
         .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
-    groups = _components(source, sets, shingle_words, percent)
+    groups = stored_result(lambda: _components(source, sets, shingle_words, percent), "set-components")
     members = stored(sets.select("id", "name", "doc_id").join(groups, "id"), "set-groups")
     lowest = stored(members.groupBy("component").agg(F.min("doc_id").alias("component_id")), "group-names")
     # Stored, so that the join shuffles both sides and a hot set can be split.
