@@ -6,6 +6,9 @@ import collections
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
+from tierline.plans import orders
 from tierline.plans.orders import bought_together
 
 
@@ -24,3 +27,11 @@ def test_equals_counting_all_pairs(spark):
     want = {(a, i): (b, n, round(n / alone[a], 9)) for a, others in counts.items()
             for i, (b, n) in enumerate(sorted(others.items(), key=lambda x: (-x[1], x[0]))[:4], 1)}
     assert found == want
+
+
+def test_tasks_are_dealt_out_by_pairs(spark, monkeypatch):
+    monkeypatch.setattr(orders, "PAIRS_PER_TASK", 1000)
+    baskets = spark.range(400).select(F.col("id").alias("SalesOrderId"), F.explode(F.sequence(F.lit(1), F.lit(10))).alias("ProductId"))
+    tasks = [r["count"] for r in orders.product_pairs(baskets).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 400 * 45
+    assert max(tasks) < 3000
