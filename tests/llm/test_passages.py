@@ -22,3 +22,14 @@ def test_clashing_column_names(spark):
     rows = spark.createDataFrame([("a", 5, "own", "own")], "source string, size long, target string, n string")
     mixed = mixing.document_copies(rows)
     assert mixed.columns == ["source", "size", "n", "copies", "source_size", "target"] and mixed.first()["n"] == "own"
+
+
+def test_rows_are_told_apart_without_moving_texts(spark):
+    wanted = {0, 7, 8, 32768, 32769, (1 << 33) + 15, (5 << 33) + 40000}
+    rows = spark.createDataFrame([(i + d, "text") for i in wanted for d in (0, 1, 2) if i + d == i or i + d not in wanted],
+                                 "__row long, text string").distinct()
+    gone = spark.createDataFrame([(i, [0]) for i in wanted], "__row long, gone array<int>")
+    marked = line_dedup._has_lines_to_remove(rows, "__row", gone, "touched")
+    assert {r["__row"] for r in marked.where("touched").collect()} == wanted
+    assert marked.count() == rows.count()
+    assert "BroadcastHashJoin" in marked._jdf.queryExecution().executedPlan().toString()

@@ -25,7 +25,7 @@ from tierline.llm.tables import free_name, read_table, with_row_ids
 from tierline.sources.workspace import stored, stored_result
 
 MIN_WORDS = 50
-_LINES = "array<struct<line binary, ahead int, behind int>>"
+_LINES = "array<struct<line binary, lengths array<int>>>"
 
 
 def line_units(text: str) -> list[str]:
@@ -42,23 +42,25 @@ def line_units(text: str) -> list[str]:
 
 
 def _runs(text: str, min_words: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The digests of the lines, and how many lines from each on, or back from it, make up ``min_words`` words."""
+    """The digests of the lines, how many shortest passages of ``min_words`` words begin at each, and their lengths in lines."""
     units = [u.encode() for u in line_units(text)]
     total = np.concatenate([[0], np.cumsum([len(u.split()) for u in units])])
     here = np.arange(len(units))
-    ahead = np.searchsorted(total, total[:-1] + min_words) - here
-    behind = here + 2 - np.searchsorted(total, total[1:] - min_words, side="right")
-    ahead[ahead + here > len(units)] = 0
-    behind[total[1:] < min_words] = 0
-    return [hashlib.blake2b(u.strip(), digest_size=16).digest() for u in units], ahead.astype(np.int32), behind.astype(np.int32)
+    ends = np.searchsorted(total, total[:-1] + min_words)  # of the passages from each line on
+    begins = np.searchsorted(total, total[1:] - min_words, side="right") - 1  # of those back from each line
+    forth, back = ends <= len(units), total[1:] >= min_words
+    width = len(units) + 1
+    found = np.unique(np.concatenate([(here * width + ends - here)[forth], (begins * width + here + 1 - begins)[back]]))
+    return ([hashlib.blake2b(u.strip(), digest_size=16).digest() for u in units],
+            np.bincount(found // width, minlength=len(units)), (found % width).astype(np.int32))
 
 
-def _repeated(keyed: DataFrame, keys: list[str]) -> DataFrame:
-    """Positions whose keys occur more than once, with the first such position as ``name``."""
+def _repeated(keyed: DataFrame, keys: list[str], *more: str) -> DataFrame:
+    """Positions whose keys occur more than once, with the first such position as ``name``, and the columns in ``more``."""
     # Stored, so that the join shuffles both sides and a very common line can be split.
     names = stored(keyed.groupBy(*keys).agg(F.min("pos").alias("least"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").drop("n"), "line-names")
-    return stored(keyed.join(names, keys).select("pos", F.col("least").alias("name")), "line-ranks")
+    return stored(keyed.join(names, keys).select("pos", F.col("least").alias("name"), *more), "line-ranks")
 
 
 def repeated_lines(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -66,17 +68,18 @@ def repeated_lines(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     @F.arrow_udf(_LINES)
     def runs(texts: pa.Array) -> pa.Array:
         found = [_runs(t.as_py() or "", min_words) for t in texts]
-        lines = pa.StructArray.from_arrays([pa.array([d for f in found for d in f[0]], pa.binary()), *[
-            pa.array(np.concatenate([f[i] for f in found]) if found else [], pa.int32()) for i in (1, 2)]], ["line", "ahead", "behind"])
+        counts, lengths = (np.concatenate([np.zeros(1, np.int32), *[f[i] for f in found]]) for i in (1, 2))
+        passages = pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(lengths[1:], pa.int32()))
+        lines = pa.StructArray.from_arrays([pa.array([d for f in found for d in f[0]], pa.binary()), passages], ["line", "lengths"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *[len(f[0]) for f in found]]), pa.int32()), lines)
 
     # The lines of a document are written by one task in a row, so their ids are consecutive.
     lines = stored(rows.select("__row", "doc_id", F.posexplode(runs("text")).alias("at", "l"))
                    .select("__row", "doc_id", "at", "l.*", F.monotonically_increasing_id().alias("pos")), "lines")
-    starts = lines.select("__row", "doc_id", "at", "pos", F.col("ahead").alias("length")).unionByName(lines.select(
-        "__row", "doc_id", (F.col("at") - F.col("behind") + 1).alias("at"),
-        (F.col("pos") - F.col("behind") + 1).alias("pos"), F.col("behind").alias("length"))).where("length > 0").distinct()
-    ranks = _repeated(lines.select("pos", "line"), ["line"])
+    # Passages that begin with a line of their own can't repeat, so only the others are looked up.
+    first_ranks = _repeated(lines, ["line"], "__row", "doc_id", "at", "lengths")
+    starts = first_ranks.select("__row", "doc_id", "at", "pos", F.explode("lengths").alias("length"))
+    ranks = first_ranks.select("pos", "name")
     # Every line with a passage around it has a word, so no shortest passage has more lines than words.
     passages, size = None, 1
     while size <= min_words:
@@ -102,6 +105,21 @@ def repeated_lines(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .groupBy("__row").agg(F.collect_set("at").alias("gone")))
 
 
+def _has_lines_to_remove(rows: DataFrame, row: str, gone: DataFrame, name: str) -> DataFrame:
+    """Tell in column ``name`` whether a row is in ``gone``, without moving its text.
+
+    Row ids are consecutive within a task, so one bit for each is small enough for every executor.
+    """
+    bits = gone.groupBy(F.bitmap_bucket_number("__row").alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("__row")).alias("__bits"))
+    bucket, bitmap = free_name(rows, "__bucket"), free_name(rows, "__bits")
+    at = F.bitmap_bit_position(F.col(row)).cast("int")
+    byte = F.conv(F.hex(F.substring(bitmap, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.call_function("shiftright", byte, at % 8).bitwiseAND(F.lit(1))
+    return rows.join(F.broadcast(bits.toDF(bucket, bitmap)), F.bitmap_bucket_number(F.col(row)) == F.col(bucket), "left").select(
+        *[F.col(f"`{c}`") for c in rows.columns], F.coalesce(bit == 1, F.lit(False)).alias(name))
+
+
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without passages of ``min_words`` words or more that occur earlier.
@@ -125,9 +143,14 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             out.append(pa.scalar("\n".join(u for i, u in enumerate(line_units(t.as_py())) if i not in drop)) if drop else t)
         return pa.array(out, pa.string())
 
-    removed = F.coalesce(F.size(numbers), F.lit(0)).cast("long").alias("removed_lines")
-    kept = [rest(F.col(text), F.col(numbers)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
-    return rows.join(gone.toDF(row, numbers), row, "left").select(*kept, removed)
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    cut = [rest(F.col(text), F.col(numbers)).alias(c) if c == text else F.col(f"`{c}`") for c in columns]
+    touched = free_name(rows, "__touched")
+    marked = _has_lines_to_remove(rows, row, gone, touched)
+    # Only texts that lose lines are shuffled and sent to Python.
+    whole = marked.where(~F.col(touched)).select(*[F.col(f"`{c}`") for c in columns], F.lit(0).cast("long").alias("removed_lines"))
+    return whole.unionAll(marked.where(touched).join(gone.toDF(row, numbers), row).select(
+        *cut, F.size(numbers).cast("long").alias("removed_lines")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
