@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierline.llm import line_dedup, mixing, near_dedup, sentencepiece_bpe, toxicity
 from tierline.llm.pieces import default_model
 from tierline.llm.tables import free_name, read_table, with_row_ids
-from tierline.sources.workspace import stored_result
+from tierline.sources.workspace import stored, stored_result
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -34,7 +34,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: st
     """Keep one document of each group of near duplicates; texts without words are in no group."""
     rows, row = with_row_ids(docs, "near-documents")
     groups = near_dedup.near_duplicate_groups(rows, doc_id=row)
-    return rows.join(groups.where("kept").select(F.col("doc_id").alias(row)), row, "left_semi").select(*docs.columns)
+    # Stored, so that Spark knows the size of this narrow table before it decides whether to shuffle the texts.
+    kept = stored(groups.where("kept").select(F.col("doc_id").alias(row)), "near-kept")
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
