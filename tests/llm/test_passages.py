@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tierline.llm import line_dedup, mixing
 
 
@@ -33,3 +35,11 @@ def test_rows_are_told_apart_without_moving_texts(spark):
     assert {r["__row"] for r in marked.where("touched").collect()} == wanted
     assert marked.count() == rows.count()
     assert "BroadcastHashJoin" in marked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_filter_on_the_text_does_not_shorten_it_twice(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{text}\nown words")], "doc_id long, text string")
+    left = line_dedup.remove_repeated_lines(docs).where("text != ''").withColumn("n", F.length("text"))
+    assert sorted(map(tuple, left.collect())) == [(1, text, 0, len(text)), (3, "own words", 1, 9)]
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

@@ -143,6 +143,8 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             out.append(pa.scalar("\n".join(u for i, u in enumerate(line_units(t.as_py())) if i not in drop)) if drop else t)
         return pa.array(out, pa.string())
 
+    # Else a caller's filter on the text would run it a second time, in further Python workers.
+    rest = rest.asNondeterministic()
     columns = [c for c in docs.columns if c != "removed_lines"]
     cut = [rest(F.col(text), F.col(numbers)).alias(c) if c == text else F.col(f"`{c}`") for c in columns]
     touched = free_name(rows, "__touched")
