@@ -41,3 +41,8 @@ def test_only_the_result_stays_of_nested_steps(spark, monkeypatch):
     left = [f.rsplit("/", 1)[1].rsplit("-", 1)[0] for f in folders if storage.path_exists(spark, f)]
     assert left == ["given", "result"]
     assert given.count() == 10
+
+
+def test_stored_rows_take_less_disk_than_by_default(spark):
+    rows = stored(spark.range(10), "packed")
+    assert rows.count() == 10 and all(f.endswith(".zstd.parquet") for f in rows.inputFiles())
