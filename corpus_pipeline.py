@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm import line_dedup, mixing, near_dedup, sentencepiece_bpe, toxicity
 from tierline.llm.pieces import default_model
-from tierline.llm.tables import free_name, read_table, with_row_ids
+from tierline.llm.tables import free_name, mark_rows, read_table, with_row_ids
 from tierline.sources.workspace import stored, stored_result
 
 
@@ -34,19 +34,21 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: st
     """Keep one document of each group of near duplicates; texts without words are in no group."""
     rows, row = with_row_ids(docs, "near-documents")
     groups = near_dedup.near_duplicate_groups(rows, doc_id=row)
-    # Stored, so that Spark knows the size of this narrow table before it decides whether to shuffle the texts.
-    kept = stored(groups.where("kept").select(F.col("doc_id").alias(row)), "near-kept")
-    return rows.join(kept, row, "left_semi").select(*docs.columns)
+    kept = free_name(rows, "__kept")
+    return mark_rows(rows, row, groups.where("kept").select("doc_id"), kept).where(F.col(kept)).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source brings its share of the words."""
     rows, row = with_row_ids(docs, "mix-documents")
     sizes = rows.select(row, "source", mixing.word_count("text").alias("size"))
-    times = free_name(rows, "__times")
-    # Stored, so that Spark knows the size of this narrow table before it decides whether to shuffle the texts.
-    copies = stored_result(lambda: mixing.document_copies(sizes).where("copies > 0").select(row, F.col("copies").alias(times)), "mix-copies")
-    return rows.join(copies, row).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
+    copies = stored_result(lambda: mixing.document_copies(sizes).where("copies > 0").select(row, "copies"), "mix-copies")
+    marks = []  # one for each copy that a document may have
+    for n in range(1, mixing.MOST_COPIES + 1):
+        marks.append(free_name(rows, f"__copy_{n}"))
+        rows = mark_rows(rows, row, copies.where(F.col("copies") >= n).select(row), marks[-1])
+    wanted = F.filter(F.array(*marks), lambda copy: copy)
+    return rows.withColumn(marks[0], F.explode(wanted)).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

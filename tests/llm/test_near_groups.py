@@ -47,3 +47,12 @@ def test_a_large_group_of_near_copies_equals_all_pairs(spark, monkeypatch):
     want = _components(texts, 2, 80)
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(want))
     assert 3 < len(set(want)) < 1500
+
+
+def test_texts_are_looked_up_among_few_others(spark):
+    rows = spark.range(20_000).selectExpr("IF(id % 1000 = 0, NULL, id) AS doc_id", "xxhash64(id) AS text_hash")
+    wanted = rows.where("text_hash % 50 = 0").localCheckpoint()
+    likely = near_dedup._likely(rows, wanted)
+    assert likely.columns == rows.columns and wanted.exceptAll(likely).count() == 0
+    assert likely.count() < wanted.count() + 20_000 / 4
+    assert near_dedup._likely(rows, wanted.limit(0)).count() == 0

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import free_name, read_table, with_row_ids
+from tierline.llm.tables import free_name, mark_rows, read_table, with_row_ids
 from tierline.sources.workspace import stored, stored_result
 
 MIN_WORDS = 50
@@ -106,18 +106,8 @@ def repeated_lines(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _has_lines_to_remove(rows: DataFrame, row: str, gone: DataFrame, name: str) -> DataFrame:
-    """Tell in column ``name`` whether a row is in ``gone``, without moving its text.
-
-    Row ids are consecutive within a task, so one bit for each is small enough for every executor.
-    """
-    bits = gone.groupBy(F.bitmap_bucket_number("__row").alias("__bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("__row")).alias("__bits"))
-    bucket, bitmap = free_name(rows, "__bucket"), free_name(rows, "__bits")
-    at = F.bitmap_bit_position(F.col(row)).cast("int")
-    byte = F.conv(F.hex(F.substring(bitmap, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = F.call_function("shiftright", byte, at % 8).bitwiseAND(F.lit(1))
-    return rows.join(F.broadcast(bits.toDF(bucket, bitmap)), F.bitmap_bucket_number(F.col(row)) == F.col(bucket), "left").select(
-        *[F.col(f"`{c}`") for c in rows.columns], F.coalesce(bit == 1, F.lit(False)).alias(name))
+    """Tell in column ``name`` whether a row is in ``gone``, without moving its text."""
+    return mark_rows(rows, row, gone.select("__row"), name)
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import read_table
+from tierline.llm.tables import mark_rows, read_table
 from tierline.operators.graph import connected_components
 from tierline.sources.workspace import stored, stored_result
 
@@ -36,6 +36,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Sketches of truly similar sets agree in fewer bins than this with a chance of about one in 10**9.
 LEAST_AGREEMENT = 0.6
+SLOTS = 8  # bits for each wanted text when texts are looked up
 BLOCK_SHINGLES = 2_000_000  # of the sets compared in one task
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -175,10 +176,10 @@ def _components(source: DataFrame, sets: DataFrame, words: int, percent: int) ->
     groups = stored(live.join(pivots, "band").select("pivot", "id").distinct(), "pivot-groups")
 
     # The only pass that moves texts: those of sets that share a band, one text for each set.
-    wanted = sets.join(live.select("id").distinct(), "id").select("id", "sketch", "size", "first.*")
+    wanted = stored(mark_rows(sets, "id", live.select("id"), "live").where("live").select("id", "sketch", "size", "first.*"), "band-sets")
     same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
     items = F.arrow_udf(lambda texts: pa.array([shingles(t.as_py() or "", words).tobytes() for t in texts], pa.binary()), "binary")
-    members = stored(source.alias("d").join(wanted.alias("w"), same_row).select("id", "sketch", "size", "text")
+    members = stored(_likely(source, wanted).alias("d").join(wanted.alias("w"), same_row).select("id", "sketch", "size", "text")
                      .dropDuplicates(["id"]).select("id", "sketch", "size", items("text").alias("items")), "band-members")
 
     links = _confirmed(members, groups.where("id != pivot"), percent)
@@ -189,6 +190,15 @@ def _components(source: DataFrame, sets: DataFrame, words: int, percent: int) ->
         "id", F.col("whole").alias("component"))
 
 
+def _likely(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``source`` that may be in ``wanted``: all that are, and about one in ``SLOTS`` of the others.
+
+    Spark would otherwise shuffle every text to find the few that are wanted.
+    """
+    slot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SLOTS * max(1, wanted.count())))
+    return mark_rows(source.withColumn("slot", slot), "slot", wanted.select(slot), "likely").where("likely").drop("slot", "likely")
+
+
 def _confirmed(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Those pairs (id, pivot) whose sketches and then full shingle sets are similar enough."""
     equal = F.size(F.filter(F.zip_with("sketch", "other", lambda x, y: x == y), lambda same: same))
